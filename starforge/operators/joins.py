@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast join only when the side is measured to be small.
+
+    Meant for materialised lookup tables (a count of a Parquet table is cheap).
+    Larger sides are left to a shuffle join, where adaptive execution splits
+    skewed keys.
+    """
+    return F.broadcast(df) if df.count() <= limit else df
