@@ -26,5 +26,5 @@ def keep_first(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
     keyed = df.filter(~any_null)
     firsts = keyed.groupBy(*key).agg(F.min(order_col).alias(order_col))
-    kept = keyed.join(firsts, on=[*key, order_col], how="left_semi")
+    kept = keyed.join(firsts, on=[*key, order_col], how="left_semi").select(*df.columns)
     return kept.unionByName(df.filter(any_null))
