@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
+from starforge.sources.types import ddl_schema
 
 from starforge.sources.specs import ColumnSpec as C
 from starforge.sources.specs import TableSpec
@@ -153,7 +153,7 @@ REFRESH_SOURCES = (
 
 
 def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+    return ddl_schema(ddl)
 
 
 WAREHOUSE = {

@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.plans import reports
+from starforge.operators.keys import max_key
+from starforge.plans import quality, reports
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.refresh import RefreshResult, read_sources, refresh_warehouse
-from starforge.plans.schema import WAREHOUSE_TABLES
+from starforge.plans.schema import OPERATIONAL, WAREHOUSE
 from starforge.session import DEFAULT_AS_OF, new_job_dir
 from starforge.sources.tables import Warehouse
 
@@ -102,6 +103,8 @@ def seed_allow_list(spark, data_dir):
 
 
 # -- warehouse ----------------------------------------------------------------
+# ``*_view`` functions read one finished refresh; the (spark, data_dir) jobs run
+# a refresh into a new warehouse first.
 
 DIM_DOCTOR_COLUMNS = [
     "doctor_id", "src_ord", "fullname", "specialty", "phone", "email",
@@ -109,60 +112,128 @@ DIM_DOCTOR_COLUMNS = [
 ]
 
 
-def dim_specialty(spark, data_dir):
-    return fresh_refresh(spark, data_dir).table("dim_specialty").select("specialty_id", "specialty")
+def dim_specialty_view(r: RefreshResult) -> DataFrame:
+    return r.table("dim_specialty").select("specialty_id", "specialty")
 
 
-def dim_doctor_scd2(spark, data_dir):
-    return fresh_refresh(spark, data_dir).table("dim_doctor").select(*DIM_DOCTOR_COLUMNS)
+def dim_doctor_view(r: RefreshResult) -> DataFrame:
+    return r.table("dim_doctor").select(*DIM_DOCTOR_COLUMNS)
 
 
-def dim_patient(spark, data_dir):
-    return fresh_refresh(spark, data_dir).table("dim_patient")
+def dim_patient_view(r: RefreshResult) -> DataFrame:
+    return r.table("dim_patient")
 
 
-def dim_insurance(spark, data_dir):
-    return fresh_refresh(spark, data_dir).table("dim_insurance").select(
+def dim_insurance_view(r: RefreshResult) -> DataFrame:
+    return r.table("dim_insurance").select(
         "insurance_id", "src_ord", "patient_src", "provider", "policy_number", "expiration_date"
     )
 
 
-def dim_datetime(spark, data_dir):
-    return fresh_refresh(spark, data_dir).table("dim_datetime")
+def dim_datetime_view(r: RefreshResult) -> DataFrame:
+    return r.table("dim_datetime")
 
 
-def dim_appointment(spark, data_dir):
-    return fresh_refresh(spark, data_dir).table("dim_appointment").select(
+def dim_appointment_view(r: RefreshResult) -> DataFrame:
+    return r.table("dim_appointment").select(
         "appointment_id", "appointment_src", "patient_src", "doctor_src", "reason", "status", "appointment_date"
     )
 
 
-def billing_appointment_backfill(spark, data_dir):
-    r = fresh_refresh(spark, data_dir)
-    bills = S.cleanse_billing(S.stage_billing(_table(spark, data_dir, "billing"), AS_OF), AS_OF)
+def cleansed_bills(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return S.cleanse_billing(S.stage_billing(_table(spark, data_dir, "billing"), as_of), as_of)
+
+
+def backfill_view(r: RefreshResult, bills: DataFrame) -> DataFrame:
     matched = W.appointment_matches(
         bills, r.table("dim_appointment"), r.table("dim_patient"), W.current_doctors(r.table("dim_doctor"))
     )
     return matched.select("src_ord", "match_count", "appointment_src")
 
 
-def fact_billing(spark, data_dir):
-    return fresh_refresh(spark, data_dir).table("fact_billing").select(
+def fact_billing_view(r: RefreshResult) -> DataFrame:
+    return r.table("fact_billing").select(
         "billing_id", "billing_src", "patient_src", "doctor_src", "amount", "billing_date", "status",
         "billing_datetime", "appointment_src",
     )
 
 
-def fact_satisfaction(spark, data_dir):
-    return fresh_refresh(spark, data_dir).table("fact_satisfaction").select(
+def fact_satisfaction_view(r: RefreshResult) -> DataFrame:
+    return r.table("fact_satisfaction").select(
         "satisfaction_id", "feedback_src", "patient_src", "doctor_src", "appointment_src", "rating", "comments",
         "feedback_date", "feedback_datetime",
     )
 
 
+def row_counts_view(r: RefreshResult) -> DataFrame:
+    return _counts_frame(r.warehouse.spark, r.row_counts(), "table_name string, row_count bigint")
+
+
+def billing_by_doctor_view(r: RefreshResult, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return reports.billing_by_doctor(r.table("fact_billing"), r.table("dim_doctor"), r.table("dim_datetime"), as_of)
+
+
+def rating_by_specialty_view(r: RefreshResult) -> DataFrame:
+    return reports.rating_by_specialty(r.table("fact_satisfaction"), r.table("dim_doctor"), r.table("dim_specialty"))
+
+
+def orphan_view(r: RefreshResult, spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_source_rows(
+        _table(spark, data_dir, "appointments"),
+        cleansed_bills(spark, data_dir),
+        _table(spark, data_dir, "appointmentfeedback"),
+        r.table("dim_patient"),
+        r.table("dim_doctor"),
+        r.table("dim_datetime"),
+    )
+
+
+def multi_current_view(r: RefreshResult) -> DataFrame:
+    return quality.multi_current_doctors(r.table("dim_doctor"))
+
+
+def fanout_view(r: RefreshResult) -> DataFrame:
+    return quality.fact_fanout(r.table("fact_billing"), r.table("fact_satisfaction"))
+
+
+def dim_specialty(spark, data_dir):
+    return dim_specialty_view(fresh_refresh(spark, data_dir))
+
+
+def dim_doctor_scd2(spark, data_dir):
+    return dim_doctor_view(fresh_refresh(spark, data_dir))
+
+
+def dim_patient(spark, data_dir):
+    return dim_patient_view(fresh_refresh(spark, data_dir))
+
+
+def dim_insurance(spark, data_dir):
+    return dim_insurance_view(fresh_refresh(spark, data_dir))
+
+
+def dim_datetime(spark, data_dir):
+    return dim_datetime_view(fresh_refresh(spark, data_dir))
+
+
+def dim_appointment(spark, data_dir):
+    return dim_appointment_view(fresh_refresh(spark, data_dir))
+
+
+def billing_appointment_backfill(spark, data_dir):
+    return backfill_view(fresh_refresh(spark, data_dir), cleansed_bills(spark, data_dir))
+
+
+def fact_billing(spark, data_dir):
+    return fact_billing_view(fresh_refresh(spark, data_dir))
+
+
+def fact_satisfaction(spark, data_dir):
+    return fact_satisfaction_view(fresh_refresh(spark, data_dir))
+
+
 def warehouse_refresh(spark, data_dir):
-    r = fresh_refresh(spark, data_dir)
-    return _counts_frame(spark, r.row_counts(), "table_name string, row_count bigint")
+    return row_counts_view(fresh_refresh(spark, data_dir))
 
 
 def staging_reset(spark, data_dir):
@@ -170,6 +241,70 @@ def staging_reset(spark, data_dir):
     return _counts_frame(spark, r.staging_report, "staging_table string, rows_before bigint, rows_after bigint")
 
 
+def orphan_source_rows(spark, data_dir):
+    return orphan_view(fresh_refresh(spark, data_dir), spark, data_dir)
+
+
+def multi_current_doctors(spark, data_dir):
+    return multi_current_view(fresh_refresh(spark, data_dir))
+
+
+def fact_fanout(spark, data_dir):
+    return fanout_view(fresh_refresh(spark, data_dir))
+
+
+def cleansing_rejects(spark, data_dir):
+    """Rejected staged rows with reasons, written to a quarantine table."""
+    rejects = quality.cleansing_rejects(
+        _table(spark, data_dir, "doctors"),
+        _table(spark, data_dir, "patients"),
+        _table(spark, data_dir, "billing"),
+        _seeded_allow_list(spark, data_dir),
+        AS_OF,
+    )
+    path = new_job_dir(spark, "quarantine")
+    rejects.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def duplicate_load_keys(spark, data_dir):
+    return quality.duplicate_load_keys(
+        {t: _table(spark, data_dir, t) for t in OPERATIONAL}, OPERATIONAL
+    )
+
+
+def load_validation(spark, data_dir):
+    return quality.length_violations({t: _table(spark, data_dir, t) for t in OPERATIONAL}, OPERATIONAL)
+
+
+# -- two runs -----------------------------------------------------------------
+
+def warehouse_refresh_rerun(spark, data_dir):
+    """Refresh twice from the same source, a day apart, into one warehouse."""
+    wh = Warehouse(spark, new_job_dir(spark, "warehouse"))
+    first = refresh_warehouse(spark, read_sources(spark, data_dir), wh, AS_OF).row_counts()
+    second = refresh_warehouse(spark, read_sources(spark, data_dir), wh, NEXT_DAY).row_counts()
+    rows = [(t, a, b) for (t, a), (_, b) in zip(first, second)]
+    return _counts_frame(spark, rows, "table_name string, rows_after_first bigint, rows_after_second bigint")
+
+
+def dim_doctor_rerun(spark, data_dir):
+    """Merge the same deduplicated doctors twice, a day apart, into one history."""
+    doctors = _table(spark, data_dir, "doctors")
+    allowed = _seeded_allow_list(spark, data_dir)
+    empty = spark.createDataFrame([], WAREHOUSE["dim_doctor"])
+    runs = []
+    dim = empty
+    path = new_job_dir(spark, "dim_doctor")
+    for n, as_of in ((1, AS_OF), (2, NEXT_DAY)):
+        stg = S.dedup_doctors(S.cleanse_doctors(S.stage_doctors(doctors, as_of), allowed))
+        merged = W.merge_doctors(dim, stg, as_of, max_key(dim, "doctor_id"), str(n))
+        merged.write.mode("overwrite").parquet(f"{path}/run={n}")
+        dim = spark.read.schema(WAREHOUSE["dim_doctor"]).parquet(f"{path}/run={n}")
+        runs.append(n)
+    return dim.select(F.col("created_run").cast("int").alias("run"), *DIM_DOCTOR_COLUMNS)
+
+
 # -- reports ------------------------------------------------------------------
 
 def top_patients(spark, data_dir):
@@ -183,8 +318,7 @@ def upcoming_appointments(spark, data_dir):
 
 
 def billing_by_doctor(spark, data_dir):
-    r = fresh_refresh(spark, data_dir)
-    return reports.billing_by_doctor(r.table("fact_billing"), r.table("dim_doctor"), r.table("dim_datetime"), AS_OF)
+    return billing_by_doctor_view(fresh_refresh(spark, data_dir))
 
 
 def billing_report_from_source(spark, data_dir):
@@ -193,8 +327,5 @@ def billing_report_from_source(spark, data_dir):
 
 
 def rating_by_specialty(spark, data_dir):
-    r = fresh_refresh(spark, data_dir)
-    return reports.rating_by_specialty(r.table("fact_satisfaction"), r.table("dim_doctor"), r.table("dim_specialty"))
-
+    return rating_by_specialty_view(fresh_refresh(spark, data_dir))
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["WAREHOUSE_TABLES", "F"]

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.sources.types import parse_type
+
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -49,7 +51,7 @@ class TableSpec:
     def schema(self, with_serial: bool = True) -> T.StructType:
         cols = self.columns if with_serial else self.file_columns
         return T.StructType(
-            [T.StructField(c.name, T._parse_datatype_string(c.dtype), not c.required) for c in cols]
+            [T.StructField(c.name, parse_type(c.dtype), not c.required) for c in cols]
         )
 
 
