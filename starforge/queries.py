@@ -68,14 +68,14 @@ def stage_feedback(spark, data_dir):
 
 # -- cleansing ----------------------------------------------------------------
 
-def _seeded_allow_list(spark, data_dir) -> DataFrame:
+def seeded_allow_list(spark, data_dir) -> DataFrame:
     stored = _table(spark, data_dir, "allowed_specialties").select("specialty")
     return stored.unionByName(S.seed_allow_list(stored))
 
 
 def cleanse_doctors(spark, data_dir):
     stg = S.stage_doctors(_table(spark, data_dir, "doctors"), AS_OF)
-    out = S.cleanse_doctors(stg, _seeded_allow_list(spark, data_dir))
+    out = S.cleanse_doctors(stg, seeded_allow_list(spark, data_dir))
     return out.select("src_ord", "fullname", "specialty", "phone", "email", "effective_date")
 
 
@@ -98,7 +98,7 @@ def cleanse_billing(spark, data_dir):
 def seed_allow_list(spark, data_dir):
     """Seed the allow-list and write it as a table; return the stored list."""
     path = new_job_dir(spark, "allowed_specialties")
-    _seeded_allow_list(spark, data_dir).write.mode("overwrite").parquet(path)
+    seeded_allow_list(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -259,7 +259,7 @@ def cleansing_rejects(spark, data_dir):
         _table(spark, data_dir, "doctors"),
         _table(spark, data_dir, "patients"),
         _table(spark, data_dir, "billing"),
-        _seeded_allow_list(spark, data_dir),
+        seeded_allow_list(spark, data_dir),
         AS_OF,
     )
     path = new_job_dir(spark, "quarantine")
@@ -291,7 +291,7 @@ def warehouse_refresh_rerun(spark, data_dir):
 def dim_doctor_rerun(spark, data_dir):
     """Merge the same deduplicated doctors twice, a day apart, into one history."""
     doctors = _table(spark, data_dir, "doctors")
-    allowed = _seeded_allow_list(spark, data_dir)
+    allowed = seeded_allow_list(spark, data_dir)
     empty = spark.createDataFrame([], WAREHOUSE["dim_doctor"])
     runs = []
     dim = empty
@@ -329,3 +329,44 @@ def billing_report_from_source(spark, data_dir):
 def rating_by_specialty(spark, data_dir):
     return rating_by_specialty_view(fresh_refresh(spark, data_dir))
 
+
+
+# -- files and appends --------------------------------------------------------
+
+def _roundtrip_equal(table: DataFrame, back: DataFrame, spec) -> bool:
+    """True when ``back`` (with ``src_line``) holds the table's rows in serial order."""
+    from starforge.operators.keys import assign_keys
+
+    ranked = assign_keys(table, "src_line", order_by=[spec.serial])
+    cols = [c.name for c in spec.file_columns]
+    joined = ranked.alias("t").join(back.alias("b"), "src_line", "full_outer")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}"))
+    return joined.where(~same).limit(1).count() == 0
+
+
+def csv_export(spark, data_dir):
+    """Write the eight operational tables as headed CSV datasets and check
+    that each reads back to the same rows in the same order."""
+    from starforge.plans.operational import export_tables
+    from starforge.sources.csv import read_csv
+
+    tables = {t: _table(spark, data_dir, t) for t in OPERATIONAL}
+    paths = export_tables(tables, new_job_dir(spark, "csv"))
+    rows = []
+    for name, df in tables.items():
+        spec = OPERATIONAL[name]
+        back = read_csv(spark, paths[name], spec)
+        rows.append((name, df.count(), _roundtrip_equal(df, back, spec)))
+    return _counts_frame(spark, rows, "table_name string, rows_written bigint, roundtrip_equal boolean")
+
+
+def typed_append(spark, data_dir):
+    """Append the bills to a new typed billing table (created on first write)."""
+    from starforge.plans.operational import append_rows, read_stored
+
+    spec = OPERATIONAL["billing"]
+    path = f"{new_job_dir(spark, 'typed')}/billing"
+    append_rows(_table(spark, data_dir, "billing").orderBy(spec.serial), path, spec)
+    return read_stored(spark, path, spec)
