@@ -17,7 +17,7 @@ def extend_dimension(dim: DataFrame, values: DataFrame, key: str, id_col: str, s
     """New rows for the distinct ``values`` not yet in ``dim`` (exact match),
     numbered after ``start`` in key order. For dimensions of bounded size only."""
     fresh = values.select(key).distinct().join(dim.select(key), key, "left_anti")
-    return assign_keys(fresh, id_col, order_by=[key], start=start, bucket=F.lit(0)).select(id_col, key)
+    return assign_keys(fresh, id_col, order_by=[key], start=start, single_bucket=True).select(id_col, key)
 
 
 def extend_date_dimension(
@@ -40,7 +40,7 @@ def extend_date_dimension(
     dates = reduce(DataFrame.unionByName, passes)
     firsts = dates.groupBy("full_datetime").agg(F.min("_pass").alias("_pass"))
     fresh = firsts.join(dim.select("full_datetime"), "full_datetime", "left_anti")
-    keyed = assign_keys(fresh, id_col, order_by=["_pass", "full_datetime"], start=start, bucket=F.lit(0))
+    keyed = assign_keys(fresh, id_col, order_by=["_pass", "full_datetime"], start=start, single_bucket=True)
     d = F.col("full_datetime")
     return keyed.select(
         id_col,

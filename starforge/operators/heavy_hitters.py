@@ -1,0 +1,59 @@
+"""Approximate most-frequent values with a guaranteed error bound.
+
+Each partition reduces its values to a Misra-Gries summary of at most
+``counters`` entries: exact in-partition counts minus the (counters+1)-th
+largest count, keeping the positive ones. Summaries are merged by summing per
+value, a normal partially aggregated ``groupBy``. Every estimate then lies in
+``[c - N/(counters+1), c]`` for a value's true count ``c`` over ``N`` rows, and
+only ``counters`` rows per partition cross the shuffle, whatever the skew.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _summaries(column: str, counters: int, value_type: T.DataType):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        n = 0
+        for b in batches:
+            vc = b[column].value_counts(dropna=False)
+            n += len(b)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        counts = counts.sort_values(ascending=False)
+        cut = counts.iloc[counters] if len(counts) > counters else 0
+        kept = counts.iloc[:counters] - cut
+        kept = kept[kept > 0]
+        values = [None if (isinstance(v, float) and pd.isna(v)) else v for v in kept.index]
+        yield pd.DataFrame({"value": values, "count": kept.astype("int64").to_numpy(), "is_null": [v is None for v in values]})
+
+    schema = T.StructType(
+        [T.StructField("value", value_type), T.StructField("count", T.LongType()), T.StructField("is_null", T.BooleanType())]
+    )
+    return summarize, schema
+
+
+def frequent_values(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
+    """Estimated counts (``value``, ``estimate``) of the values that survive the
+    summaries; the error bound is ``N / (counters + 1)``."""
+    value_type = df.schema[column].dataType
+    fn, schema = _summaries(column, counters, value_type)
+    summaries = df.select(column).mapInPandas(fn, schema)
+    return summaries.groupBy("value", "is_null").agg(F.sum("count").alias("estimate")).drop("is_null")
+
+
+def approx_top(df: DataFrame, column: str, k: int, counters: int = 2000) -> DataFrame:
+    """The ``k`` values with the largest estimated counts, largest first."""
+    return (
+        frequent_values(df, column, counters)
+        .orderBy(F.desc("estimate"), F.asc_nulls_first("value"))
+        .limit(k)
+    )

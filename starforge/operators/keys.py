@@ -28,14 +28,19 @@ def assign_keys(
     order_by: list[str],
     start: int = 0,
     bucket: Column | None = None,
+    single_bucket: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + rank of each row under ``order_by``.
 
     ``order_by`` must be a total order (ties would make ranks arbitrary).
     ``bucket`` must be non-decreasing in that order; it defaults to
     ``floor(order_by[0] / ROWS_PER_BUCKET)``, which suits integer serial keys.
-    Pass ``F.lit(0)`` only for inputs of bounded size (one task numbers them).
+    ``single_bucket`` numbers all rows in one task with a plain window; use it
+    only for inputs of bounded size, such as a specialty or date dimension.
     """
+    if bucket is None and single_bucket:
+        ranked = Window.orderBy(*order_by)
+        return df.withColumn(id_col, (F.lit(start) + F.row_number().over(ranked)).cast("long"))
     b = bucket if bucket is not None else default_bucket(order_by[0])
     tagged = df.withColumn("_kbucket", b)
     counts = tagged.groupBy("_kbucket").agg(F.count(F.lit(1)).alias("_kcount"))

@@ -94,8 +94,11 @@ def refresh_warehouse(
             wh.write(table, run_id, compute(), as_of)
         return wh.read_run(table, run_id, WAREHOUSE[table])
 
+    published = set(wh.published_runs())
+    has_rows = {e[1] for e in wh.events() if e[2] == "written" and e[0] in published}
+
     def start_of(table: str) -> int:
-        return max_key(stored[table], ID_COLUMNS[table])
+        return max_key(stored[table], ID_COLUMNS[table]) if table in has_rows else 0
 
     stopped = False
 

@@ -75,3 +75,18 @@ def rating_by_specialty(fact_satisfaction: DataFrame, dim_doctor: DataFrame, dim
         .agg(exact_rounded_mean("rating").alias("avg_rating"))
         .orderBy(F.desc_nulls_first("avg_rating"), "specialty")
     )
+
+
+def approx_top_patients(appointments: DataFrame, as_of: dt.datetime, months: int = 3, k: int = 5,
+                        counters: int = 2000) -> DataFrame:
+    """Approximate ``top_patients``: each estimate is at most N/(counters+1)
+    below the true count (N = rows counted), never above it. With the default
+    2000 counters that is under 0.0005 N, so any name counted more than 0.001 N
+    above the fifth largest count is returned, and none counted more than
+    0.001 N below it is."""
+    from starforge.operators.heavy_hitters import approx_top
+
+    since = three_months_before(as_of, months)
+    recent = appointments.where(F.col("appointmentdate") >= since).select("patientfullname")
+    top = approx_top(recent, "patientfullname", k, counters)
+    return top.select(F.col("value").alias("patient_name"), F.col("estimate").alias("total_appointments"))

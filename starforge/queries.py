@@ -311,6 +311,10 @@ def top_patients(spark, data_dir):
     return reports.top_patients(_table(spark, data_dir, "appointments"), AS_OF)
 
 
+def approx_top_patients(spark, data_dir):
+    return reports.approx_top_patients(_table(spark, data_dir, "appointments"), AS_OF)
+
+
 def upcoming_appointments(spark, data_dir):
     return reports.upcoming_appointments(
         _table(spark, data_dir, "appointments"), _table(spark, data_dir, "doctors"), AS_OF
@@ -370,3 +374,83 @@ def typed_append(spark, data_dir):
     path = f"{new_job_dir(spark, 'typed')}/billing"
     append_rows(_table(spark, data_dir, "billing").orderBy(spec.serial), path, spec)
     return read_stored(spark, path, spec)
+
+
+# -- synthetic data -----------------------------------------------------------
+
+SEED = 7
+
+
+def _count(spark, data_dir, name) -> int:
+    return _table(spark, data_dir, name).count()
+
+
+def generate_entities(spark, data_dir):
+    """Stand-in doctors and patients, as many as the given tables hold."""
+    from starforge.plans import synthetic
+
+    return synthetic.generate_entities(
+        spark, _count(spark, data_dir, "doctors"), _count(spark, data_dir, "patients"), SEED, AS_OF
+    )
+
+
+def generate_encounters(spark, data_dir):
+    """Stand-in appointments and records drawing the given doctors and patients."""
+    from starforge.plans import synthetic
+
+    doctors, patients = _table(spark, data_dir, "doctors"), _table(spark, data_dir, "patients")
+    cols = ["kind", "row_no", "doctor_src", "patient_src", "doctorfullname", "patientfullname",
+            "patientbirthdate", "event_date"]
+    appts = synthetic.generate_visits(spark, _count(spark, data_dir, "appointments"), doctors, "doctorid",
+                                      patients, "patientid", SEED, AS_OF, "appointment")
+    recs = synthetic.generate_visits(spark, _count(spark, data_dir, "medicalrecords"), doctors, "doctorid",
+                                     patients, "patientid", SEED, AS_OF, "record")
+    return appts.select(*cols).unionByName(recs.select(*cols))
+
+
+def generate_dependents(spark, data_dir):
+    """Stand-in bills, feedback, prescriptions and policies drawing given parents."""
+    from starforge.plans import synthetic
+
+    appts = _table(spark, data_dir, "appointments")
+    null_date = F.lit(None).cast("date")
+
+    def shape(df, kind, date_col, amount=None, rating=None, policy=None):
+        return df.select(
+            F.lit(kind).alias("kind"), "row_no", "parent_src",
+            (F.col(date_col) if date_col else null_date).alias("inherited_date"),
+            (F.col(amount) if amount else F.lit(None).cast("decimal(10,2)")).alias("amount"),
+            (F.col(rating) if rating else F.lit(None).cast("int")).alias("rating"),
+            (F.col(policy) if policy else F.lit(None).cast("string")).alias("policy_number"),
+        )
+
+    bills = synthetic.generate_bills(spark, _count(spark, data_dir, "billing"), appts, "appointmentid", SEED, AS_OF)
+    fb = synthetic.generate_feedback(spark, _count(spark, data_dir, "appointmentfeedback"), appts, "appointmentid",
+                                     SEED, AS_OF)
+    rx = synthetic.generate_prescriptions(spark, _count(spark, data_dir, "prescriptions"),
+                                          _table(spark, data_dir, "medicalrecords"), "recordid", SEED)
+    pol = synthetic.generate_policies(spark, _count(spark, data_dir, "insurancedetails"),
+                                      _table(spark, data_dir, "patients"), "patientid", SEED, AS_OF)
+    return (
+        shape(bills, "bill", "appointmentdate", amount="amount")
+        .unionByName(shape(fb, "feedback", "appointmentdate", rating="rating"))
+        .unionByName(shape(rx, "prescription", "recorddate"))
+        .unionByName(shape(pol, "policy", None, policy="policynumber"))
+    )
+
+
+def synthetic_hospital_data(spark, data_dir):
+    """Generate all eight tables at the given tables' sizes, write them as
+    landing CSV datasets, and count rows and orphans."""
+    from starforge.plans import synthetic
+    from starforge.plans.operational import export_tables
+
+    counts = {t: _count(spark, data_dir, t) for t in OPERATIONAL}
+    tables = synthetic.generate_hospital(spark, counts, SEED, AS_OF)
+    path = new_job_dir(spark, "synthetic")
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{path}/tables/{name}")
+    stored = {t: spark.read.parquet(f"{path}/tables/{t}") for t in OPERATIONAL}
+    export_tables(stored, f"{path}/csv")
+    rows = [(t, stored[t].count(), synthetic.orphan_rows(stored, t).count()) for t in OPERATIONAL]
+    return _counts_frame(spark, rows, "table_name string, row_count bigint, orphan_rows bigint")
