@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import as_of_date, as_of_timestamp, months_before
-from starforge.operators.cleanse import keep_first, reject
+from starforge.operators.cleanse import keep_first
 from starforge.operators.load import insert_ignore
 from starforge.plans.schema import SEED_SPECIALTIES
 
@@ -129,10 +129,14 @@ def doctor_reject_reason(allowed: DataFrame):
 
 def cleanse_doctors(stg: DataFrame, allowed: DataFrame) -> DataFrame:
     """Drop doctors with a specialty outside the allow-list or a NULL name,
-    phone or email. NULL specialties stay; the empty string is outside."""
-    listed, reason = doctor_reject_reason(allowed)
-    marked = stg.join(F.broadcast(listed), "specialty", "left")
-    return marked.filter(reason.isNull()).select(*stg.columns)
+    phone or email. NULL specialties stay; the empty string is outside.
+
+    The NULL checks are plain conjuncts so they reach the scan; the allow-list
+    test is a left join against the (small, primary-keyed) list."""
+    listed, _ = doctor_reject_reason(allowed)
+    present = stg.where(F.col("fullname").isNotNull() & F.col("phone").isNotNull() & F.col("email").isNotNull())
+    marked = present.join(F.broadcast(listed), "specialty", "left")
+    return marked.where(F.col("specialty").isNull() | F.col("_listed").isNotNull()).select(*stg.columns)
 
 
 def dedup_doctors(cleansed: DataFrame) -> DataFrame:
@@ -150,7 +154,9 @@ def patient_reject_reason(as_of: dt.datetime):
 
 def cleanse_patients(stg: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Drop patients with no name, no birth date or a birth date after today."""
-    return stg.filter(patient_reject_reason(as_of).isNull())
+    return stg.where(
+        F.col("fullname").isNotNull() & F.col("birthdate").isNotNull() & (F.col("birthdate") <= as_of_date(as_of))
+    )
 
 
 def billing_reject_reason(as_of: dt.datetime, months: int = 12):
@@ -162,9 +168,14 @@ def billing_reject_reason(as_of: dt.datetime, months: int = 12):
 
 def cleanse_billing(stg: DataFrame, as_of: dt.datetime, months: int = 12) -> DataFrame:
     """Drop bills dated, as midnight, before ``as_of`` minus ``months`` months,
-    or with a negative amount. NULL dates and amounts stay."""
+    or with a negative amount. NULL dates and amounts stay.
+
+    Written as one NULL-tolerant conjunct per column (the same rows as
+    rejecting where either test is true) so Parquet can skip row groups."""
     cutoff = months_before(as_of, months)
-    return reject(stg, (F.col("billing_date").cast("timestamp_ntz") < cutoff) | (F.col("amount") < 0))
+    recent = F.col("billing_date").isNull() | (F.col("billing_date").cast("timestamp_ntz") >= cutoff)
+    not_negative = F.col("amount").isNull() | (F.col("amount") >= 0)
+    return stg.where(recent & not_negative)
 
 
 @dataclass
