@@ -25,7 +25,7 @@ def cleansing_rejects(doctors: DataFrame, patients: DataFrame, billing: DataFram
     deduplication removes, with the first reason that applies."""
     stg_doc = S.stage_doctors(doctors, as_of)
     listed, doc_reason = S.doctor_reject_reason(allowed)
-    marked = stg_doc.join(F.broadcast(listed), "specialty", "left").withColumn("reason", doc_reason)
+    marked = stg_doc.join(listed, "specialty", "left").withColumn("reason", doc_reason)
     doc_rejects = marked.where(F.col("reason").isNotNull()).select("src_ord", "reason")
     cleansed = marked.where(F.col("reason").isNull()).select(*stg_doc.columns)
     duplicates = cleansed.join(S.dedup_doctors(cleansed).select("src_ord"), "src_ord", "left_anti").select(

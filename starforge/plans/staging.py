@@ -113,10 +113,11 @@ def seed_allow_list(allowed: DataFrame) -> DataFrame:
 
 
 def doctor_reject_reason(allowed: DataFrame):
-    """(marked staged doctors, reason column) for the doctor cleansing rule.
+    """(marked allow-list, reason column) for the doctor cleansing rule.
 
-    The allow-list is a small lookup table (a few specialties) and is broadcast.
-    ``NOT IN`` semantics: a NULL specialty is never outside the list.
+    The allow-list is joined with a plain left join; Spark broadcasts it when its
+    measured size is under the broadcast threshold. ``NOT IN`` semantics: a NULL
+    specialty is never outside the list.
     """
     listed = allowed.select("specialty").distinct().withColumn("_listed", F.lit(True))
     return listed, (
@@ -132,10 +133,10 @@ def cleanse_doctors(stg: DataFrame, allowed: DataFrame) -> DataFrame:
     phone or email. NULL specialties stay; the empty string is outside.
 
     The NULL checks are plain conjuncts so they reach the scan; the allow-list
-    test is a left join against the (small, primary-keyed) list."""
+    test is a left join against the primary-keyed list."""
     listed, _ = doctor_reject_reason(allowed)
     present = stg.where(F.col("fullname").isNotNull() & F.col("phone").isNotNull() & F.col("email").isNotNull())
-    marked = present.join(F.broadcast(listed), "specialty", "left")
+    marked = present.join(listed, "specialty", "left")
     return marked.where(F.col("specialty").isNull() | F.col("_listed").isNotNull()).select(*stg.columns)
 
 

@@ -289,19 +289,17 @@ def warehouse_refresh_rerun(spark, data_dir):
 
 
 def dim_doctor_rerun(spark, data_dir):
-    """Merge the same deduplicated doctors twice, a day apart, into one history."""
+    """Merge the same deduplicated doctors twice, a day apart, into one history.
+    Each run's snapshot is written and read back before the next merge."""
     doctors = _table(spark, data_dir, "doctors")
     allowed = seeded_allow_list(spark, data_dir)
-    empty = spark.createDataFrame([], WAREHOUSE["dim_doctor"])
-    runs = []
-    dim = empty
+    dim = spark.createDataFrame([], WAREHOUSE["dim_doctor"])
     path = new_job_dir(spark, "dim_doctor")
     for n, as_of in ((1, AS_OF), (2, NEXT_DAY)):
         stg = S.dedup_doctors(S.cleanse_doctors(S.stage_doctors(doctors, as_of), allowed))
         merged = W.merge_doctors(dim, stg, as_of, max_key(dim, "doctor_id"), str(n))
         merged.write.mode("overwrite").parquet(f"{path}/run={n}")
         dim = spark.read.schema(WAREHOUSE["dim_doctor"]).parquet(f"{path}/run={n}")
-        runs.append(n)
     return dim.select(F.col("created_run").cast("int").alias("run"), *DIM_DOCTOR_COLUMNS)
 
 
