@@ -9,6 +9,11 @@ the data and the order, never on partitioning or task count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +22,26 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 1 << 20
 
 
+_reuse: ContextVar[list[DataFrame] | None] = ContextVar("starforge_key_inputs", default=None)
+
+
+@contextmanager
+def reuse_key_inputs() -> Iterator[None]:
+    """Within this block ``assign_keys`` persists its input, so the counting
+    pass and the numbering pass share one evaluation of it (typically a chain
+    of joins) instead of running it twice. Persisted inputs are released when
+    the block ends; wrap the action (e.g. the write) that consumes the keys.
+    A lost cached block is recomputed from lineage with the same keys, since
+    the numbering order is total."""
+    token = _reuse.set([])
+    try:
+        yield
+    finally:
+        for df in _reuse.get() or []:
+            df.unpersist()
+        _reuse.reset(token)
+
+
 def default_bucket(order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """Order-preserving bucket of a dense integer key such as a serial id."""
     return F.floor(F.col(order_col) / F.lit(rows_per_bucket))
@@ -43,6 +68,10 @@ def assign_keys(
         return df.withColumn(id_col, (F.lit(start) + F.row_number().over(ranked)).cast("long"))
     b = bucket if bucket is not None else default_bucket(order_by[0])
     tagged = df.withColumn("_kbucket", b)
+    held = _reuse.get()
+    if held is not None:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(tagged)
     counts = tagged.groupBy("_kbucket").agg(F.count(F.lit(1)).alias("_kcount"))
     before = Window.orderBy("_kbucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.keys import reuse_key_inputs
 from starforge.operators.load import insert_missing
 from starforge.plans.schema import CSV_FILES, OPERATIONAL
 from starforge.sources.csv import read_csv, write_csv
@@ -43,7 +44,8 @@ def load_table(spark: SparkSession, stored_path: str, batch: DataFrame, spec: Ta
                order_col: str) -> DataFrame:
     """Insert-only load of one batch; returns the table as stored afterwards."""
     stored = read_stored(spark, stored_path, spec)
-    append_rows(new_rows(stored, batch, spec, order_col), stored_path, spec)
+    with reuse_key_inputs():
+        append_rows(new_rows(stored, batch, spec, order_col), stored_path, spec)
     return read_stored(spark, stored_path, spec)
 
 
@@ -54,8 +56,10 @@ def load_operational(spark: SparkSession, csv_dir: str, store_dir: str,
     out = {}
     for name in tables:
         spec = OPERATIONAL[name]
-        landing = read_csv(spark, f"{csv_dir}/{CSV_FILES[name]}", spec, line_col="_line")
-        out[name] = load_table(spark, f"{store_dir}/{name}", landing, spec, "_line")
+        # The landing file is parsed once: its numbered rows are kept for the load.
+        with reuse_key_inputs():
+            landing = read_csv(spark, f"{csv_dir}/{CSV_FILES[name]}", spec, line_col="_line")
+            out[name] = load_table(spark, f"{store_dir}/{name}", landing, spec, "_line")
     return out
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import broadcast_if_small
-from starforge.operators.keys import max_key
+from starforge.operators.keys import max_key, reuse_key_inputs
 from starforge.plans import warehouse as W
 from starforge.plans.schema import SNAPSHOT_TABLES, WAREHOUSE, WAREHOUSE_TABLES
 from starforge.plans.staging import Staging, build_staging, seed_allow_list
@@ -91,7 +91,8 @@ def refresh_warehouse(
 
     def step(table: str, compute: Callable[[], DataFrame]) -> DataFrame:
         if table not in done:
-            wh.write(table, run_id, compute(), as_of)
+            with reuse_key_inputs():
+                wh.write(table, run_id, compute(), as_of)
         return wh.read_run(table, run_id, WAREHOUSE[table])
 
     published = set(wh.published_runs())

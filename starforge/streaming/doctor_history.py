@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.keys import max_key
+from starforge.operators.keys import max_key, reuse_key_inputs
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.schema import WAREHOUSE
@@ -44,9 +44,10 @@ def start_doctor_history(doctors: DataFrame, allowed: DataFrame, as_of: dt.datet
         spark = batch.sparkSession
         history = read_batches(spark, f"{out_path}/history", hist_schema, before=batch_id, only_last=True)
         seen = read_batches(spark, f"{out_path}/seen", SEEN_SCHEMA, before=batch_id)
-        merged, pairs = merge_batch(batch, allowed, history, seen, as_of, "stream")
-        write_batch(pairs, f"{out_path}/seen", batch_id)
-        write_batch(merged, f"{out_path}/history", batch_id)
+        with reuse_key_inputs():
+            merged, pairs = merge_batch(batch, allowed, history, seen, as_of, "stream")
+            write_batch(pairs, f"{out_path}/seen", batch_id)
+            write_batch(merged, f"{out_path}/history", batch_id)
 
     writer = doctors.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.keys import max_key
+from starforge.operators.keys import max_key, reuse_key_inputs
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.schema import WAREHOUSE
@@ -35,7 +35,8 @@ def start_fact_billing(bills: DataFrame, dims: dict[str, DataFrame], as_of: dt.d
 
     def load(batch: DataFrame, batch_id: int) -> None:
         written = read_batches(batch.sparkSession, sink_path, schema, before=batch_id)
-        write_batch(bill_facts(batch, dims, as_of, max_key(written, "billing_id")), sink_path, batch_id)
+        with reuse_key_inputs():
+            write_batch(bill_facts(batch, dims, as_of, max_key(written, "billing_id")), sink_path, batch_id)
 
     writer = bills.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
