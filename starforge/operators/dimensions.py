@@ -68,6 +68,7 @@ def scd2_merge(
     start: int,
     nullable: str | None = None,
     new_values: dict[str, Column] | None = None,
+    block_rows: int = 1 << 16,
 ) -> DataFrame:
     """Merge ``batch`` into type 2 history ``dim`` and return the whole new dimension.
 
@@ -78,13 +79,15 @@ def scd2_merge(
     tracked column (NULL equals nothing).
 
     Without a loop: the current versions of the touched keys (by id) followed by
-    the batch (by ``order_col``) are scanned once per key. A change of any
+    the batch (by ``order_col``) form one sequence per key. A change of any
     non-nullable tracked column starts a segment, which closes everything
     before it. Inside a segment a row opens a version when its ``nullable``
     value is NULL or differs from the last non-NULL one before it; the last
     such non-NULL version of the last segment stays current, and so do its
     NULL versions. At most one tracked column may hold NULLs; a NULL in any
     other fails the job. Closings and new versions are dated ``as_of``'s day.
+    The sequence is cut into blocks of ``block_rows`` consecutive ids so that
+    one very frequent key is spread over many tasks (see ``_version_flags``).
 
     ``dim`` holds ``id_col, order_col, key, *tracked, effective_date,
     expiration_date, iscurrent`` and any extra columns; ``new_values`` gives
@@ -126,24 +129,7 @@ def scd2_merge(
     )
     seq = stored_seq.unionByName(batch_seq.select(*stored_seq.columns))
 
-    by_key = Window.partitionBy(key).orderBy("_grp", "_ord")
-    seg_start = F.lag("_grp").over(by_key).isNull() | _null_safe_changed(others, by_key)
-    seq = seq.withColumn("_segstart", seg_start.cast("int")).withColumn(
-        "_seg", F.sum("_segstart").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    nv = F.col(nullable) if nullable else F.lit("")
-    in_seg = Window.partitionBy(key, "_seg").orderBy("_grp", "_ord")
-    prev_nn = F.last(nv, ignorenulls=True).over(in_seg.rowsBetween(Window.unboundedPreceding, -1))
-    seq = seq.withColumn(
-        "_keep", F.col("_stored") | nv.isNull() | prev_nn.isNull() | (nv != prev_nn)
-    )
-    pos = F.struct("_grp", "_ord")
-    last_seg = F.max("_seg").over(Window.partitionBy(key))
-    last_open = F.max(F.when(F.col("_keep") & nv.isNotNull(), pos)).over(Window.partitionBy(key, "_seg"))
-    seq = seq.filter("_keep").withColumn(
-        "_current", (F.col("_seg") == last_seg) & (nv.isNull() | (pos == last_open))
-    )
-
+    seq = _version_flags(seq, key, others, nullable, block_rows)
     closed_date = F.when(F.col("_current"), F.lit(None).cast("date")).otherwise(today)
     stored_out = seq.filter("_stored").select(
         *[
@@ -165,3 +151,92 @@ def scd2_merge(
         ]
     )
     return untouched.unionByName(stored_out).unionByName(new_out)
+
+
+def _version_flags(seq: DataFrame, key: str, others: list[str], nullable: str | None, block_rows: int) -> DataFrame:
+    """Add ``_keep`` and ``_current`` to a per-key sequence ordered by
+    (``_grp``, ``_ord``), keeping only the rows that are versions.
+
+    The scan is split so that no task holds more than one block of one key:
+
+    1. Inside each (key, block): local segments (a change of the non-nullable
+       columns), and the last non-NULL ``nullable`` value before each row in
+       its local segment.
+    2. Per block, a summary row: first and last values, local segment count
+       and the last non-NULL value of its trailing segment.
+    3. Over the summaries of a key (one row per block): whether each block
+       starts a new segment, global segment offsets, the value carried into
+       each block, the last segment and its final non-NULL value ``L``.
+    4. Back on the rows: global segment, previous non-NULL value, keep flag.
+    5. Per block, then per key over the summaries: the last row of the last
+       segment whose value differs from ``L``. A kept version is current when
+       it lies in the last segment and is NULL, or holds ``L`` after that row.
+
+    All joins are on (key, block) and all windows over rows are per block, so
+    a key holding a large share of the rows is still spread evenly.
+    """
+    nv = F.col(nullable) if nullable else F.lit("")
+    pos = F.struct("_grp", "_ord")
+    block = [key, "_grp", "_blk"]
+    seq = seq.withColumn("_blk", F.floor(F.col("_ord") / F.lit(block_rows)))
+
+    # 1. local segments inside a block
+    in_block = Window.partitionBy(*block).orderBy("_ord")
+    first = F.lag("_ord").over(in_block).isNull()
+    seq = seq.withColumn(
+        "_lstart", F.when(first, 0).when(_null_safe_changed(others, in_block), 1).otherwise(0)
+    ).withColumn("_lseg", F.sum("_lstart").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    in_lseg = Window.partitionBy(*block, "_lseg").orderBy("_ord")
+    seq = seq.withColumn("_lprev", F.last(nv, ignorenulls=True).over(in_lseg.rowsBetween(Window.unboundedPreceding, -1)))
+
+    # 2. block summaries
+    sig = F.struct(*[F.col(c) for c in others]) if others else F.lit(0)
+    tail = F.max(F.when(nv.isNotNull(), F.struct(F.col("_lseg").alias("seg"), F.col("_ord").alias("o"), nv.alias("v"))))
+    summary = seq.groupBy(*block).agg(
+        F.min_by(sig, F.col("_ord")).alias("_firstsig"),
+        F.max_by(sig, F.col("_ord")).alias("_lastsig"),
+        F.max("_lseg").alias("_nint"),
+        tail.alias("_tail"),
+    ).withColumn("_tnn", F.when(F.col("_tail.seg") == F.col("_nint"), F.col("_tail.v")))
+
+    # 3. carry state across the blocks of a key
+    by_key = Window.partitionBy(key).orderBy("_grp", "_blk")
+    whole_key = Window.partitionBy(key)
+    prev_sig = F.lag("_lastsig").over(by_key)
+    summary = summary.withColumn(
+        "_fs", F.when(prev_sig.isNull() | (prev_sig != F.col("_firstsig")), 1).otherwise(0)
+    ).withColumn("_reset", ((F.col("_fs") == 1) | (F.col("_nint") > 0)).cast("int"))
+    summary = summary.withColumn("_g", F.sum("_reset").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+    in_group = Window.partitionBy(key, "_g").orderBy("_grp", "_blk")
+    summary = summary.withColumn(
+        "_out", F.last("_tnn", ignorenulls=True).over(in_group.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    segs_before = F.coalesce(
+        F.sum(F.col("_fs") + F.col("_nint")).over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    summary = summary.select(
+        *block,
+        "_fs",
+        F.lag("_out").over(by_key).alias("_carry"),
+        (segs_before + F.col("_fs")).alias("_segbase"),
+        F.last("_out").over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_final"),
+        (F.col("_fs") + F.col("_nint")).alias("_segs"),
+    )
+    summary = summary.withColumn("_lastseg", F.sum("_segs").over(whole_key)).drop("_segs")
+
+    # 4. global segment, previous non-NULL value and keep flag per row
+    seq = seq.join(summary, block)
+    continues = (F.col("_lseg") == 0) & (F.col("_fs") == 0)
+    prev_nn = F.when(continues, F.coalesce(F.col("_lprev"), F.col("_carry"))).otherwise(F.col("_lprev"))
+    seq = seq.withColumn("_gseg", F.col("_segbase") + F.col("_lseg")).withColumn(
+        "_keep", F.col("_stored") | nv.isNull() | prev_nn.isNull() | (nv != prev_nn)
+    )
+    in_last = F.col("_gseg") == F.col("_lastseg")
+
+    # 5. last row of the last segment holding another value than the final one
+    other_val = in_last & nv.isNotNull() & (nv != F.col("_final"))
+    blocks_x = seq.groupBy(*block).agg(F.max(F.when(other_val, pos)).alias("_xb"))
+    blocks_x = blocks_x.select(*block, F.max("_xb").over(whole_key).alias("_x"))
+    seq = seq.join(blocks_x, block).filter("_keep")
+    after_x = F.col("_x").isNull() | (pos > F.col("_x"))
+    return seq.withColumn("_current", in_last & (nv.isNull() | ((nv == F.col("_final")) & after_x)))

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from starforge.operators.dimensions import scd2_merge
@@ -42,13 +44,14 @@ def sequential(dim, batch, today):
     return dim
 
 
-def _merge(spark, dim_rows, batch_rows, as_of):
+def _merge(spark, dim_rows, batch_rows, as_of, block_rows=1 << 16):
     dim = spark.createDataFrame(dim_rows, WAREHOUSE["dim_doctor"]) if dim_rows else spark.createDataFrame(
         [], WAREHOUSE["dim_doctor"])
     batch = spark.createDataFrame(batch_rows, "src_ord bigint, fullname string, specialty string, phone string, email string")
     start = max([r["doctor_id"] for r in dim_rows], default=0)
     out = scd2_merge(dim, batch, "fullname", ["specialty", "phone", "email"], as_of, "doctor_id", "src_ord", start,
-                     nullable="specialty", new_values={"created_run": F.lit(None).cast("string")})
+                     nullable="specialty", new_values={"created_run": F.lit(None).cast("string")},
+                     block_rows=block_rows)
     return [r.asDict() for r in out.collect()]
 
 
@@ -67,17 +70,28 @@ def _key(rows):
     return sorted(tuple(sorted(r.items())) for r in rows)
 
 
-def test_merge_matches_row_at_a_time_model_over_two_runs(spark):
-    rng = random.Random(20250315)
+@pytest.mark.parametrize("block_rows", [1 << 16, 3, 1])
+def test_merge_matches_row_at_a_time_model_over_two_runs(spark, block_rows):
+    rng = random.Random(20250315 + block_rows)
     b1, b2 = _random_batches(rng, 400)
     want1 = sequential([], b1, DAY1.date())
-    got1 = _merge(spark, [], b1, DAY1)
+    got1 = _merge(spark, [], b1, DAY1, block_rows)
     assert _key(got1) == _key(want1)
     want2 = sequential(want1, b2, DAY2.date())
-    got2 = _merge(spark, got1, b2, DAY2)
+    got2 = _merge(spark, got1, b2, DAY2, block_rows)
     assert _key(got2) == _key(want2)
 
 
+def test_one_very_frequent_name_spread_over_blocks(spark):
+    # Made-up history: one name holds most rows, with phone changes and NULL specialties.
+    rng = random.Random(7)
+    batch = [dict(src_ord=i, fullname="hot" if i % 10 else f"n{i}", specialty=rng.choice([None, "A", "B", "B"]),
+                  phone=rng.choice(["1"] * 9 + ["2"]), email="e") for i in range(1, 600)]
+    want = sequential([], batch, DAY1.date())
+    got = _merge(spark, [], batch, DAY1, block_rows=16)
+    assert _key(got) == _key(want)
+
+
 def test_new_ids_follow_arrival_order(spark):
     rows = [dict(src_ord=i, fullname=f"d{i % 3}", specialty="A" if i % 2 else "B", phone="1", email="e")
             for i in range(1, 30)]
