@@ -90,3 +90,27 @@ def approx_top_patients(appointments: DataFrame, as_of: dt.datetime, months: int
     recent = appointments.where(F.col("appointmentdate") >= since).select("patientfullname")
     top = approx_top(recent, "patientfullname", k, counters)
     return top.select(F.col("value").alias("patient_name"), F.col("estimate").alias("total_appointments"))
+
+
+def monthly_billing_by_specialty(fact_billing: DataFrame, dim_doctor: DataFrame,
+                                 dim_datetime: DataFrame) -> DataFrame:
+    """Billed total and bill count per calendar month and specialty of each
+    fact's doctor version, for trend reports. Facts without a billing date key
+    drop out; a NULL specialty is its own group, so the totals reconcile with
+    ``billing_by_doctor``. Ordered by month, then specialty (NULL first).
+
+    Facts are first summed per (doctor version, date) with a map-side partial
+    aggregate, so the joins see one row per doctor and day, not one per bill;
+    the date dimension (one row per calendar day) is small enough for Spark's
+    size-based broadcast.
+    """
+    per_day = fact_billing.groupBy("doctor_id", "datetime_id").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("bills")
+    )
+    return (
+        per_day.join(dim_datetime.select("datetime_id", "year", "month"), "datetime_id")
+        .join(dim_doctor.select("doctor_id", "specialty"), "doctor_id")
+        .groupBy("year", "month", "specialty")
+        .agg(F.sum("amount").cast("decimal(20,2)").alias("total_billing"), F.sum("bills").alias("bill_count"))
+        .orderBy("year", "month", F.asc_nulls_first("specialty"))
+    )

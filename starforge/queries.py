@@ -173,6 +173,10 @@ def billing_by_doctor_view(r: RefreshResult, as_of: dt.datetime = AS_OF) -> Data
     return reports.billing_by_doctor(r.table("fact_billing"), r.table("dim_doctor"), r.table("dim_datetime"), as_of)
 
 
+def monthly_billing_by_specialty_view(r: RefreshResult) -> DataFrame:
+    return reports.monthly_billing_by_specialty(r.table("fact_billing"), r.table("dim_doctor"), r.table("dim_datetime"))
+
+
 def rating_by_specialty_view(r: RefreshResult) -> DataFrame:
     return reports.rating_by_specialty(r.table("fact_satisfaction"), r.table("dim_doctor"), r.table("dim_specialty"))
 
@@ -332,6 +336,10 @@ def rating_by_specialty(spark, data_dir):
     return rating_by_specialty_view(fresh_refresh(spark, data_dir))
 
 
+def monthly_billing_by_specialty(spark, data_dir):
+    return monthly_billing_by_specialty_view(fresh_refresh(spark, data_dir))
+
+
 
 # -- files and appends --------------------------------------------------------
 

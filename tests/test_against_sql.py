@@ -21,6 +21,7 @@ VIEWS = {
     "billing_by_doctor": lambda r, s, d: Q.billing_by_doctor_view(r),
     "billing_report_from_source": lambda r, s, d: Q.billing_by_doctor_view(r),
     "rating_by_specialty": lambda r, s, d: Q.rating_by_specialty_view(r),
+    "monthly_billing_by_specialty": lambda r, s, d: Q.monthly_billing_by_specialty_view(r),
     "orphan_source_rows": lambda r, s, d: Q.orphan_view(r, s, d),
     "multi_current_doctors": lambda r, s, d: Q.multi_current_view(r),
     "fact_fanout": lambda r, s, d: Q.fanout_view(r),
@@ -50,7 +51,8 @@ def test_job_matches_sql(spark, sf_small, odd_dir, folder, name):
     assert C.same_rows(got, want), C.diff(got, want)
 
 
-@pytest.mark.parametrize("name", ["billing_by_doctor", "rating_by_specialty", "upcoming_appointments", "top_patients"])
+@pytest.mark.parametrize("name", ["billing_by_doctor", "rating_by_specialty", "upcoming_appointments", "top_patients",
+                                  "monthly_billing_by_specialty"])
 def test_report_order(spark, sf_small, name):
     df = VIEWS[name](_refresh(spark, sf_small), spark, sf_small) if name in VIEWS else getattr(Q, name)(spark, sf_small)
     got = C.rows_of_spark(df)
