@@ -66,3 +66,33 @@ def test_doctor_history_stream_equals_batch_merge(spark):
                                                allowed))
     batch = W.merge_doctors(spark.createDataFrame([], WAREHOUSE["dim_doctor"]), staged, AS_OF, 0, "b")
     assert got == sorted(tuple(r) for r in batch.select(*cols).collect())
+
+
+def test_satisfaction_stream_equals_refresh_facts_across_restart(spark, sf_small):
+    from starforge import queries as Q
+    from starforge.streaming.fact_satisfaction import read_facts, start_fact_satisfaction
+
+    r = Q.fresh_refresh(spark, sf_small, Q.AS_OF)
+    dims = {t: r.table(t) for t in ("dim_patient", "dim_doctor", "dim_datetime", "dim_appointment")}
+    spec = OPERATIONAL["appointmentfeedback"]
+    feedback = spark.read.parquet(f"{sf_small}/appointmentfeedback.parquet")
+    ids = sorted(row[0] for row in feedback.select(spec.serial).collect())
+    cuts = [ids[0], ids[len(ids) // 3], ids[2 * len(ids) // 3], ids[-1] + 1]
+    d = tempfile.mkdtemp(prefix="stream-")
+
+    def add_chunk(i):
+        part = feedback.where((feedback[spec.serial] >= cuts[i]) & (feedback[spec.serial] < cuts[i + 1]))
+        part.coalesce(1).write.mode("append").parquet(f"{d}/src")
+
+    def run():
+        stream = spark.readStream.schema(feedback.schema).option("maxFilesPerTrigger", 1).parquet(f"{d}/src")
+        start_fact_satisfaction(stream, dims, Q.AS_OF, f"{d}/facts", f"{d}/checkpoint").awaitTermination()
+
+    add_chunk(0)
+    add_chunk(1)
+    run()
+    add_chunk(2)
+    run()
+    want = Q.fact_satisfaction_view(r)
+    got = read_facts(spark, f"{d}/facts").select(*want.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
