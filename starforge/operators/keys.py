@@ -42,6 +42,18 @@ def reuse_key_inputs() -> Iterator[None]:
         _reuse.reset(token)
 
 
+def reuse_in_scope(df: DataFrame) -> DataFrame:
+    """Persist ``df`` until the enclosing ``reuse_key_inputs`` block ends, so
+    several outputs derived from it share one evaluation; outside such a block
+    ``df`` is returned as it is."""
+    held = _reuse.get()
+    if held is None:
+        return df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(kept)
+    return kept
+
+
 def default_bucket(order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """Order-preserving bucket of a dense integer key such as a serial id."""
     return F.floor(F.col(order_col) / F.lit(rows_per_bucket))
@@ -68,10 +80,7 @@ def assign_keys(
         return df.withColumn(id_col, (F.lit(start) + F.row_number().over(ranked)).cast("long"))
     b = bucket if bucket is not None else default_bucket(order_by[0])
     tagged = df.withColumn("_kbucket", b)
-    held = _reuse.get()
-    if held is not None:
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(tagged)
+    tagged = reuse_in_scope(tagged)
     counts = tagged.groupBy("_kbucket").agg(F.count(F.lit(1)).alias("_kcount"))
     before = Window.orderBy("_kbucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
