@@ -59,6 +59,13 @@ def default_bucket(order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Co
     return F.floor(F.col(order_col) / F.lit(rows_per_bucket))
 
 
+def fanout_split(source: str, fanned: str, rows_per_split: int = ROWS_PER_BUCKET) -> Column:
+    """Split for rows that fan out from one source row through a join:
+    (source key, range of the joined dense key). It is non-decreasing in any
+    order that starts with (``source``, ``fanned``)."""
+    return F.struct(F.col(source).alias("s"), F.floor(F.col(fanned) / F.lit(rows_per_split)).alias("f"))
+
+
 def assign_keys(
     df: DataFrame,
     id_col: str,
@@ -66,6 +73,7 @@ def assign_keys(
     start: int = 0,
     bucket: Column | None = None,
     single_bucket: bool = False,
+    split: Column | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + rank of each row under ``order_by``.
 
@@ -74,24 +82,41 @@ def assign_keys(
     ``floor(order_by[0] / ROWS_PER_BUCKET)``, which suits integer serial keys.
     ``single_bucket`` numbers all rows in one task with a plain window; use it
     only for inputs of bounded size, such as a specialty or date dimension.
+
+    ``split`` (never NULL, non-decreasing in the order among the rows of one
+    bucket) numbers rows per (bucket, split) instead of per bucket: offsets
+    inside a bucket come from a running total over its split counts, joined
+    back by key. Use it where one bucket can hold very many rows, e.g. facts
+    fanning out from one source row (see ``fanout_split``).
     """
     if bucket is None and single_bucket:
         ranked = Window.orderBy(*order_by)
         return df.withColumn(id_col, (F.lit(start) + F.row_number().over(ranked)).cast("long"))
     b = bucket if bucket is not None else default_bucket(order_by[0])
     tagged = df.withColumn("_kbucket", b)
+    if split is not None:
+        tagged = tagged.withColumn("_ksplit", split)
     tagged = reuse_in_scope(tagged)
-    counts = tagged.groupBy("_kbucket").agg(F.count(F.lit(1)).alias("_kcount"))
+    parts = ["_kbucket"] if split is None else ["_kbucket", "_ksplit"]
+    counts = tagged.groupBy(*parts).agg(F.count(F.lit(1)).alias("_kcount"))
+    totals = counts if split is None else counts.groupBy("_kbucket").agg(F.sum("_kcount").alias("_kcount"))
     before = Window.orderBy("_kbucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_kbucket", F.coalesce(F.sum("_kcount").over(before), F.lit(0)).alias("_koffset")
+    offsets = F.broadcast(
+        totals.select("_kbucket", F.coalesce(F.sum("_kcount").over(before), F.lit(0)).alias("_koffset"))
     )
-    in_bucket = Window.partitionBy("_kbucket").orderBy(*order_by)
-    numbered = tagged.join(F.broadcast(offsets), "_kbucket").withColumn(
+    if split is not None:
+        earlier = Window.partitionBy("_kbucket").orderBy("_ksplit").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.join(offsets, "_kbucket").select(
+            "_kbucket",
+            "_ksplit",
+            (F.col("_koffset") + F.coalesce(F.sum("_kcount").over(earlier), F.lit(0))).alias("_koffset"),
+        )
+    in_part = Window.partitionBy(*parts).orderBy(*order_by)
+    numbered = tagged.join(offsets, parts).withColumn(
         id_col,
-        (F.lit(start) + F.col("_koffset") + F.row_number().over(in_bucket)).cast("long"),
+        (F.lit(start) + F.col("_koffset") + F.row_number().over(in_part)).cast("long"),
     )
-    return numbered.drop("_kbucket", "_koffset")
+    return numbered.drop(*parts, "_koffset")
 
 
 def max_key(df: DataFrame, col: str) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.dimensions import extend_date_dimension, extend_dimension, scd2_merge
-from starforge.operators.keys import assign_keys
+from starforge.operators.keys import assign_keys, fanout_split
 
 
 def new_specialties(dim_specialty: DataFrame, stg_doctor: DataFrame, start: int) -> DataFrame:
@@ -70,7 +70,8 @@ def new_insurance(stg_insurance: DataFrame, dim_patient: DataFrame, start: int)
         _patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"),
         ["patient_fullname", "patient_birthdate"],
     )
-    keyed = assign_keys(matched, "insurance_id", order_by=["src_ord", "patient_id"], start=start)
+    keyed = assign_keys(matched, "insurance_id", order_by=["src_ord", "patient_id"], start=start,
+                        split=fanout_split("src_ord", "patient_id"))
     return keyed.select(
         "insurance_id", "src_ord", "patient_id", "patient_src", "provider", "policy_number", "expiration_date"
     )
@@ -104,7 +105,8 @@ def new_appointments(stg_appointment: DataFrame, dim_patient: DataFrame, doctors
         .drop("appointment_id")
     )
     keyed = assign_keys(
-        matched, "appointment_id", order_by=["appointment_src", "patient_id", "doctor_id"], start=start
+        matched, "appointment_id", order_by=["appointment_src", "patient_id", "doctor_id"], start=start,
+        split=fanout_split("appointment_src", "patient_id"),
     )
     return keyed.select(
         "appointment_id", "appointment_src", "patient_id", "patient_src", "doctor_id", "doctor_src",
@@ -171,7 +173,8 @@ def new_billing_facts(billed: DataFrame, dim_patient: DataFrame, doctors: DataFr
         )
         .withColumnRenamed("src_ord", "billing_src")
     )
-    keyed = assign_keys(matched, "billing_id", order_by=["billing_src", "patient_id", "doctor_id"], start=start)
+    keyed = assign_keys(matched, "billing_id", order_by=["billing_src", "patient_id", "doctor_id"], start=start,
+                        split=fanout_split("billing_src", "patient_id"))
     return keyed.select(
         "billing_id", "billing_src", "patient_id", "patient_src", "doctor_id", "doctor_src", "datetime_id",
         "billing_datetime", "appointment_id", "appointment_src", "amount", "billing_date", "status",
@@ -222,6 +225,7 @@ def new_satisfaction_facts(stg_feedback: DataFrame, dim_patient: DataFrame, doct
         "satisfaction_id",
         order_by=["feedback_src", "patient_id", "doctor_id", F.col("appointment_id").asc_nulls_first()],
         start=start,
+        split=fanout_split("feedback_src", "patient_id"),
     )
     return keyed.select(
         "satisfaction_id", "feedback_src", "patient_id", "patient_src", "doctor_id", "doctor_src", "datetime_id",

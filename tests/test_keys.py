@@ -26,3 +26,17 @@ def test_keys_small_buckets_cross_bucket_offsets(spark):
 
 def test_max_key_of_empty_table_is_zero(spark):
     assert max_key(spark.createDataFrame([], "id bigint"), "id") == 0
+
+
+def test_split_numbering_spreads_one_source_row_with_a_large_fanout(spark):
+    from starforge.operators.keys import fanout_split
+
+    # One source row (src 5) fans out to 5000 joined keys; the others to one to three.
+    rows = [(src, p, d) for src in range(100) for p in range(5000 if src == 5 else 1 + src % 3) for d in (1, 2)]
+    df = spark.createDataFrame(rows, "src long, pid long, did long")
+    order = ["src", "pid", "did"]
+    out = assign_keys(df, "k", order_by=order, start=10, bucket=F.floor(F.col("src") / 8),
+                      split=fanout_split("src", "pid", rows_per_split=64)).collect()
+    want = {r: 11 + i for i, r in enumerate(sorted(rows))}
+    assert len(out) == len(rows)
+    assert all(r.k == want[(r.src, r.pid, r.did)] for r in out)
