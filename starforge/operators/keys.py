@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 # rows / ROWS_PER_BUCKET entries (a million buckets is a few tens of MB).
 ROWS_PER_BUCKET = 1 << 20
 
+# Rows one numbering task may take before a ``split`` is used (see assign_keys).
+SPLIT_ABOVE = 1 << 24
+
 
 _reuse: ContextVar[list[DataFrame] | None] = ContextVar("starforge_key_inputs", default=None)
 
@@ -74,6 +77,7 @@ def assign_keys(
     bucket: Column | None = None,
     single_bucket: bool = False,
     split: Column | None = None,
+    split_above: int = SPLIT_ABOVE,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + rank of each row under ``order_by``.
 
@@ -87,7 +91,10 @@ def assign_keys(
     bucket) numbers rows per (bucket, split) instead of per bucket: offsets
     inside a bucket come from a running total over its split counts, joined
     back by key. Use it where one bucket can hold very many rows, e.g. facts
-    fanning out from one source row (see ``fanout_split``).
+    fanning out from one source row (see ``fanout_split``). Inside a
+    ``reuse_key_inputs`` block, where the input is persisted anyway, one count
+    of the largest bucket decides: up to ``split_above`` rows the plain
+    per-bucket numbering is used. Both give the same keys.
     """
     if bucket is None and single_bucket:
         ranked = Window.orderBy(*order_by)
@@ -97,6 +104,10 @@ def assign_keys(
     if split is not None:
         tagged = tagged.withColumn("_ksplit", split)
     tagged = reuse_in_scope(tagged)
+    if split is not None and _reuse.get() is not None:
+        largest = tagged.groupBy("_kbucket").count().agg(F.max("count")).first()[0] or 0
+        if largest <= split_above:
+            tagged, split = tagged.drop("_ksplit"), None
     parts = ["_kbucket"] if split is None else ["_kbucket", "_ksplit"]
     counts = tagged.groupBy(*parts).agg(F.count(F.lit(1)).alias("_kcount"))
     totals = counts if split is None else counts.groupBy("_kbucket").agg(F.sum("_kcount").alias("_kcount"))

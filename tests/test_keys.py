@@ -40,3 +40,17 @@ def test_split_numbering_spreads_one_source_row_with_a_large_fanout(spark):
     want = {r: 11 + i for i, r in enumerate(sorted(rows))}
     assert len(out) == len(rows)
     assert all(r.k == want[(r.src, r.pid, r.did)] for r in out)
+
+
+def test_split_choice_inside_a_reuse_block_gives_the_same_keys(spark):
+    from starforge.operators.keys import fanout_split, reuse_key_inputs
+
+    # Made-up fan-out: source 3 joins 400 keys, the rest one or two.
+    rows = [(src, p) for src in range(50) for p in range(400 if src == 3 else 1 + src % 2)]
+    df = spark.createDataFrame(rows, "src long, pid long")
+    want = {r: 1 + i for i, r in enumerate(sorted(rows))}
+    for above in (10, 1 << 24):
+        with reuse_key_inputs():
+            out = assign_keys(df, "k", order_by=["src", "pid"], bucket=F.floor(F.col("src") / 8),
+                              split=fanout_split("src", "pid", rows_per_split=32), split_above=above).collect()
+        assert sorted((r.src, r.pid, r.k) for r in out) == sorted((s, p, k) for (s, p), k in want.items())
