@@ -77,7 +77,7 @@ def assign_keys(
     bucket: Column | None = None,
     single_bucket: bool = False,
     split: Column | None = None,
-    split_above: int = SPLIT_ABOVE,
+    split_above: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + rank of each row under ``order_by``.
 
@@ -93,8 +93,9 @@ def assign_keys(
     back by key. Use it where one bucket can hold very many rows, e.g. facts
     fanning out from one source row (see ``fanout_split``). Inside a
     ``reuse_key_inputs`` block, where the input is persisted anyway, one count
-    of the largest bucket decides: up to ``split_above`` rows the plain
-    per-bucket numbering is used. Both give the same keys.
+    of the largest bucket decides: up to ``split_above`` rows (default
+    ``SPLIT_ABOVE``) the plain per-bucket numbering is used. Both give the
+    same keys.
     """
     if bucket is None and single_bucket:
         ranked = Window.orderBy(*order_by)
@@ -106,7 +107,7 @@ def assign_keys(
     tagged = reuse_in_scope(tagged)
     if split is not None and _reuse.get() is not None:
         largest = tagged.groupBy("_kbucket").count().agg(F.max("count")).first()[0] or 0
-        if largest <= split_above:
+        if largest <= (SPLIT_ABOVE if split_above is None else split_above):
             tagged, split = tagged.drop("_ksplit"), None
     parts = ["_kbucket"] if split is None else ["_kbucket", "_ksplit"]
     counts = tagged.groupBy(*parts).agg(F.count(F.lit(1)).alias("_kcount"))
