@@ -41,9 +41,14 @@ def exact_rounded_mean(col: Column | str, scale: int = 2, precision: int = 12) -
     """Mean of an integer column computed exactly in decimal and rounded once,
     half away from zero. NULL when every input is NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    total = F.sum(c.cast("decimal(20,0)"))
-    n = F.count(c).cast("decimal(20,0)")
-    return F.round(F.try_divide(total, n), scale).cast(f"decimal({precision},{scale})")
+    return mean_of_sums(F.sum(c.cast("decimal(20,0)")), F.count(c), scale, precision)
+
+
+def mean_of_sums(total: Column, n: Column, scale: int = 2, precision: int = 12) -> Column:
+    """``exact_rounded_mean`` from a decimal(30,0) total and a row count, so
+    partial sums (e.g. per group, before a join) combine into the same value."""
+    quotient = F.try_divide(total.cast("decimal(30,0)"), n.cast("decimal(20,0)"))
+    return F.round(quotient, scale).cast(f"decimal({precision},{scale})")
 
 
 def char_length_over(col: Column | str, limit: int) -> Column:

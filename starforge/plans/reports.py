@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.columns import as_of_timestamp, exact_rounded_mean
+from starforge.functions.columns import as_of_timestamp, mean_of_sums
 
 
 def three_months_before(as_of: dt.datetime, months: int = 3):
@@ -52,12 +52,19 @@ def upcoming_appointments(appointments: DataFrame, doctors: DataFrame, as_of: dt
 def billing_by_doctor(fact_billing: DataFrame, dim_doctor: DataFrame, dim_datetime: DataFrame,
                       as_of: dt.datetime) -> DataFrame:
     """Total billed per doctor name over the calendar year of ``as_of``; versions
-    of a doctor merge by name. NULL totals sort first."""
+    of a doctor merge by name. NULL totals sort first.
+
+    Bills are summed per doctor version first (partial aggregate before the
+    shuffle), so the doctor join sees one row per version, not one per bill."""
     year_dates = dim_datetime.where(F.col("year") == as_of.year).select("datetime_id")
-    return (
+    per_version = (
         fact_billing.select("doctor_id", "datetime_id", "amount")
         .join(year_dates, "datetime_id")
-        .join(dim_doctor.select("doctor_id", F.col("fullname").alias("doctor_name")), "doctor_id")
+        .groupBy("doctor_id")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    return (
+        per_version.join(dim_doctor.select("doctor_id", F.col("fullname").alias("doctor_name")), "doctor_id")
         .groupBy("doctor_name")
         .agg(F.sum("amount").cast("decimal(20,2)").alias("total_billing"))
         .orderBy(F.desc_nulls_first("total_billing"), F.asc_nulls_first("doctor_name"))
@@ -66,13 +73,17 @@ def billing_by_doctor(fact_billing: DataFrame, dim_doctor: DataFrame, dim_dateti
 
 def rating_by_specialty(fact_satisfaction: DataFrame, dim_doctor: DataFrame, dim_specialty: DataFrame) -> DataFrame:
     """Exact mean rating per specialty of each fact's doctor version, rounded
-    once to two decimals; NULL specialties drop out, NULL means sort first."""
+    once to two decimals; NULL specialties drop out, NULL means sort first.
+
+    Ratings are reduced to (sum, count) per doctor version before the joins."""
+    per_version = fact_satisfaction.groupBy("doctor_id").agg(
+        F.sum(F.col("rating").cast("decimal(20,0)")).alias("_total"), F.count("rating").alias("_n")
+    )
     return (
-        fact_satisfaction.select("doctor_id", "rating")
-        .join(dim_doctor.select("doctor_id", "specialty"), "doctor_id")
+        per_version.join(dim_doctor.select("doctor_id", "specialty"), "doctor_id")
         .join(dim_specialty.select("specialty"), "specialty")
         .groupBy("specialty")
-        .agg(exact_rounded_mean("rating").alias("avg_rating"))
+        .agg(mean_of_sums(F.sum("_total"), F.sum("_n")).alias("avg_rating"))
         .orderBy(F.desc_nulls_first("avg_rating"), "specialty")
     )
 
