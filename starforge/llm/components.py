@@ -1,0 +1,42 @@
+"""Connected components of a distributed edge list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
+    """Map every node of ``edges`` (a, b: long) to the least node it can reach.
+
+    Alternates large-star and small-star steps, which need a number of passes that
+    grows with the logarithm of the longest path. Each pass is written to ``folder``
+    and read back, so a lost executor repeats one pass at most. Returns node and
+    component; nodes without an edge to another node do not appear.
+    """
+    spark = edges.sparkSession
+    now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    seen = None
+    for step in range(1000):
+        path = f"{folder}/pass-{step}"
+        now.write.parquet(path)
+        now = spark.read.schema("a long, b long").parquet(path)
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        seen, now = state, _small_star(_large_star(now))
+    raise RuntimeError("components did not settle")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's least neighbour."""
+    both = edges.union(edges.select("b", "a").toDF("a", "b"))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the least of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
