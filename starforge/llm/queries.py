@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, neardup
+from starforge.llm import contamination, grading, mixing, neardup, shards
+from starforge.session import new_job_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +27,52 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     digest = F.sha2(F.array_join("item_ids", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
+
+
+def label_grades(labels: DataFrame) -> DataFrame:
+    """Grade the labelled documents: 0 toxic, 1 poor, 2 good."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade and tail probabilities of every document, and whether it is good enough to keep."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = grading.fit_grades(docs, label_grades(_table(spark, data_dir, "labels")), grades=3)
+    poor, good = F.col("tails")[0], F.col("tails")[1]
+    return grading.grade_documents(docs, model).select(
+        "doc_id", "expected_grade", poor.alias("p_not_toxic"), good.alias("p_good"), (good >= 0.5).alias("kept")
+    )
+
+
+def sized_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, sources (the one in ``source``) and size (words) of each document."""
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return docs.select("doc_id", F.array("source").alias("sources"), size.alias("size"))
+
+
+def rising_weights(sources: list[str | None]) -> list[int]:
+    """Weights 1, 2, 3, repeating."""
+    return [1 + i % 3 for i in range(len(sources))]
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix with rising source weights takes of each document."""
+    docs = _table(spark, data_dir, "documents")
+    mix = mixing.mix_documents(sized_documents(docs), rising_weights)
+    return (
+        mix.documents.withColumn("source", F.col("sources")[0])
+        .join(mix.targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+        .select("doc_id", "size", "source_size", "target", "taken")
+    )
+
+
+def token_layout() -> shards.Layout:
+    """Sequences of 2,048 tokens of the byte-level vocabulary in TOKENIZER_DIR."""
+    return shards.Layout(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards in the shared folder; returns where each sequence lies."""
+    docs = _table(spark, data_dir, "documents")
+    return shards.write_shards(docs, new_job_dir(spark, "shards"), token_layout())
