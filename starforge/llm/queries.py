@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, grading, mixing, neardup, shards
+from starforge.llm import contamination, grading, language, mixing, neardup, shards
 from starforge.session import new_job_dir
 
 
@@ -76,3 +76,11 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards in the shared folder; returns where each sequence lies."""
     docs = _table(spark, data_dir, "documents")
     return shards.write_shards(docs, new_job_dir(spark, "shards"), token_layout())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = language.fit_languages(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    return language.detect_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")

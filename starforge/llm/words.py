@@ -61,8 +61,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
-def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about ``limit`` bytes: first row, bytes, row bounds.
+def pieces(
+    texts: pa.Array, limit: int = PIECE_BYTES, rows: int = 1 << 20
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of up to ``rows`` whole texts of about ``limit`` bytes: first row, bytes, row bounds.
 
     A null text counts as empty.
     """
@@ -76,6 +78,7 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, np.
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
+        stop = min(stop, row + rows)
         yield row, data[bounds[row] : bounds[stop]], bounds[row : stop + 1] - bounds[row]
         row = stop
 
