@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, grading, language, mixing, neardup, shards
+from starforge.llm import contamination, grading, language, mixing, neardup, shards, urls
 from starforge.session import new_job_dir
 
 
@@ -84,3 +84,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = language.fit_languages(docs.where(~held_out & F.col("doc_id").isNotNull()))
     return language.detect_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+URL_RULES = (
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL, by rule or by the character models."""
+    return urls.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
