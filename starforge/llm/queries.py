@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, grading, language, mixing, neardup, shards, urls
+from starforge.llm import contamination, grading, language, mixing, neardup, outliers, shards, urls
 from starforge.session import new_job_dir
 
 
@@ -98,3 +98,9 @@ URL_RULES = (
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow each page's URL, by rule or by the character models."""
     return urls.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def statistic_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether they are usual for its language and source."""
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+    return outliers.reject_outliers(_table(spark, data_dir, "documents")).select(*columns)
