@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, grading, language, mixing, neardup, outliers, shards, urls
+from starforge.llm import contamination, grading, language, mixing, neardup, outliers, pii, shards, urls
 from starforge.session import new_job_dir
 
 
@@ -104,3 +104,17 @@ def statistic_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document, and whether they are usual for its language and source."""
     columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
     return outliers.reject_outliers(_table(spark, data_dir, "documents")).select(*columns)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = pii.find_personal_data(_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_places(base), 256).alias("base_sha256"), _places(F.col("spans")).alias("spans"))
+
+
+def _places(spans: Column) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
