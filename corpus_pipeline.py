@@ -5,7 +5,8 @@ back as the next stage's docs. All but the last return the columns of documents.
 applies them to the documents table.
 
 Decisions are joined back by a hash of id and text, so rows with a null or repeated id
-are decided one by one.
+are decided one by one. These joins always shuffle and build on the decisions: they
+outgrow a broadcast soon, and so small trial runs take the plan of large ones.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Keep one document of each group of near duplicates."""
     keyed = _keyed(docs)
     kept = neardup.near_duplicates(_as_ids(keyed)).where("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return keyed.join(kept.hint("shuffle_hash"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     keyed = _keyed(docs)
     found = contamination.contaminated_documents(_as_ids(keyed), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     dropped = found.where("contaminated").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(dropped.hint("shuffle_hash"), "row_key", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
         .agg(F.max(F.expr("taken div size")).cast("int").alias("times"))
     )
     copies = F.explode(F.sequence(F.lit(1), F.col("times")))
-    return keyed.join(times, "row_key").select(*docs.columns, copies.alias("copy")).select(docs.columns)
+    return keyed.join(times.hint("shuffle_hash"), "row_key").withColumn("row_key", copies).select(docs.columns)
 
 
 def token_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
