@@ -215,7 +215,7 @@ def find_personal_data(docs: DataFrame, max_trained: int = MAX_TRAINED) -> DataF
         .limit(max_trained)
         .collect()
     )
-    size = len(picked[0].features) if picked else 0
+    size = len(picked[0].features) if picked else 1
     weights = _train(
         np.array([r.features for r in picked], int).reshape(-1, size), np.array([likely[r.kind, r.votes] for r in picked])
     )

@@ -3,7 +3,8 @@
 Rules name a host and a path prefix. The URLs that they decide teach two variable-order
 Markov models of characters, one for accepted and one for rejected URLs. Other URLs are
 judged by the difference of the models' log-likelihoods per character, against a
-threshold calibrated on accepted URLs held out from the counts.
+threshold calibrated on ruled URLs held out from the counts: halfway between the level
+that nearly all accepted ones reach and the one that nearly all rejected ones stay below.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from starforge.llm.words import BASE, mix, pieces
 ORDER = 5
 LOG_SLOTS = 20
 BACKOFF = 2.0
-WRONGLY_BLOCKED = 0.02
+MISJUDGED = 0.02
 
 
 class Rule(NamedTuple):
@@ -82,8 +83,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             score = np.concatenate([np.zeros(0), *(_score(data, bounds, shared.value) for _, data, bounds in pieces(batch.column("url")))])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])
 
-    accepted = known.where(held_out & F.col("accepted")).select("url").mapInArrow(scored, "url string, score double")
-    threshold = accepted.agg(F.percentile_approx("score", WRONGLY_BLOCKED)).first()[0] or 0.0
+    tested = known.where(held_out).select("url", "accepted").mapInArrow(scored, "url string, accepted boolean, score double")
+    levels = {
+        r.accepted: r.level
+        for r in tested.groupBy("accepted")
+        .agg(F.percentile_approx("score", F.array(F.lit(MISJUDGED), F.lit(1 - MISJUDGED))).alias("level"))
+        .collect()
+    }
+    threshold = (levels[True][0] + levels[False][1]) / 2 if len(levels) == 2 else 0.0
     rows = parted.select("page_id", "url", "host", "path", F.col("ruled.rule").alias("rule"), F.col("ruled.verdict").alias("told"))
     kinds = {name: kind for name, kind in rows.dtypes}
     schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items()) + ", score double"
