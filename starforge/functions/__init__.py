@@ -4,9 +4,6 @@ from starforge.functions.columns import (
     as_of_date,
     as_of_timestamp,
     char_length_over,
-    draw_int,
-    draw_unit,
-    exact_rounded_mean,
     is_true,
     months_before,
     not_true,
@@ -16,9 +13,6 @@ __all__ = [
     "as_of_date",
     "as_of_timestamp",
     "char_length_over",
-    "draw_int",
-    "draw_unit",
-    "exact_rounded_mean",
     "is_true",
     "months_before",
     "not_true",

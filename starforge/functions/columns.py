@@ -7,6 +7,7 @@ expressions stay inside whole-stage code generation.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,18 +38,15 @@ def months_before(as_of: dt.datetime, months: int) -> Column:
     return as_of_timestamp(as_of) - F.make_ym_interval(F.lit(0), F.lit(months))
 
 
-def exact_rounded_mean(col: Column | str, scale: int = 2, precision: int = 12) -> Column:
-    """Mean of an integer column computed exactly in decimal and rounded once,
-    half away from zero. NULL when every input is NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return mean_of_sums(F.sum(c.cast("decimal(20,0)")), F.count(c), scale, precision)
-
-
 def mean_of_sums(total: Column, n: Column, scale: int = 2, precision: int = 12) -> Column:
-    """``exact_rounded_mean`` from a decimal(30,0) total and a row count, so
-    partial sums (e.g. per group, before a join) combine into the same value."""
-    quotient = F.try_divide(total.cast("decimal(30,0)"), n.cast("decimal(20,0)"))
-    return F.round(quotient, scale).cast(f"decimal({precision},{scale})")
+    """Exact mean from a whole-number total and a row count, rounded once, half away
+    from zero; NULL for no rows. Partial sums (e.g. per group, before a join) combine
+    into the same value."""
+    whole, n = total.cast("decimal(30,0)"), n.cast("decimal(20,0)")
+    # Whole numbers only: a decimal quotient is cut to a few places before it could be rounded.
+    units = F.call_function("div", F.abs(whole) * F.lit(2 * 10**scale) + n, n * F.lit(2))
+    signed = F.when(whole < 0, -units).otherwise(units).cast("decimal(20,0)")
+    return F.when(n > 0, signed * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal({precision},{scale})")
 
 
 def char_length_over(col: Column | str, limit: int) -> Column:
@@ -56,18 +54,3 @@ def char_length_over(col: Column | str, limit: int) -> Column:
     spaces are removed (the rule of ``varchar(n)``)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.char_length(F.rtrim(c)) > F.lit(limit)
-
-
-def _hash(seed: int, name: str, row_id: Column) -> Column:
-    return F.xxhash64(F.lit(seed), F.lit(name), row_id)
-
-
-def draw_int(seed: int, name: str, row_id: Column, n: int | Column) -> Column:
-    """A uniform integer in ``[0, n)`` that depends only on (seed, name, row id)."""
-    bound = F.lit(n) if isinstance(n, int) else n
-    return F.pmod(_hash(seed, name, row_id), bound.cast("long"))
-
-
-def draw_unit(seed: int, name: str, row_id: Column) -> Column:
-    """A uniform double in ``[0, 1)`` that depends only on (seed, name, row id)."""
-    return F.pmod(_hash(seed, name, row_id), F.lit(1 << 52)).cast("double") / float(1 << 52)

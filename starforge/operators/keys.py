@@ -1,10 +1,12 @@
-"""Dense surrogate keys without a global sort in one task.
+"""Surrogate keys without a global sort in one task.
 
 ``assign_keys`` numbers rows ``start + 1, start + 2, ...`` in a stated total
 order. Rows are grouped into order-preserving buckets; a tiny per-bucket count
-table gives each bucket its offset (running total), is broadcast back, and a
+table gives each bucket its offset (running total), is joined back, and a
 ``row_number`` inside each bucket finishes the job. The result depends only on
 the data and the order, never on partitioning or task count.
+
+``distinct_keys`` is for tables that need distinct keys only.
 """
 
 from __future__ import annotations
@@ -21,9 +23,6 @@ from pyspark.sql import functions as F
 # rows / ROWS_PER_BUCKET entries (a million buckets is a few tens of MB).
 ROWS_PER_BUCKET = 1 << 20
 
-# Rows one numbering task may take before a ``split`` is used (see assign_keys).
-SPLIT_ABOVE = 1 << 24
-
 
 _reuse: ContextVar[list[DataFrame] | None] = ContextVar("starforge_key_inputs", default=None)
 
@@ -57,16 +56,20 @@ def reuse_in_scope(df: DataFrame) -> DataFrame:
     return kept
 
 
-def default_bucket(order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """Order-preserving bucket of a dense integer key such as a serial id."""
-    return F.floor(F.col(order_col) / F.lit(rows_per_bucket))
+def counted_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """Order-preserving bucket of an integer key. There are about as many buckets as
+    ``df`` has ``rows_per_bucket`` rows, however far apart the keys lie."""
+    low, high, rows = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+    width = max(1, -(-((high or 0) - (low or 0) + 1) // (rows // rows_per_bucket + 1)))
+    return F.floor((F.col(order_col) - F.lit(low or 0)) / F.lit(width))
+
 
+def distinct_keys(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
+    """Add ``id_col`` with distinct values above ``start``, as a sequence gives them.
 
-def fanout_split(source: str, fanned: str, rows_per_split: int = ROWS_PER_BUCKET) -> Column:
-    """Split for rows that fan out from one source row through a join:
-    (source key, range of the joined dense key). It is non-decreasing in any
-    order that starts with (``source``, ``fanned``)."""
-    return F.struct(F.col(source).alias("s"), F.floor(F.col(fanned) / F.lit(rows_per_split)).alias("f"))
+    The values have gaps and no set order, and cost no shuffle or second pass. They are
+    drawn when the rows are evaluated, so write the rows once and read them back."""
+    return df.withColumn(id_col, F.lit(start + 1) + F.monotonically_increasing_id())
 
 
 def assign_keys(
@@ -76,59 +79,29 @@ def assign_keys(
     start: int = 0,
     bucket: Column | None = None,
     single_bucket: bool = False,
-    split: Column | None = None,
-    split_above: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + rank of each row under ``order_by``.
 
     ``order_by`` must be a total order (ties would make ranks arbitrary).
-    ``bucket`` must be non-decreasing in that order; it defaults to
-    ``floor(order_by[0] / ROWS_PER_BUCKET)``, which suits integer serial keys.
+    ``bucket`` must be non-decreasing in that order; it defaults to ranges of
+    ``order_by[0]``, which has to be an integer key (see ``counted_bucket``).
     ``single_bucket`` numbers all rows in one task with a plain window; use it
     only for inputs of bounded size, such as a specialty or date dimension.
-
-    ``split`` (never NULL, non-decreasing in the order among the rows of one
-    bucket) numbers rows per (bucket, split) instead of per bucket: offsets
-    inside a bucket come from a running total over its split counts, joined
-    back by key. Use it where one bucket can hold very many rows, e.g. facts
-    fanning out from one source row (see ``fanout_split``). Inside a
-    ``reuse_key_inputs`` block, where the input is persisted anyway, one count
-    of the largest bucket decides: up to ``split_above`` rows (default
-    ``SPLIT_ABOVE``) the plain per-bucket numbering is used. Both give the
-    same keys.
     """
     if bucket is None and single_bucket:
         ranked = Window.orderBy(*order_by)
         return df.withColumn(id_col, (F.lit(start) + F.row_number().over(ranked)).cast("long"))
-    b = bucket if bucket is not None else default_bucket(order_by[0])
-    tagged = df.withColumn("_kbucket", b)
-    if split is not None:
-        tagged = tagged.withColumn("_ksplit", split)
-    tagged = reuse_in_scope(tagged)
-    if split is not None and _reuse.get() is not None:
-        largest = tagged.groupBy("_kbucket").count().agg(F.max("count")).first()[0] or 0
-        if largest <= (SPLIT_ABOVE if split_above is None else split_above):
-            tagged, split = tagged.drop("_ksplit"), None
-    parts = ["_kbucket"] if split is None else ["_kbucket", "_ksplit"]
-    counts = tagged.groupBy(*parts).agg(F.count(F.lit(1)).alias("_kcount"))
-    totals = counts if split is None else counts.groupBy("_kbucket").agg(F.sum("_kcount").alias("_kcount"))
+    df = reuse_in_scope(df)
+    tagged = df.withColumn("_kbucket", counted_bucket(df, order_by[0]) if bucket is None else bucket)
+    counts = tagged.groupBy("_kbucket").agg(F.count(F.lit(1)).alias("_kcount"))
     before = Window.orderBy("_kbucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(
-        totals.select("_kbucket", F.coalesce(F.sum("_kcount").over(before), F.lit(0)).alias("_koffset"))
-    )
-    if split is not None:
-        earlier = Window.partitionBy("_kbucket").orderBy("_ksplit").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.join(offsets, "_kbucket").select(
-            "_kbucket",
-            "_ksplit",
-            (F.col("_koffset") + F.coalesce(F.sum("_kcount").over(earlier), F.lit(0))).alias("_koffset"),
-        )
-    in_part = Window.partitionBy(*parts).orderBy(*order_by)
-    numbered = tagged.join(offsets, parts).withColumn(
+    offsets = counts.select("_kbucket", F.coalesce(F.sum("_kcount").over(before), F.lit(0)).alias("_koffset"))
+    in_bucket = Window.partitionBy("_kbucket").orderBy(*order_by)
+    numbered = tagged.join(offsets, "_kbucket").withColumn(
         id_col,
-        (F.lit(start) + F.col("_koffset") + F.row_number().over(in_part)).cast("long"),
+        (F.lit(start) + F.col("_koffset") + F.row_number().over(in_bucket)).cast("long"),
     )
-    return numbered.drop(*parts, "_koffset")
+    return numbered.drop("_kbucket", "_koffset")
 
 
 def max_key(df: DataFrame, col: str) -> int:

@@ -4,8 +4,9 @@ Each table is a Parquet folder that only ever receives appends. A load reads a
 landing file with the table's declared types and limits, drops the rows whose
 load key is already stored (a NULL in the key never matches, repeats inside
 one file all land), numbers the rest after the stored maximum serial key in
-file order, and appends them. The type and length checks run inside the write
-job, so one bad value fails that table's append and commits nothing.
+file order, and appends them. Each file is first stored as a typed, checked landing
+table, which is dropped after the load. So one bad value anywhere in a file fails its
+load and appends nothing, also in a row whose key is stored already.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from starforge.operators.keys import reuse_key_inputs
 from starforge.operators.load import insert_missing
 from starforge.plans.schema import CSV_FILES, OPERATIONAL
 from starforge.sources.csv import read_csv, write_csv
+from starforge.session import drop_job_dir, new_job_dir
 from starforge.sources.specs import TableSpec, conform
 
 
@@ -56,10 +58,13 @@ def load_operational(spark: SparkSession, csv_dir: str, store_dir: str,
     out = {}
     for name in tables:
         spec = OPERATIONAL[name]
-        # The landing file is parsed once: its numbered rows are kept for the load.
-        with reuse_key_inputs():
-            landing = read_csv(spark, f"{csv_dir}/{CSV_FILES[name]}", spec, line_col="_line")
-            out[name] = load_table(spark, f"{store_dir}/{name}", landing, spec, "_line")
+        landing = new_job_dir(spark, f"landing-{name}")
+        try:
+            checked = read_csv(spark, f"{csv_dir}/{CSV_FILES[name]}", spec, line_col="_line")
+            checked.write.parquet(landing)
+            out[name] = load_table(spark, f"{store_dir}/{name}", spark.read.parquet(landing), spec, "_line")
+        finally:
+            drop_job_dir(spark, landing)
     return out
 
 

@@ -26,7 +26,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import broadcast_if_small
 from starforge.operators.keys import max_key, reuse_key_inputs
 from starforge.plans import warehouse as W
 from starforge.plans.schema import SNAPSHOT_TABLES, WAREHOUSE, WAREHOUSE_TABLES
@@ -135,7 +134,7 @@ def refresh_warehouse(
     )
     if after("dim_doctor"):
         return RefreshResult(run_id, wh)
-    doctors = broadcast_if_small(W.current_doctors(dim_doctor))
+    doctors = W.current_doctors(dim_doctor)
 
     patients_new = step("dim_patient", lambda: W.new_patients(stg.patient, start_of("dim_patient")))
     dim_patient = stored["dim_patient"].unionByName(patients_new)
@@ -151,7 +150,7 @@ def refresh_warehouse(
         lambda: W.new_dates(stored["dim_datetime"], stg.appointment, stg.billing, stg.feedback,
                             start_of("dim_datetime")),
     )
-    dim_datetime = broadcast_if_small(stored["dim_datetime"].unionByName(dates_new))
+    dim_datetime = stored["dim_datetime"].unionByName(dates_new)
     if after("dim_datetime"):
         return RefreshResult(run_id, wh)
 

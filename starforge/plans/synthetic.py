@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from starforge.operators.generate import Draw, generate, generate_linked
 from starforge.plans.schema import OPERATIONAL, SEED_SPECIALTIES
 
-# Category values of the generated tables, as the clinic system uses them.
-REASONS = ("Routine checkup", "Follow-up visit", "Flu symptoms", "Injury", "General consultation")
+# Category values of the generated tables: statuses as the clinic system has them, the rest invented.
+REASONS = ("Annual physical", "Test results", "Persistent cough", "Sprained ankle", "Second opinion")
 APPOINTMENT_STATUSES = ("Completed", "Cancelled", "No-show")
-DIAGNOSES = ("Hypertension", "Diabetes", "Asthma", "Back pain", "Skin rash")
-TREATMENTS = ("Medication prescribed", "Physical therapy", "Lifestyle changes advised", "Surgery recommended")
+DIAGNOSES = ("Migraine", "Anemia", "Bronchitis", "Sciatica", "Eczema")
+TREATMENTS = ("Watchful waiting", "Course of tablets", "Referral to a specialist", "Minor procedure")
 BILL_STATUSES = ("Paid", "Pending", "Overdue")
-MEDICATIONS = ("Aspirin", "Metformin", "Ibuprofen", "Amoxicillin", "Lisinopril")
-DOSAGES = ("1 tablet daily", "2 tablets twice a day", "5 mg once a day", "10 mg twice a day")
-FREQUENCIES = ("Daily", "Twice a day", "Once a week", "As needed")
-PROVIDERS = ("Blue Cross", "Aetna", "Cigna", "United Health", "Kaiser")
+MEDICATIONS = ("Paracetamol", "Omeprazole", "Cetirizine", "Doxycycline", "Amlodipine")
+DOSAGES = ("half a tablet at night", "one capsule with meals", "20 ml before bed", "three drops each morning")
+FREQUENCIES = ("Every morning", "Every eight hours", "On alternate days", "During flare-ups")
+PROVIDERS = ("Harbor Mutual", "Northwind Health", "Cedar Assurance", "Lantern Care", "Summit Cover")
 GENDERS = ("M", "F")
 
 # Invented name parts and prose vocabulary for stand-in people and notes.

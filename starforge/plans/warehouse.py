@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.dimensions import extend_date_dimension, extend_dimension, scd2_merge
-from starforge.operators.keys import assign_keys, fanout_split
+from starforge.operators.keys import assign_keys, distinct_keys
 
 
 def new_specialties(dim_specialty: DataFrame, stg_doctor: DataFrame, start: int) -> DataFrame:
@@ -70,8 +70,7 @@ def new_insurance(stg_insurance: DataFrame, dim_patient: DataFrame, start: int)
         _patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"),
         ["patient_fullname", "patient_birthdate"],
     )
-    keyed = assign_keys(matched, "insurance_id", order_by=["src_ord", "patient_id"], start=start,
-                        split=fanout_split("src_ord", "patient_id"))
+    keyed = distinct_keys(matched, "insurance_id", start)
     return keyed.select(
         "insurance_id", "src_ord", "patient_id", "patient_src", "provider", "policy_number", "expiration_date"
     )
@@ -104,10 +103,7 @@ def new_appointments(stg_appointment: DataFrame, dim_patient: DataFrame, doctors
         .withColumnRenamed("src_ord", "appointment_src")
         .drop("appointment_id")
     )
-    keyed = assign_keys(
-        matched, "appointment_id", order_by=["appointment_src", "patient_id", "doctor_id"], start=start,
-        split=fanout_split("appointment_src", "patient_id"),
-    )
+    keyed = distinct_keys(matched, "appointment_id", start)
     return keyed.select(
         "appointment_id", "appointment_src", "patient_id", "patient_src", "doctor_id", "doctor_src",
         "datetime_id", "appointment_date", "reason", "status",
@@ -117,7 +113,7 @@ def new_appointments(stg_appointment: DataFrame, dim_patient: DataFrame, doctors
 def appointment_matches(stg_billing: DataFrame, dim_appointment: DataFrame, dim_patient: DataFrame,
                         doctors: DataFrame) -> DataFrame:
     """Per cleansed bill: how many stored appointments share its patient name and
-    birth date, current doctor name and date, and the one with the lowest id.
+    birth date, current doctor name and date, and the one with the lowest source id.
 
     Appointments are pre-aggregated by that key before the left join, so every
     bill yields exactly one row.
@@ -137,7 +133,7 @@ def appointment_matches(stg_billing: DataFrame, dim_appointment: DataFrame, dim_
     key = ["patient_fullname", "patient_birthdate", "doctor_fullname", "appointment_date"]
     by_key = appts.groupBy(*key).agg(
         F.count(F.lit(1)).alias("match_count"),
-        F.min(F.struct("appointment_id", "appointment_src")).alias("_first"),
+        F.min(F.struct("appointment_src", "patient_id", "doctor_id", "appointment_id")).alias("_first"),
     )
     return (
         stg_billing.drop("appointment_id")
@@ -173,8 +169,7 @@ def new_billing_facts(billed: DataFrame, dim_patient: DataFrame, doctors: DataFr
         )
         .withColumnRenamed("src_ord", "billing_src")
     )
-    keyed = assign_keys(matched, "billing_id", order_by=["billing_src", "patient_id", "doctor_id"], start=start,
-                        split=fanout_split("billing_src", "patient_id"))
+    keyed = distinct_keys(matched, "billing_id", start)
     return keyed.select(
         "billing_id", "billing_src", "patient_id", "patient_src", "doctor_id", "doctor_src", "datetime_id",
         "billing_datetime", "appointment_id", "appointment_src", "amount", "billing_date", "status",
@@ -220,13 +215,7 @@ def new_satisfaction_facts(stg_feedback: DataFrame, dim_patient: DataFrame, doct
         )
         .withColumnRenamed("src_ord", "feedback_src")
     )
-    keyed = assign_keys(
-        matched,
-        "satisfaction_id",
-        order_by=["feedback_src", "patient_id", "doctor_id", F.col("appointment_id").asc_nulls_first()],
-        start=start,
-        split=fanout_split("feedback_src", "patient_id"),
-    )
+    keyed = distinct_keys(matched, "satisfaction_id", start)
     return keyed.select(
         "satisfaction_id", "feedback_src", "patient_id", "patient_src", "doctor_id", "doctor_src", "datetime_id",
         "feedback_datetime", "appointment_id", "appointment_src", "rating", "comments", "feedback_date",

@@ -14,18 +14,6 @@ DEFAULT_AS_OF = dt.datetime(2026, 6, 15, 12, 0, 0)
 _fallback_dirs: dict[int, str] = {}
 
 
-def parse_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
-    """The run's clock as a naive UTC datetime; ``None`` means now."""
-    if as_of is None:
-        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    if isinstance(as_of, str):
-        return dt.datetime.fromisoformat(as_of).replace(tzinfo=None)
-    if isinstance(as_of, dt.datetime):
-        return as_of.replace(tzinfo=None) if as_of.tzinfo is None else (
-            as_of.astimezone(dt.timezone.utc).replace(tzinfo=None))
-    return dt.datetime(as_of.year, as_of.month, as_of.day)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -53,7 +41,7 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point it at the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+def drop_job_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``new_job_dir`` named and this job filled."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

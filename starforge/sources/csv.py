@@ -64,14 +64,14 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, line_col: str | No
         F.monotonically_increasing_id().alias("_pos"),
         *raw.columns,
     )
-    from starforge.operators.keys import assign_keys
+    from starforge.operators.keys import ROWS_PER_BUCKET, assign_keys
 
     numbered = assign_keys(
         scanned,
         line_col,
         order_by=["_file", "_pos"],
         start=0,
-        bucket=F.col("_file"),
+        bucket=F.struct("_file", F.floor(F.col("_pos") / ROWS_PER_BUCKET)),
     )
     return conform(numbered, spec, with_serial=False, keep=(line_col,))
 

@@ -8,8 +8,8 @@ published runs. A restarted run therefore reuses completed writes, rewrites
 partial ones, and publishes exactly once.
 
 Append tables are the union of their published partitions. Snapshot tables
-(rewritten whole by each run, such as type 2 history) are read from the latest
-published run that wrote them.
+(rewritten whole by each run, such as type 2 history) are read from the run that
+was published last, also when its clock is earlier than another's.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType(), False),
         T.StructField("event", T.StringType(), False),
         T.StructField("as_of", T.StringType(), False),
+        T.StructField("number", T.LongType()),
     ]
 )
 
@@ -43,17 +44,17 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
-        self._events: list[tuple[str, str, str, str]] | None = None
+        self._events: list[tuple[str, str, str, str, int]] | None = None
 
     # -- commit log -----------------------------------------------------------
-    def events(self) -> list[tuple[str, str, str, str]]:
+    def events(self) -> list[tuple[str, str, str, str, int]]:
         """All commit events (a few rows per run and table). The log is read
         once per ``Warehouse`` object; this object's own writes are added as
         they happen (one writer per warehouse)."""
         if self._events is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).collect()
-                self._events = [(r.run_id, r.table_name, r.event, r.as_of) for r in rows]
+                self._events = [(r.run_id, r.table_name, r.event, r.as_of, r.number or 0) for r in rows]
             except AnalysisException:
                 self._events = []
         return self._events
@@ -63,7 +64,7 @@ class Warehouse:
         self._events = None
 
     def _record(self, run_id: str, table: str, event: str, as_of: dt.datetime) -> None:
-        row = (run_id, table, event, as_of.isoformat(sep=" "))
+        row = (run_id, table, event, as_of.isoformat(sep=" "), 1 + max((e[4] for e in self.events()), default=0))
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self.events().append(row)
 
@@ -98,11 +99,11 @@ class Warehouse:
     def read(self, table: str, schema: T.StructType, snapshot: bool = False) -> DataFrame:
         """The published state of a table."""
         events = self.events()
-        published = {e[0] for e in events if e[2] == "published"}
+        published = {e[0]: e[4] for e in events if e[2] == "published"}
         wrote = sorted(
-            {(e[3], e[0]) for e in events if e[1] == table and e[2] == "written" and e[0] in published}
+            {(published[e[0]], e[3], e[0]) for e in events if e[1] == table and e[2] == "written" and e[0] in published}
         )
-        runs = [r for _, r in wrote]
+        runs = [r for _, _, r in wrote]
         if snapshot:
             runs = runs[-1:]
         return self._read_runs(table, schema, runs)

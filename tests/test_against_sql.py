@@ -58,16 +58,3 @@ def test_report_order(spark, sf_small, name):
     got = C.rows_of_spark(df)
     want = C.rows_of_duck(C.duck(sf_small), reference_sql(name))
     assert got == want
-
-
-@pytest.mark.parametrize("folder", ["small", "odd"])
-def test_split_numbering_refresh_matches_sql(spark, sf_small, odd_dir, folder, monkeypatch):
-    from starforge.operators import keys
-
-    monkeypatch.setattr(keys, "SPLIT_ABOVE", 0)
-    data_dir = sf_small if folder == "small" else odd_dir
-    r = Q.fresh_refresh(spark, data_dir)
-    for name in ("dim_insurance", "dim_appointment", "fact_billing", "fact_satisfaction"):
-        got = C.rows_of_spark(VIEWS[name](r, spark, data_dir))
-        want = C.rows_of_duck(C.duck(data_dir), reference_sql(name))
-        assert C.same_rows(got, want), (name, C.diff(got, want))

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from starforge.operators.keys import assign_keys, max_key
+from starforge.operators.keys import assign_keys, counted_bucket, distinct_keys, max_key
 
 
 def test_keys_dense_ordered_and_continue_after_start(spark):
@@ -28,29 +28,15 @@ def test_max_key_of_empty_table_is_zero(spark):
     assert max_key(spark.createDataFrame([], "id bigint"), "id") == 0
 
 
-def test_split_numbering_spreads_one_source_row_with_a_large_fanout(spark):
-    from starforge.operators.keys import fanout_split
-
-    # One source row (src 5) fans out to 5000 joined keys; the others to one to three.
-    rows = [(src, p, d) for src in range(100) for p in range(5000 if src == 5 else 1 + src % 3) for d in (1, 2)]
-    df = spark.createDataFrame(rows, "src long, pid long, did long")
-    order = ["src", "pid", "did"]
-    out = assign_keys(df, "k", order_by=order, start=10, bucket=F.floor(F.col("src") / 8),
-                      split=fanout_split("src", "pid", rows_per_split=64)).collect()
-    want = {r: 11 + i for i, r in enumerate(sorted(rows))}
-    assert len(out) == len(rows)
-    assert all(r.k == want[(r.src, r.pid, r.did)] for r in out)
-
-
-def test_split_choice_inside_a_reuse_block_gives_the_same_keys(spark):
-    from starforge.operators.keys import fanout_split, reuse_key_inputs
-
-    # Made-up fan-out: source 3 joins 400 keys, the rest one or two.
-    rows = [(src, p) for src in range(50) for p in range(400 if src == 3 else 1 + src % 2)]
-    df = spark.createDataFrame(rows, "src long, pid long")
-    want = {r: 1 + i for i, r in enumerate(sorted(rows))}
-    for above in (10, 1 << 24):
-        with reuse_key_inputs():
-            out = assign_keys(df, "k", order_by=["src", "pid"], bucket=F.floor(F.col("src") / 8),
-                              split=fanout_split("src", "pid", rows_per_split=32), split_above=above).collect()
-        assert sorted((r.src, r.pid, r.k) for r in out) == sorted((s, p, k) for (s, p), k in want.items())
+def test_sparse_ids_need_few_buckets(spark):
+    df = spark.range(3000).select((F.col("id") * (1 << 30)).alias("src"))
+    assert df.select(counted_bucket(df, "src", rows_per_bucket=1000)).distinct().count() <= 4
+    out = assign_keys(df, "k", order_by=["src"]).collect()
+    assert all(r.k == r.src // (1 << 30) + 1 for r in out)
+
+
+def test_distinct_keys_of_a_heavy_fanout(spark):
+    # One source row (5) fans out to 5000 rows; the others to one to three.
+    rows = [(src, p) for src in range(100) for p in range(5000 if src == 5 else 1 + src % 3)]
+    out = distinct_keys(spark.createDataFrame(rows, "src long, pid long").repartition(7), "k", start=10).collect()
+    assert len({r.k for r in out}) == len(rows) and min(r.k for r in out) > 10

@@ -1,10 +1,14 @@
 import datetime as dt
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starforge.plans.operational import load_table
+from starforge.plans.operational import export_tables, load_operational, load_table
 from starforge.plans.schema import OPERATIONAL
+from starforge.session import shared_dir
 
 
 def _bills(spark, rows):
@@ -44,3 +48,40 @@ def test_over_long_value_appends_nothing(spark):
     except Exception as e:
         assert "phone" in str(e)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_bad_value_in_a_stored_key_fails_the_whole_file(spark):
+    spec, root = OPERATIONAL["doctors"], tempfile.mkdtemp(prefix="ops-")
+    # Made-up doctors; the second file repeats one with a phone number that is too long.
+    good = spark.createDataFrame([(1, "a", None, "1", "e")], spec.schema())
+    export_tables({"doctors": good}, f"{root}/one")
+    assert load_operational(spark, f"{root}/one", f"{root}/store", ("doctors",))["doctors"].count() == 1
+    bad = spark.createDataFrame([(1, "a", None, "1" * 40, "e"), (2, "b", None, "1", "e")], "doctorid long, fullname string, specialty string, phone string, email string")
+    export_tables({"doctors": bad}, f"{root}/two")
+    with pytest.raises(Exception, match="phone"):
+        load_operational(spark, f"{root}/two", f"{root}/store", ("doctors",))
+    assert spark.read.parquet(f"{root}/store/doctors").count() == 1
+    shared = shared_dir(spark).removeprefix("file:")
+    assert not os.path.isdir(shared) or not [x for x in os.listdir(shared) if x.startswith("landing-")]
+
+
+@pytest.mark.parametrize("name", ["appointments", "medicalrecords", "prescriptions", "insurancedetails", "appointmentfeedback"])
+def test_load_key_decides_what_is_new(spark, name):
+    spec, path = OPERATIONAL[name], tempfile.mkdtemp(prefix="ops-") + f"/{name}"
+    filled = {"string": "x", "date": dt.date(2025, 1, 1), "int": 3}
+    row = {c.name: filled[c.dtype] for c in spec.file_columns}
+    last = spec.load_key[-1]
+    other = next((c for c in row if c not in spec.load_key), None)
+    changed = row | ({other: None} if other else {})
+
+    def load(*rows):
+        batch = spark.createDataFrame([(*r.values(), i) for i, r in enumerate(rows)], _with_line(spec))
+        return load_table(spark, path, batch, spec, "_line").count()
+
+    assert load(row, row, row | {last: None}) == 3
+    assert load(changed) == 3
+    assert load(row | {last: None}) == 4
+
+
+def _with_line(spec):
+    return T.StructType([*spec.schema(with_serial=False).fields, T.StructField("_line", T.IntegerType())])

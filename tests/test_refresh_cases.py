@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from starforge.functions.columns import mean_of_sums
 from starforge.plans import reports
 from starforge.plans.refresh import refresh_warehouse
 from starforge.plans.schema import OPERATIONAL
@@ -105,10 +106,26 @@ def test_rating_mean_rounds_once(spark):
     assert out[0].avg_rating == Decimal("1.00")
 
 
+def test_mean_is_never_rounded_from_a_cut_quotient(spark):
+    cases = {(2010001, 2000001): "1.00", (1005, 1000): "1.01", (-1005, 1000): "-1.01", (0, 7): "0.00", (5, 0): None}
+    rows = spark.createDataFrame(list(cases), "t long, n long")
+    got = {(r.t, r.n): r.m for r in rows.select("t", "n", mean_of_sums(F.col("t"), F.col("n")).alias("m")).collect()}
+    assert got == {k: v and Decimal(v) for k, v in cases.items()}
+
+
+def test_refresh_with_an_earlier_clock_keeps_all_doctors(spark):
+    wh, first = _wh(spark), _one_of_each(spark)
+    refresh_warehouse(spark, first, wh, LATER)
+    second = first | {"doctors": spark.createDataFrame([(1, "Dr B", "Cardiology", "3", "b@x")], OPERATIONAL["doctors"].schema())}
+    refresh_warehouse(spark, second, Warehouse(spark, wh.root), AS_OF)
+    doctors = refresh_warehouse(spark, second, Warehouse(spark, wh.root), AS_OF).table("dim_doctor").collect()
+    assert {d.fullname for d in doctors} == {"Dr A", "Dr B"} and len({d.doctor_id for d in doctors}) == 2
+
+
 def test_year_report_puts_null_total_first(spark):
     fact = spark.createDataFrame(
-        [(1, 1, Decimal("5.00")), (2, 1, None), (1, 2, Decimal("7.00"))],
-        "doctor_id bigint, datetime_id bigint, amount decimal(10,2)")
+        [(1, 1, Decimal("5.00"), dt.date(2025, 12, 31)), (2, 1, None, dt.date(2025, 1, 1)), (1, 2, Decimal("7.00"), dt.date(2024, 12, 31))],
+        "doctor_id bigint, datetime_id bigint, amount decimal(10,2), billing_date date")
     doctors = spark.createDataFrame([(1, "A"), (2, "B")], "doctor_id bigint, fullname string")
     dates = spark.createDataFrame([(1, 2025), (2, 2024)], "datetime_id bigint, year int")
     out = [tuple(r) for r in reports.billing_by_doctor(fact, doctors, dates, AS_OF).collect()]
