@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import as_of_date
-from starforge.operators.keys import assign_keys, reuse_in_scope
+from starforge.operators.keys import assign_keys
+from starforge.session import stored_once
 
 
 def extend_dimension(dim: DataFrame, values: DataFrame, key: str, id_col: str, start: int) -> DataFrame:
@@ -129,8 +130,8 @@ def scd2_merge(
     )
     seq = stored_seq.unionByName(batch_seq.select(*stored_seq.columns))
 
-    # Closed stored versions and new versions both come from one evaluation.
-    seq = reuse_in_scope(_version_flags(seq, key, others, nullable, block_rows))
+    # Closed stored versions and new versions both read one stored evaluation.
+    seq = stored_once(_version_flags(seq, key, others, nullable, block_rows), "versions")
     closed_date = F.when(F.col("_current"), F.lit(None).cast("date")).otherwise(today)
     stored_out = seq.filter("_stored").select(
         *[

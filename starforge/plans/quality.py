@@ -105,18 +105,25 @@ def multi_current_doctors(dim_doctor: DataFrame) -> DataFrame:
     )
 
 
+def _rows_of(rows: DataFrame, several: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of keys that occur several times, with the count. Only these need
+    the costly distinct counts."""
+    return rows.join(several, key)
+
+
 def fact_fanout(fact_billing: DataFrame, fact_satisfaction: DataFrame) -> DataFrame:
     """Source bills and feedback that became two or more fact rows."""
 
     def fan(df: DataFrame, src: str, table: str) -> DataFrame:
+        rows = df.select(F.col(src).alias("src_id"), "patient_id", "doctor_id")
+        several = rows.groupBy("src_id").agg(F.count(F.lit(1)).alias("fact_rows")).where("fact_rows >= 2")
         return (
-            df.groupBy(F.col(src).alias("src_id"))
+            _rows_of(rows, several, ["src_id"])
+            .groupBy("src_id", "fact_rows")
             .agg(
-                F.count(F.lit(1)).alias("fact_rows"),
                 F.count_distinct("patient_id").alias("patient_matches"),
                 F.count_distinct("doctor_id").alias("doctor_matches"),
             )
-            .where(F.col("fact_rows") >= 2)
             .select(F.lit(table).alias("source_table"), "src_id", "fact_rows", "patient_matches", "doctor_matches")
         )
 
@@ -134,14 +141,12 @@ def duplicate_load_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpec
         key = list(spec.load_key)
         content = [c for c in spec.names if c != spec.serial]
         complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+        rows = df.where(complete)
+        several = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
         parts.append(
-            df.where(complete)
-            .groupBy(*key)
-            .agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_distinct(F.struct(*content)).alias("distinct_rows"),
-            )
-            .where(F.col("row_count") > 1)
+            _rows_of(rows, several, key)
+            .groupBy(*key, "row_count")
+            .agg(F.count_distinct(F.struct(*content)).alias("distinct_rows"))
             .select(
                 F.lit(name).alias("table_name"),
                 F.array(*[F.col(k).cast("string") for k in key]).alias("key_values"),

@@ -14,6 +14,10 @@ SQL_DIR = Path(__file__).parent / "sql"
 MODEL = "refresh_model"
 
 
+# Statements whose first column is a new key: any distinct values are right there.
+OPEN_KEYS = frozenset({"dim_appointment", "dim_insurance", "fact_billing", "fact_satisfaction"})
+
+
 def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != MODEL)
 

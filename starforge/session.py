@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 15, 12, 0, 0)
 
@@ -41,6 +41,14 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that everything
+    derived from it shares one evaluation and survives a lost executor."""
+    path = new_job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def drop_job_dir(spark: SparkSession, folder: str) -> None:
     """Delete a folder that ``new_job_dir`` named and this job filled."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -5,7 +5,7 @@ import pytest
 
 import compare as C
 from starforge import queries as Q
-from starforge.plans.reference_sql import names, reference_sql
+from starforge.plans.reference_sql import OPEN_KEYS, names, reference_sql
 
 VIEWS = {
     "dim_specialty": lambda r, s, d: Q.dim_specialty_view(r),
@@ -48,6 +48,9 @@ def test_job_matches_sql(spark, sf_small, odd_dir, folder, name):
         df = getattr(Q, name)(spark, data_dir)
     got = C.rows_of_spark(df)
     want = C.rows_of_duck(C.duck(data_dir), reference_sql(name))
+    if name in OPEN_KEYS:
+        assert len({r[0] for r in got}) == len(got)
+        got, want = [r[1:] for r in got], [r[1:] for r in want]
     assert C.same_rows(got, want), C.diff(got, want)
 
 

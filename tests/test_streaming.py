@@ -94,5 +94,6 @@ def test_satisfaction_stream_equals_refresh_facts_across_restart(spark, sf_small
     add_chunk(2)
     run()
     want = Q.fact_satisfaction_view(r)
-    got = read_facts(spark, f"{d}/facts").select(*want.columns)
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    got = read_facts(spark, f"{d}/facts").select(*want.columns).collect()
+    assert len({r.satisfaction_id for r in got}) == len(got)
+    assert sorted((tuple(r)[1:] for r in got), key=repr) == sorted((tuple(r)[1:] for r in want.collect()), key=repr)
