@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import max_key
-from starforge.plans import quality, reports
+from starforge.plans import money, quality, reports
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.refresh import RefreshResult, read_sources, refresh_warehouse
@@ -341,6 +341,28 @@ def monthly_billing_by_specialty(spark, data_dir):
 
 
 
+# -- bills across source, history and warehouse --------------------------------
+
+def bill_coverage(spark, data_dir):
+    """Which insurance policies cover each bill, and which bills none covers."""
+    return money.bill_coverage(_table(spark, data_dir, "billing"), _table(spark, data_dir, "insurancedetails"))
+
+
+def facts_by_event_version(spark, data_dir):
+    """Facts beside the doctor version valid on their date and the current one."""
+    tables = [_table(spark, data_dir, t) for t in ("doctorhistory", "patients", "billing", "appointmentfeedback")]
+    return money.facts_by_event_version(*tables, AS_OF)
+
+
+def reconciliation_view(r: RefreshResult, spark: SparkSession, data_dir: str) -> DataFrame:
+    return money.billing_reconciliation(_table(spark, data_dir, "billing"), r.table("fact_billing"), AS_OF)
+
+
+def billing_reconciliation(spark, data_dir):
+    """Billed money per month, from the source to the facts of a fresh refresh."""
+    return reconciliation_view(fresh_refresh(spark, data_dir), spark, data_dir)
+
+
 # -- files and appends --------------------------------------------------------
 
 def _roundtrip_equal(table: DataFrame, back: DataFrame, spec) -> bool:

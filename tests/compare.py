@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "allowed_specialties", "doctors", "patients", "appointments", "medicalrecords", "billing",
-    "prescriptions", "insurancedetails", "appointmentfeedback",
+    "prescriptions", "insurancedetails", "appointmentfeedback", "doctorhistory",
 )
 
 
