@@ -19,7 +19,7 @@ from starforge.operators.keys import reuse_key_inputs
 from starforge.operators.load import insert_missing
 from starforge.plans.schema import CSV_FILES, OPERATIONAL
 from starforge.sources.csv import read_csv, write_csv
-from starforge.session import drop_job_dir, new_job_dir
+from starforge.session import drop_job_dir, empty_table, new_job_dir
 from starforge.sources.specs import TableSpec, conform
 
 
@@ -28,7 +28,7 @@ def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     try:
         return spark.read.schema(spec.schema()).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], spec.schema())
+        return empty_table(spark, spec.schema())
 
 
 def new_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec, order_col: str) -> DataFrame:

@@ -18,6 +18,7 @@ from starforge.functions.columns import as_of_date, as_of_timestamp, months_befo
 from starforge.operators.cleanse import keep_first
 from starforge.operators.load import insert_ignore
 from starforge.plans.schema import SEED_SPECIALTIES
+from starforge.session import empty_table
 
 
 def _stamp(as_of: dt.datetime):
@@ -206,7 +207,7 @@ class Staging:
         report = []
         for name, df in self.tables().items():
             before = df.count() if count else -1
-            empty = df.sparkSession.createDataFrame([], df.schema)
+            empty = empty_table(df.sparkSession, df.schema)
             setattr(self, name.removeprefix("stg_"), empty)
             report.append((name, before, empty.count() if count else 0))
         return report

@@ -18,7 +18,7 @@ from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.refresh import RefreshResult, read_sources, refresh_warehouse
 from starforge.plans.schema import OPERATIONAL, WAREHOUSE
-from starforge.session import DEFAULT_AS_OF, new_job_dir
+from starforge.session import DEFAULT_AS_OF, empty_table, new_job_dir
 from starforge.sources.tables import Warehouse
 
 AS_OF = DEFAULT_AS_OF
@@ -297,7 +297,7 @@ def dim_doctor_rerun(spark, data_dir):
     Each run's snapshot is written and read back before the next merge."""
     doctors = _table(spark, data_dir, "doctors")
     allowed = seeded_allow_list(spark, data_dir)
-    dim = spark.createDataFrame([], WAREHOUSE["dim_doctor"])
+    dim = empty_table(spark, WAREHOUSE["dim_doctor"])
     path = new_job_dir(spark, "dim_doctor")
     for n, as_of in ((1, AS_OF), (2, NEXT_DAY)):
         stg = S.dedup_doctors(S.cleanse_doctors(S.stage_doctors(doctors, as_of), allowed))

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 15, 12, 0, 0)
 
@@ -41,6 +42,12 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows, in a form whose size the optimizer knows: unions drop it, and joins
+    with it or with such a union can still broadcast."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stored_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that everything
     derived from it shares one evaluation and survives a lost executor."""

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from starforge.session import empty_table
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -88,12 +89,12 @@ class Warehouse:
 
     def _read_runs(self, table: str, schema: T.StructType, runs: list[str]) -> DataFrame:
         if not runs:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         full = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
         try:
             df = self.spark.read.schema(full).parquet(self.table_path(table))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return df.where(F.col("run").isin(runs)).drop("run")
 
     def read(self, table: str, schema: T.StructType, snapshot: bool = False) -> DataFrame:

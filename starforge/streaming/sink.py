@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from starforge.session import empty_table
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -24,12 +25,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     try:
         df = spark.read.schema(full).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     if before is not None:
         df = df.where(F.col("batch") < before)
     if only_last:
         last = df.agg(F.max("batch")).first()[0]
         if last is None:
-            return spark.createDataFrame([], schema)
+            return empty_table(spark, schema)
         df = df.where(F.col("batch") == last)
     return df.drop("batch")
