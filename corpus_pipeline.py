@@ -6,7 +6,8 @@ applies them to the documents table.
 
 Decisions are joined back by a hash of id and text, so rows with a null or repeated id
 are decided one by one. These joins always shuffle and build on the decisions: they
-outgrow a broadcast soon, and so small trial runs take the plan of large ones.
+outgrow a broadcast soon, and so small trial runs take the plan of large ones. Further
+columns are kept too; _row_key, expected_grade and tails are reserved names.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from starforge.session import new_job_dir
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    return docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
 
 
 def _as_ids(keyed: DataFrame) -> DataFrame:
-    return keyed.drop("doc_id").withColumnRenamed("row_key", "doc_id")
+    return keyed.drop("doc_id").withColumnRenamed("_row_key", "doc_id")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,16 +39,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     keyed = _keyed(docs)
-    kept = neardup.near_duplicates(_as_ids(keyed)).where("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(kept.hint("shuffle_hash"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    kept = neardup.near_duplicates(_as_ids(keyed)).where("kept").select(F.col("doc_id").alias("_row_key"))
+    return keyed.join(kept.hint("shuffle_hash"), "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     keyed = _keyed(docs)
     found = contamination.contaminated_documents(_as_ids(keyed), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    dropped = found.where("contaminated").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(dropped.hint("shuffle_hash"), "row_key", "left_anti").select(docs.columns)
+    dropped = found.where("contaminated").select(F.col("doc_id").alias("_row_key"))
+    return keyed.join(dropped.hint("shuffle_hash"), "_row_key", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,11 +57,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     mix = mixing.mix_documents(queries.sized_documents(_as_ids(keyed)), queries.rising_weights)
     times = (
         mix.documents.where("taken > 0")
-        .groupBy(F.col("doc_id").alias("row_key"))
+        .groupBy(F.col("doc_id").alias("_row_key"))
         .agg(F.max(F.expr("taken div size")).cast("int").alias("times"))
     )
     copies = F.explode(F.sequence(F.lit(1), F.col("times")))
-    return keyed.join(times.hint("shuffle_hash"), "row_key").withColumn("row_key", copies).select(docs.columns)
+    return keyed.join(times.hint("shuffle_hash"), "_row_key").withColumn("_row_key", copies).select(docs.columns)
 
 
 def token_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
