@@ -73,8 +73,10 @@ def test_backfill_takes_lower_id_and_keeps_unmatched_bill(spark):
         [(1, "Pat", BORN, "Dr A", VISIT, Decimal("1.00"), dt.date(2025, 3, 2), "Paid"),
          (2, "Pat", BORN, "Dr A", dt.date(2025, 3, 9), Decimal("2.00"), dt.date(2025, 3, 10), "Paid")],
         OPERATIONAL["billing"].schema())
-    facts = {f.billing_src: f for f in refresh_warehouse(spark, src, _wh(spark), AS_OF).table("fact_billing").collect()}
-    assert facts[1].appointment_src == 1 and facts[1].appointment_id == 1
+    r = refresh_warehouse(spark, src, _wh(spark), AS_OF)
+    facts = {f.billing_src: f for f in r.table("fact_billing").collect()}
+    ids = {a.appointment_src: a.appointment_id for a in r.table("dim_appointment").collect()}
+    assert facts[1].appointment_src == 1 and facts[1].appointment_id == ids[1] != ids[2]
     assert facts[2].appointment_src is None
 
 
