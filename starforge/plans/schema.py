@@ -192,6 +192,19 @@ WAREHOUSE = {
     ),
 }
 
+# Facts of consultations, loaded after a refresh by a job of their own.
+CLINICAL_FACTS = {
+    "fact_medical_record": _schema(
+        "medical_record_id bigint, record_src bigint, patient_id bigint, patient_src bigint, doctor_id bigint, "
+        "doctor_src bigint, datetime_id bigint, event_date date, diagnosis string, treatment string, notes string"
+    ),
+    "fact_prescription": _schema(
+        "prescription_id bigint, prescription_src bigint, patient_id bigint, patient_src bigint, doctor_id bigint, "
+        "doctor_src bigint, datetime_id bigint, event_date date, medication string, dosage string, "
+        "frequency string, notes string, record_matches bigint, medical_record_id bigint, record_src bigint"
+    ),
+}
+
 # Tables that each run rewrites whole rather than appends to.
 SNAPSHOT_TABLES = frozenset({"dim_doctor"})
 

@@ -51,7 +51,7 @@ def new_patients(stg_patient: DataFrame, start: int) -> DataFrame:
     return keyed.select("patient_id", "src_ord", "fullname", "birthdate", "gender", "phone", "email", "address")
 
 
-def _patients_by_name_and_birth(dim_patient: DataFrame, name: str, birth: str) -> DataFrame:
+def patients_by_name_and_birth(dim_patient: DataFrame, name: str, birth: str) -> DataFrame:
     return dim_patient.select(
         "patient_id",
         F.col("src_ord").alias("patient_src"),
@@ -60,14 +60,14 @@ def _patients_by_name_and_birth(dim_patient: DataFrame, name: str, birth: str) -
     )
 
 
-def _doctors_by_name(doctors: DataFrame, name: str) -> DataFrame:
+def doctors_by_name(doctors: DataFrame, name: str) -> DataFrame:
     return doctors.select("doctor_id", F.col("src_ord").alias("doctor_src"), F.col("fullname").alias(name))
 
 
 def new_insurance(stg_insurance: DataFrame, dim_patient: DataFrame, start: int) -> DataFrame:
     """Policies with the key of each patient of the same name and birth date."""
     matched = stg_insurance.join(
-        _patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"),
+        patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"),
         ["patient_fullname", "patient_birthdate"],
     )
     keyed = distinct_keys(matched, "insurance_id", start)
@@ -92,10 +92,10 @@ def new_appointments(stg_appointment: DataFrame, dim_patient: DataFrame, doctors
     ``doctors`` are the current versions; failed lookups drop the row."""
     matched = (
         stg_appointment.join(
-            _patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"),
+            patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"),
             ["patient_fullname", "patient_birthdate"],
         )
-        .join(_doctors_by_name(doctors, "doctor_fullname"), ["doctor_fullname"])
+        .join(doctors_by_name(doctors, "doctor_fullname"), ["doctor_fullname"])
         .join(
             dim_datetime.select("datetime_id", F.col("full_datetime").alias("appointment_date")),
             ["appointment_date"],
@@ -154,10 +154,10 @@ def new_billing_facts(billed: DataFrame, dim_patient: DataFrame, doctors: DataFr
     matched = (
         billed.where(F.col("billing_date").isNotNull())
         .join(
-            _patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"),
+            patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"),
             ["patient_fullname", "patient_birthdate"],
         )
-        .join(_doctors_by_name(doctors, "doctor_fullname"), ["doctor_fullname"])
+        .join(doctors_by_name(doctors, "doctor_fullname"), ["doctor_fullname"])
         .join(
             dim_datetime.select(
                 "datetime_id",
@@ -188,7 +188,7 @@ def new_satisfaction_facts(stg_feedback: DataFrame, dim_patient: DataFrame, doct
             ),
             ["patient_fullname"],
         )
-        .join(_doctors_by_name(doctors, "doctor_fullname"), ["doctor_fullname"])
+        .join(doctors_by_name(doctors, "doctor_fullname"), ["doctor_fullname"])
         .join(
             dim_datetime.select(
                 "datetime_id",

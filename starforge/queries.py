@@ -8,12 +8,13 @@ All use the clock ``as_of`` = 2026-06-15 12:00:00 UTC unless given another.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import max_key
-from starforge.plans import money, quality, reports
+from starforge.plans import clinical, money, patients, quality, reports
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.refresh import RefreshResult, read_sources, refresh_warehouse
@@ -23,6 +24,7 @@ from starforge.sources.tables import Warehouse
 
 AS_OF = DEFAULT_AS_OF
 NEXT_DAY = DEFAULT_AS_OF + dt.timedelta(days=1)
+SCORED_SINCE = dt.date(2026, 3, 15)  # three months before the clock
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -363,6 +365,41 @@ def billing_reconciliation(spark, data_dir):
     return reconciliation_view(fresh_refresh(spark, data_dir), spark, data_dir)
 
 
+# -- patients and consultations --------------------------------------------------
+
+def clinical_view(r: RefreshResult, spark: SparkSession, data_dir: str) -> DataFrame:
+    source = {t: _table(spark, data_dir, t) for t in ("medicalrecords", "prescriptions")}
+    clinical.refresh_clinical(source, r.warehouse, AS_OF)
+    return clinical.clinical_facts(r.warehouse)
+
+
+def clinical_refresh(spark, data_dir):
+    """Medical records and prescriptions as facts of a freshly refreshed warehouse."""
+    return clinical_view(fresh_refresh(spark, data_dir), spark, data_dir)
+
+
+def research_extract(spark, data_dir, secret: bytes | None = None):
+    """De-identified medical records. Without a ``secret`` a random one is used and
+    forgotten, so the pseudonyms link nothing beyond this extract."""
+    records, prescriptions = (_table(spark, data_dir, t) for t in ("medicalrecords", "prescriptions"))
+    return clinical.research_extract(records, prescriptions, secret or secrets.token_bytes(32))
+
+
+def patient_charts(spark, data_dir):
+    """Everything stored about each patient, in one row."""
+    return patients.patient_charts({t: _table(spark, data_dir, t) for t in OPERATIONAL})
+
+
+def patient_identities(spark, data_dir):
+    """Which patient registrations belong to one person."""
+    return patients.patient_identities(_table(spark, data_dir, "patients"), new_job_dir(spark, "identities"))
+
+
+def no_show_risk(spark, data_dir):
+    """Chance of a missed visit for appointments of the last three months and to come."""
+    return patients.no_show_risk(_table(spark, data_dir, "appointments"), SCORED_SINCE)
+
+
 # -- files and appends --------------------------------------------------------
 
 def _roundtrip_equal(table: DataFrame, back: DataFrame, spec) -> bool:
