@@ -11,7 +11,6 @@ load and appends nothing, also in a row whose key is stored already.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +18,13 @@ from starforge.operators.keys import reuse_key_inputs
 from starforge.operators.load import insert_missing
 from starforge.plans.schema import CSV_FILES, OPERATIONAL
 from starforge.sources.csv import read_csv, write_csv
-from starforge.session import drop_job_dir, empty_table, new_job_dir
+from starforge.session import drop_job_dir, new_job_dir, read_if_present
 from starforge.sources.specs import TableSpec, conform
 
 
 def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """An operational table folder, or an empty table when it does not exist."""
-    try:
-        return spark.read.schema(spec.schema()).parquet(path)
-    except AnalysisException:
-        return empty_table(spark, spec.schema())
+    return read_if_present(spark, path, spec.schema())
 
 
 def new_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec, order_col: str) -> DataFrame:

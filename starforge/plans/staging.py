@@ -105,7 +105,8 @@ def stage_feedback(feedback: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def seed_rows(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(s,) for s in SEED_SPECIALTIES], "specialty string")
+    """The seeded specialties, as literals: the optimizer knows their size and can broadcast them."""
+    return spark.range(1).select(F.explode(F.array(*map(F.lit, SEED_SPECIALTIES))).alias("specialty"))
 
 
 def seed_allow_list(allowed: DataFrame) -> DataFrame:

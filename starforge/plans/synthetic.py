@@ -224,33 +224,32 @@ def as_operational(df: DataFrame, table: str) -> DataFrame:
     return df.withColumnRenamed("row_no", spec.serial).select(*spec.names)
 
 
-def generate_hospital(spark: SparkSession, counts: dict[str, int], seed: int,
-                      as_of: dt.datetime) -> dict[str, DataFrame]:
-    """All eight operational tables with the given row counts, parents first."""
-    doctors = as_operational(generate_doctors(spark, counts["doctors"], seed), "doctors")
-    patients = as_operational(generate_patients(spark, counts["patients"], seed, as_of), "patients")
-    appts = generate_visits(spark, counts["appointments"], doctors, "doctorid", patients, "patientid", seed, as_of,
-                            "appointment").withColumnRenamed("event_date", "appointmentdate")
-    appointments = as_operational(appts, "appointments")
-    recs = generate_visits(spark, counts["medicalrecords"], doctors, "doctorid", patients, "patientid", seed,
-                           as_of, "record").withColumnRenamed("event_date", "date")
-    records = as_operational(recs, "medicalrecords")
-    return {
-        "doctors": doctors,
-        "patients": patients,
-        "appointments": appointments,
-        "medicalrecords": records,
-        "billing": as_operational(generate_bills(spark, counts["billing"], appointments, "appointmentid", seed,
-                                                 as_of), "billing"),
-        "prescriptions": as_operational(
-            generate_prescriptions(spark, counts["prescriptions"], records, "recordid", seed), "prescriptions"),
-        "insurancedetails": as_operational(
-            generate_policies(spark, counts["insurancedetails"], patients, "patientid", seed, as_of),
-            "insurancedetails"),
-        "appointmentfeedback": as_operational(
-            generate_feedback(spark, counts["appointmentfeedback"], appointments, "appointmentid", seed, as_of),
-            "appointmentfeedback"),
-    }
+def generate_hospital(spark: SparkSession, counts: dict[str, int], seed: int, as_of: dt.datetime,
+                      folder: str) -> dict[str, DataFrame]:
+    """Write all eight operational tables with the given row counts to ``folder``, parents
+    first. Children draw from the stored parents, so no parent is generated twice."""
+    tables: dict[str, DataFrame] = {}
+
+    def store(table: str, rows: DataFrame) -> None:
+        as_operational(rows, table).write.mode("overwrite").parquet(f"{folder}/{table}")
+        tables[table] = spark.read.parquet(f"{folder}/{table}")
+
+    def visits(table: str, kind: str, date: str) -> DataFrame:
+        drawn = generate_visits(spark, counts[table], tables["doctors"], "doctorid", tables["patients"], "patientid",
+                                seed, as_of, kind)
+        return drawn.withColumnRenamed("event_date", date)
+
+    store("doctors", generate_doctors(spark, counts["doctors"], seed))
+    store("patients", generate_patients(spark, counts["patients"], seed, as_of))
+    store("appointments", visits("appointments", "appointment", "appointmentdate"))
+    store("medicalrecords", visits("medicalrecords", "record", "date"))
+    appointments = tables["appointments"], "appointmentid", seed, as_of
+    store("billing", generate_bills(spark, counts["billing"], *appointments))
+    store("appointmentfeedback", generate_feedback(spark, counts["appointmentfeedback"], *appointments))
+    store("prescriptions", generate_prescriptions(spark, counts["prescriptions"], tables["medicalrecords"], "recordid", seed))
+    store("insurancedetails",
+          generate_policies(spark, counts["insurancedetails"], tables["patients"], "patientid", seed, as_of))
+    return tables
 
 
 # Natural key each child table copies from its parent.

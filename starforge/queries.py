@@ -511,11 +511,8 @@ def synthetic_hospital_data(spark, data_dir):
     from starforge.plans.operational import export_tables
 
     counts = {t: _count(spark, data_dir, t) for t in OPERATIONAL}
-    tables = synthetic.generate_hospital(spark, counts, SEED, AS_OF)
     path = new_job_dir(spark, "synthetic")
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{path}/tables/{name}")
-    stored = {t: spark.read.parquet(f"{path}/tables/{t}") for t in OPERATIONAL}
+    stored = synthetic.generate_hospital(spark, counts, SEED, AS_OF, f"{path}/tables")
     export_tables(stored, f"{path}/csv")
     rows = [(t, stored[t].count(), synthetic.orphan_rows(stored, t).count()) for t in OPERATIONAL]
     return _counts_frame(spark, rows, "table_name string, row_count bigint, orphan_rows bigint")

@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,6 +49,16 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet folder, or no rows when nothing was ever written there. Other faults are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_table(spark, schema)
+
+
 def stored_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that everything
     derived from it shares one evaluation and survives a lost executor."""

@@ -12,22 +12,19 @@ both the write and later multi-line reads (which cannot split a file) parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.sources.specs import TableSpec, conform
 
-# The reader's NULL token: a control character that never appears in text, so an
-# empty unquoted field is the only thing read as NULL and "" stays an empty string.
-NULL_TOKEN = "\u0001"
-
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
     "mode": "FAILFAST",
-    "nullValue": NULL_TOKEN,
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -53,7 +50,10 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, line_col: str | No
     ``line_col`` numbers records 1, 2, ... in file-name order, then file order.
     """
     raw_schema = spec.schema(with_serial=False)
-    reader = spark.read.schema(raw_schema).options(**READ_OPTIONS)
+    # The reader puts this token in place of an unquoted empty field and then reads it as NULL.
+    # It is new for each read, so no text in a file can equal it.
+    null_token = uuid.uuid4().hex
+    reader = spark.read.schema(raw_schema).options(**READ_OPTIONS, nullValue=null_token)
     raw = reader.csv(path)
     if line_col is None:
         return conform(raw, spec, with_serial=False)

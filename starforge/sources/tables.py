@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from starforge.session import empty_table
+
+from starforge.session import empty_table, read_if_present
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -53,11 +53,8 @@ class Warehouse:
         once per ``Warehouse`` object; this object's own writes are added as
         they happen (one writer per warehouse)."""
         if self._events is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).collect()
-                self._events = [(r.run_id, r.table_name, r.event, r.as_of, r.number or 0) for r in rows]
-            except AnalysisException:
-                self._events = []
+            rows = read_if_present(self.spark, self.log_path, COMMIT_SCHEMA).collect()
+            self._events = [(r.run_id, r.table_name, r.event, r.as_of, r.number or 0) for r in rows]
         return self._events
 
     def reload(self) -> None:
@@ -91,10 +88,7 @@ class Warehouse:
         if not runs:
             return empty_table(self.spark, schema)
         full = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
-        try:
-            df = self.spark.read.schema(full).parquet(self.table_path(table))
-        except AnalysisException:
-            return empty_table(self.spark, schema)
+        df = self.spark.read.schema(full).parquet(self.table_path(table))
         return df.where(F.col("run").isin(runs)).drop("run")
 
     def read(self, table: str, schema: T.StructType, snapshot: bool = False) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each micro-batch is staged and cleansed; a row whose (name, specialty) pair
 arrived in an earlier batch, or earlier in the same batch, is dropped (NULL
-specialties never are). The rest merge, in arrival order, into the newest
-history snapshot, and the batch writes the next snapshot and its new pairs.
-Both outputs are per batch, so a replayed batch overwrites its own output.
+specialties never are). The rest merge, in arrival order, into the history of
+their names, and the batch writes those names' versions anew, and its new pairs.
+Other names stay as they are: the history of a name is what the last batch with
+that name wrote. A replayed batch overwrites its own output.
 """
 
 from __future__ import annotations
@@ -15,39 +16,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.keys import max_key, reuse_key_inputs
+from starforge.operators.keys import reuse_key_inputs
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.schema import WAREHOUSE
 from starforge.sources.types import ddl_schema
-from starforge.streaming.sink import read_batches, write_batch
+from starforge.streaming.sink import last_key, read_batches, write_batch, write_keyed_batch
 
 SEEN_SCHEMA = ddl_schema("fullname string, specialty string")
 
 
-def merge_batch(doctors: DataFrame, allowed: DataFrame, history: DataFrame, seen: DataFrame,
-                as_of: dt.datetime, run: str) -> tuple[DataFrame, DataFrame]:
-    """(next history snapshot, pairs first seen in this batch)."""
+def _latest(versions: DataFrame) -> DataFrame:
+    """Each name's versions as the last batch with that name left them."""
+    last = versions.groupBy("fullname").agg(F.max("batch").alias("batch"))
+    return versions.join(last, ["fullname", "batch"], "left_semi").drop("batch")
+
+
+def merge_batch(doctors: DataFrame, allowed: DataFrame, versions: DataFrame, seen: DataFrame,
+                as_of: dt.datetime, start: int, run: str) -> tuple[DataFrame, DataFrame]:
+    """(next history of the names in this batch, pairs first seen in it)."""
     fresh = S.dedup_doctors(S.cleanse_doctors(S.stage_doctors(doctors, as_of), allowed))
     fresh = fresh.join(seen, ["fullname", "specialty"], "left_anti")
-    merged = W.merge_doctors(history, fresh, as_of, max_key(history, "doctor_id"), run)
+    history = _latest(versions.join(fresh.select("fullname").distinct(), "fullname", "left_semi"))
+    merged = W.merge_doctors(history.select(WAREHOUSE["dim_doctor"].names), fresh, as_of, start, run)
     pairs = fresh.where(F.col("specialty").isNotNull()).select("fullname", "specialty")
     return merged, pairs
 
 
 def start_doctor_history(doctors: DataFrame, allowed: DataFrame, as_of: dt.datetime, out_path: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the merge; snapshots go to ``<out>/history``, seen pairs to ``<out>/seen``."""
-    hist_schema = WAREHOUSE["dim_doctor"]
-
+    """Start the merge; versions go to ``<out>/history``, seen pairs to ``<out>/seen``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        history = read_batches(spark, f"{out_path}/history", hist_schema, before=batch_id, only_last=True)
+        versions = read_batches(spark, f"{out_path}/history", WAREHOUSE["dim_doctor"], before=batch_id)
         seen = read_batches(spark, f"{out_path}/seen", SEEN_SCHEMA, before=batch_id)
+        start = last_key(spark, f"{out_path}/history", batch_id)
         with reuse_key_inputs():
-            merged, pairs = merge_batch(batch, allowed, history, seen, as_of, "stream")
+            merged, pairs = merge_batch(batch, allowed, versions, seen, as_of, start, "stream")
             write_batch(pairs, f"{out_path}/seen", batch_id)
-            write_batch(merged, f"{out_path}/history", batch_id)
+            write_keyed_batch(merged, f"{out_path}/history", batch_id, "doctor_id", start)
 
     writer = doctors.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -55,4 +62,4 @@ def start_doctor_history(doctors: DataFrame, allowed: DataFrame, as_of: dt.datet
 
 
 def read_history(spark, out_path: str) -> DataFrame:
-    return read_batches(spark, f"{out_path}/history", WAREHOUSE["dim_doctor"], only_last=True)
+    return _latest(read_batches(spark, f"{out_path}/history", WAREHOUSE["dim_doctor"]))

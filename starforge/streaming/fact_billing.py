@@ -1,9 +1,8 @@
 """Billing facts appended continuously against the dimensions of the last refresh.
 
 Every micro-batch of bills is staged, cleansed, backfilled against the stored
-appointments and keyed exactly as the batch refresh does. Fact ids continue
-after the largest id already written, so a stream in bill order numbers facts
-as one batch load would.
+appointments and keyed exactly as the batch refresh does. Fact ids are
+distinct and lie above those of earlier batches.
 """
 
 from __future__ import annotations
@@ -13,11 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.keys import max_key
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.schema import WAREHOUSE
-from starforge.streaming.sink import read_batches, write_batch
+from starforge.streaming.sink import last_key, read_batches, write_keyed_batch
 
 
 def bill_facts(bills: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime, start: int) -> DataFrame:
@@ -31,11 +29,9 @@ def bill_facts(bills: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime,
 def start_fact_billing(bills: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime, sink_path: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the load; ``dims`` are static DataFrames of the stored dimensions."""
-    schema = WAREHOUSE["fact_billing"]
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        written = read_batches(batch.sparkSession, sink_path, schema, before=batch_id)
-        write_batch(bill_facts(batch, dims, as_of, max_key(written, "billing_id")), sink_path, batch_id)
+        start = last_key(batch.sparkSession, sink_path, batch_id)
+        write_keyed_batch(bill_facts(batch, dims, as_of, start), sink_path, batch_id, "billing_id", start)
 
     writer = bills.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -43,4 +39,4 @@ def start_fact_billing(bills: DataFrame, dims: dict[str, DataFrame], as_of: dt.d
 
 
 def read_facts(spark, sink_path: str) -> DataFrame:
-    return read_batches(spark, sink_path, WAREHOUSE["fact_billing"])
+    return read_batches(spark, sink_path, WAREHOUSE["fact_billing"]).drop("batch")

@@ -3,9 +3,8 @@ dimensions of the last refresh.
 
 Every micro-batch of feedback is staged and keyed exactly as the batch refresh
 does: patient by name, current doctor by name, feedback date and, through the
-appointment date, the stored appointment. Fact ids continue after the largest
-id already written, so a stream in feedback order numbers facts as one batch
-load would.
+appointment date, the stored appointment. Fact ids are distinct and lie above those
+of earlier batches.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.keys import max_key
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.schema import WAREHOUSE
-from starforge.streaming.sink import read_batches, write_batch
+from starforge.streaming.sink import last_key, read_batches, write_keyed_batch
 
 
 def feedback_facts(feedback: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime, start: int) -> DataFrame:
@@ -34,11 +32,9 @@ def feedback_facts(feedback: DataFrame, dims: dict[str, DataFrame], as_of: dt.da
 def start_fact_satisfaction(feedback: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime, sink_path: str,
                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the load; ``dims`` are static DataFrames of the stored dimensions."""
-    schema = WAREHOUSE["fact_satisfaction"]
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        written = read_batches(batch.sparkSession, sink_path, schema, before=batch_id)
-        write_batch(feedback_facts(batch, dims, as_of, max_key(written, "satisfaction_id")), sink_path, batch_id)
+        start = last_key(batch.sparkSession, sink_path, batch_id)
+        write_keyed_batch(feedback_facts(batch, dims, as_of, start), sink_path, batch_id, "satisfaction_id", start)
 
     writer = feedback.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -46,4 +42,4 @@ def start_fact_satisfaction(feedback: DataFrame, dims: dict[str, DataFrame], as_
 
 
 def read_facts(spark, sink_path: str) -> DataFrame:
-    return read_batches(spark, sink_path, WAREHOUSE["fact_satisfaction"])
+    return read_batches(spark, sink_path, WAREHOUSE["fact_satisfaction"]).drop("batch")

@@ -45,10 +45,11 @@ def test_bad_value_fails_the_whole_read(spark, body):
 def test_write_then_read_round_trip(spark):
     # Made-up rows with the awkward cases: newline, quotes, commas, spaces, NULL and empty.
     df = spark.createDataFrame(
-        [(1, " a ", None, 'x "q"\ny'), (2, "", None, ","), (3, None, None, "")],
+        [(1, " a ", None, 'x "q"\ny'), (2, "", None, ","), (3, None, None, ""), (4, "\u0001", None, "\u0000")],
         "id bigint, name string, born date, note string",
     )
     out = tempfile.mkdtemp(prefix="csvout-") + "/t.csv"
     write_csv(df, out, order_by=["id"], columns=["name", "born", "note"])
     back = read_csv(spark, out, SPEC).orderBy("src_line").collect()
-    assert [(r.name, r.born, r.note) for r in back] == [(" a ", None, 'x "q"\ny'), ("", None, ","), (None, None, "")]
+    assert [(r.name, r.born, r.note) for r in back] == [(" a ", None, 'x "q"\ny'), ("", None, ","), (None, None, ""),
+                                                        ("\u0001", None, "\u0000")]

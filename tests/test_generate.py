@@ -2,6 +2,7 @@ import datetime as dt
 
 from starforge.operators.heavy_hitters import frequent_values
 from starforge.plans import synthetic
+from starforge.session import new_job_dir
 from pyspark.sql import functions as F
 
 AS_OF = dt.datetime(2026, 6, 15, 12)
@@ -10,17 +11,17 @@ COUNTS = {"doctors": 20, "patients": 200, "appointments": 600, "medicalrecords":
 
 
 def test_children_always_have_a_parent(spark):
-    tables = synthetic.generate_hospital(spark, COUNTS, 7, AS_OF)
+    tables = synthetic.generate_hospital(spark, COUNTS, 7, AS_OF, new_job_dir(spark, "made-up"))
     for t, n in COUNTS.items():
         assert tables[t].count() == n
         assert synthetic.orphan_rows(tables, t).count() == 0
 
 
 def test_same_seed_same_rows_under_any_partitioning(spark):
-    a = synthetic.generate_hospital(spark, COUNTS, 7, AS_OF)["billing"].collect()
+    a = synthetic.generate_hospital(spark, COUNTS, 7, AS_OF, new_job_dir(spark, "made-up"))["billing"].collect()
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        b = synthetic.generate_hospital(spark, COUNTS, 7, AS_OF)["billing"].collect()
+        b = synthetic.generate_hospital(spark, COUNTS, 7, AS_OF, new_job_dir(spark, "made-up"))["billing"].collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))

@@ -26,6 +26,11 @@ def test_bill_cleansing_is_pushed_into_the_scan(spark, sf_small):
     assert "GreaterThanOrEqual(amount" in pushed
 
 
+def test_doctors_are_not_shuffled_by_specialty(spark, sf_small):
+    plan = _plan(Q.cleanse_doctors(spark, sf_small))
+    assert "BroadcastHashJoin LeftOuter BuildRight" in plan
+
+
 def test_doctor_null_checks_are_pushed_into_the_scan(spark, sf_small):
     plan = _plan(Q.cleanse_doctors(spark, sf_small))
     pushed = " ".join(_scan_lines(plan, "PushedFilters"))
