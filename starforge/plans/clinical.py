@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.dimensions import extend_date_dimension
-from starforge.operators.keys import distinct_keys, max_key
+from starforge.operators.keys import distinct_keys
 from starforge.plans import warehouse as W
 from starforge.plans.schema import CLINICAL_FACTS, WAREHOUSE
 from starforge.sources.tables import Warehouse, run_id_for
@@ -71,7 +71,7 @@ def refresh_clinical(source: dict[str, DataFrame], wh: Warehouse, as_of: dt.date
     def extended(table: str, id_col: str, new_rows: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
         stored = wh.read(table, schemas[table])
         if table not in done:
-            wh.write(table, run_id, new_rows(stored, max_key(stored, id_col)), as_of)
+            wh.write(table, run_id, new_rows(stored, wh.last_key(table)), as_of, id_col)
         return stored.unionByName(wh.read_run(table, run_id, schemas[table]))
 
     patients = wh.read("dim_patient", WAREHOUSE["dim_patient"])

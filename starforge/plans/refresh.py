@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.keys import max_key, reuse_key_inputs
+from starforge.operators.keys import reuse_key_inputs
 from starforge.plans import warehouse as W
 from starforge.plans.schema import SNAPSHOT_TABLES, WAREHOUSE, WAREHOUSE_TABLES
 from starforge.plans.staging import Staging, build_staging, seed_allow_list
@@ -91,15 +91,9 @@ def refresh_warehouse(
     def step(table: str, compute: Callable[[], DataFrame]) -> DataFrame:
         if table not in done:
             with reuse_key_inputs():
-                wh.write(table, run_id, compute(), as_of)
+                wh.write(table, run_id, compute(), as_of, ID_COLUMNS.get(table))
         return wh.read_run(table, run_id, WAREHOUSE[table])
 
-    published = set(wh.published_runs())
-    has_rows = {e[1] for e in wh.events() if e[2] == "written" and e[0] in published}
-
-    def start_of(table: str) -> int:
-        return max_key(stored[table], ID_COLUMNS[table]) if table in has_rows else 0
-
     stopped = False
 
     def after(table: str) -> bool:
@@ -124,31 +118,31 @@ def refresh_warehouse(
 
     stg = build_staging(source, allowed, as_of)
 
-    step("dim_specialty", lambda: W.new_specialties(stored["dim_specialty"], stg.doctor, start_of("dim_specialty")))
+    step("dim_specialty", lambda: W.new_specialties(stored["dim_specialty"], stg.doctor, wh.last_key("dim_specialty")))
     if after("dim_specialty"):
         return RefreshResult(run_id, wh)
 
     dim_doctor = step(
         "dim_doctor",
-        lambda: W.merge_doctors(stored["dim_doctor"], stg.doctor, as_of, start_of("dim_doctor"), run_id),
+        lambda: W.merge_doctors(stored["dim_doctor"], stg.doctor, as_of, wh.last_key("dim_doctor"), run_id),
     )
     if after("dim_doctor"):
         return RefreshResult(run_id, wh)
     doctors = W.current_doctors(dim_doctor)
 
-    patients_new = step("dim_patient", lambda: W.new_patients(stg.patient, start_of("dim_patient")))
+    patients_new = step("dim_patient", lambda: W.new_patients(stg.patient, wh.last_key("dim_patient")))
     dim_patient = stored["dim_patient"].unionByName(patients_new)
     if after("dim_patient"):
         return RefreshResult(run_id, wh)
 
-    step("dim_insurance", lambda: W.new_insurance(stg.insurance, dim_patient, start_of("dim_insurance")))
+    step("dim_insurance", lambda: W.new_insurance(stg.insurance, dim_patient, wh.last_key("dim_insurance")))
     if after("dim_insurance"):
         return RefreshResult(run_id, wh)
 
     dates_new = step(
         "dim_datetime",
         lambda: W.new_dates(stored["dim_datetime"], stg.appointment, stg.billing, stg.feedback,
-                            start_of("dim_datetime")),
+                            wh.last_key("dim_datetime")),
     )
     dim_datetime = stored["dim_datetime"].unionByName(dates_new)
     if after("dim_datetime"):
@@ -156,7 +150,7 @@ def refresh_warehouse(
 
     appts_new = step(
         "dim_appointment",
-        lambda: W.new_appointments(stg.appointment, dim_patient, doctors, dim_datetime, start_of("dim_appointment")),
+        lambda: W.new_appointments(stg.appointment, dim_patient, doctors, dim_datetime, wh.last_key("dim_appointment")),
     )
     dim_appointment = stored["dim_appointment"].unionByName(appts_new)
     if after("dim_appointment"):
@@ -165,7 +159,7 @@ def refresh_warehouse(
     billed = W.appointment_matches(stg.billing, dim_appointment, dim_patient, doctors)
     step(
         "fact_billing",
-        lambda: W.new_billing_facts(billed, dim_patient, doctors, dim_datetime, start_of("fact_billing")),
+        lambda: W.new_billing_facts(billed, dim_patient, doctors, dim_datetime, wh.last_key("fact_billing")),
     )
     if after("fact_billing"):
         return RefreshResult(run_id, wh)
@@ -173,7 +167,7 @@ def refresh_warehouse(
     step(
         "fact_satisfaction",
         lambda: W.new_satisfaction_facts(
-            stg.feedback, dim_patient, doctors, dim_datetime, dim_appointment, start_of("fact_satisfaction")
+            stg.feedback, dim_patient, doctors, dim_datetime, dim_appointment, wh.last_key("fact_satisfaction")
         ),
     )
     if after("fact_satisfaction"):

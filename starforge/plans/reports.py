@@ -54,8 +54,9 @@ def billing_by_doctor(fact_billing: DataFrame, dim_doctor: DataFrame, dim_dateti
     """Total billed per doctor name over the calendar year of ``as_of``; versions
     of a doctor merge by name. NULL totals sort first.
 
-    The filter on the billing date lets the scan skip other years. Bills are summed per doctor version first (partial aggregate before the
-    shuffle), so the doctor join sees one row per version, not one per bill."""
+    The filter on the billing date lets the scan skip other years. Bills are summed per
+    doctor version first (partial aggregate before the shuffle), so the doctor join sees
+    one row per version, not one per bill."""
     year_dates = dim_datetime.where(F.col("year") == as_of.year).select("datetime_id")
     per_version = (
         fact_billing.where(F.col("billing_date").between(dt.date(as_of.year, 1, 1), dt.date(as_of.year, 12, 31)))

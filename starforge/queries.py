@@ -367,15 +367,12 @@ def billing_reconciliation(spark, data_dir):
 
 # -- patients and consultations --------------------------------------------------
 
-def clinical_view(r: RefreshResult, spark: SparkSession, data_dir: str) -> DataFrame:
-    source = {t: _table(spark, data_dir, t) for t in ("medicalrecords", "prescriptions")}
-    clinical.refresh_clinical(source, r.warehouse, AS_OF)
-    return clinical.clinical_facts(r.warehouse)
-
-
 def clinical_refresh(spark, data_dir):
     """Medical records and prescriptions as facts of a freshly refreshed warehouse."""
-    return clinical_view(fresh_refresh(spark, data_dir), spark, data_dir)
+    wh = fresh_refresh(spark, data_dir).warehouse
+    source = {t: _table(spark, data_dir, t) for t in ("medicalrecords", "prescriptions")}
+    clinical.refresh_clinical(source, wh, AS_OF)
+    return clinical.clinical_facts(wh)
 
 
 def research_extract(spark, data_dir, secret: bytes | None = None):

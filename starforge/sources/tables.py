@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("event", T.StringType(), False),
         T.StructField("as_of", T.StringType(), False),
         T.StructField("number", T.LongType()),
+        T.StructField("last_key", T.LongType()),
     ]
 )
 
@@ -45,24 +46,25 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
-        self._events: list[tuple[str, str, str, str, int]] | None = None
+        self._events: list[tuple[str, str, str, str, int, int]] | None = None
 
     # -- commit log -----------------------------------------------------------
-    def events(self) -> list[tuple[str, str, str, str, int]]:
+    def events(self) -> list[tuple[str, str, str, str, int, int]]:
         """All commit events (a few rows per run and table). The log is read
         once per ``Warehouse`` object; this object's own writes are added as
         they happen (one writer per warehouse)."""
         if self._events is None:
             rows = read_if_present(self.spark, self.log_path, COMMIT_SCHEMA).collect()
-            self._events = [(r.run_id, r.table_name, r.event, r.as_of, r.number or 0) for r in rows]
+            self._events = [(r.run_id, r.table_name, r.event, r.as_of, r.number or 0, r.last_key or 0) for r in rows]
         return self._events
 
     def reload(self) -> None:
         """Forget the cached log, e.g. after another process wrote to it."""
         self._events = None
 
-    def _record(self, run_id: str, table: str, event: str, as_of: dt.datetime) -> None:
-        row = (run_id, table, event, as_of.isoformat(sep=" "), 1 + max((e[4] for e in self.events()), default=0))
+    def _record(self, run_id: str, table: str, event: str, as_of: dt.datetime, last_key: int = 0) -> None:
+        number = 1 + max((e[4] for e in self.events()), default=0)
+        row = (run_id, table, event, as_of.isoformat(sep=" "), number, last_key)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self.events().append(row)
 
@@ -107,7 +109,16 @@ class Warehouse:
         """One run's partition of a table, committed or not."""
         return self._read_runs(table, schema, [run_id])
 
-    def write(self, table: str, run_id: str, df: DataFrame, as_of: dt.datetime) -> None:
-        """Overwrite this run's partition of ``table`` and record the write."""
+    def write(self, table: str, run_id: str, df: DataFrame, as_of: dt.datetime, key: str | None = None) -> None:
+        """Overwrite this run's partition of ``table`` and record the write, with the
+        largest value of the surrogate ``key``, which is observed as the rows are written."""
+        seen = Observation()
+        if key:
+            df = df.observe(seen, F.max(key).alias("last_key"))
         df.write.mode("overwrite").parquet(f"{self.table_path(table)}/run={run_id}")
-        self._record(run_id, table, "written", as_of)
+        self._record(run_id, table, "written", as_of, (seen.get["last_key"] or 0) if key else 0)
+
+    def last_key(self, table: str) -> int:
+        """The largest surrogate key in the published rows of a table, or 0, from the log alone."""
+        published = set(self.published_runs())
+        return max((e[5] for e in self.events() if e[0] in published and e[1] == table), default=0)

@@ -26,7 +26,6 @@ VIEWS = {
     "multi_current_doctors": lambda r, s, d: Q.multi_current_view(r),
     "fact_fanout": lambda r, s, d: Q.fanout_view(r),
     "billing_reconciliation": lambda r, s, d: Q.reconciliation_view(r, s, d),
-    "clinical_refresh": lambda r, s, d: Q.clinical_view(r, s, d),
     "staging_reset": lambda r, s, d: s.createDataFrame(
         r.staging_report, "staging_table string, rows_before bigint, rows_after bigint"),
 }
