@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.keys import reuse_key_inputs
+from starforge.operators.keys import reuse_in_scope, reuse_key_inputs
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.schema import WAREHOUSE
@@ -36,7 +36,7 @@ def merge_batch(doctors: DataFrame, allowed: DataFrame, versions: DataFrame, see
                 as_of: dt.datetime, start: int, run: str) -> tuple[DataFrame, DataFrame]:
     """(next history of the names in this batch, pairs first seen in it)."""
     fresh = S.dedup_doctors(S.cleanse_doctors(S.stage_doctors(doctors, as_of), allowed))
-    fresh = fresh.join(seen, ["fullname", "specialty"], "left_anti")
+    fresh = reuse_in_scope(fresh.join(seen, ["fullname", "specialty"], "left_anti"))
     history = _latest(versions.join(fresh.select("fullname").distinct(), "fullname", "left_semi"))
     merged = W.merge_doctors(history.select(WAREHOUSE["dim_doctor"].names), fresh, as_of, start, run)
     pairs = fresh.where(F.col("specialty").isNotNull()).select("fullname", "specialty")
