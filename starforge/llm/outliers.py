@@ -2,13 +2,15 @@
 
 The centre and spread of each group's transformed statistics are estimated by minimum
 covariance determinant: starting from medians, mean and covariance are taken again and
-again over the rows closest to the last estimate, so that junk can't hide by shifting
-them. A document too far from its group's centre, by Mahalanobis distance, is rejected.
+again over the half of the rows closest to the last estimate until they settle, so that
+junk can't hide by shifting them unless it is about half of the group. A document too far from its group's centre, by Mahalanobis distance, is rejected.
 Everything runs on built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_GROUP = 200
-SUBSET = 0.75
-STEPS = 3
+SUBSET = 0.5
+# Estimates have settled when no group's log determinant falls by more than this.
+SETTLED = 0.001
 CUTOFF = 200.0
 # The median of a chi-squared variable with as many degrees of freedom as there are statistics.
 CHI_SQUARED_MEDIAN = 4.351
@@ -115,21 +118,16 @@ def reject_outliers(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     covariance = {
         f"c_{a}_{b}": (F.pow(1.4826 * F.col(f"s_{a}"), 2) if a == b else F.lit(0.0)) for i, a in enumerate(names) for b in names[: i + 1]
     }
-    fits = _whitening(start.withColumns(covariance))
-    for step in range(STEPS + 1):
-        fits.write.parquet(f"{folder}/fits-{step}")
-        fits = spark.read.parquet(f"{folder}/fits-{step}")
+    fits = _stored(_whitening(start.withColumns(covariance)).withColumn("least", F.lit(float("inf"))), f"{folder}/fits-0")
+    for step in count(1):
         apart = grouped.join(fits, "grp").withColumn("d", _distance())
-        if step == STEPS:
-            break
         near = apart.groupBy("grp").agg(F.percentile_approx("d", SUBSET).alias("most"))
-        inner = apart.join(near, "grp").where("d <= most")
-        fits = _whitening(
-            inner.groupBy("grp").agg(
-                *[F.avg(x).alias(f"m_{x}") for x in names],
-                *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]],
-            )
-        )
+        last = fits.select("grp", F.least("least", "log_det").alias("least"))
+        fits = _stored(_fitted(apart.join(near, "grp").where("d <= most")).join(last, "grp"), f"{folder}/fits-{step}")
+        # A step never raises the determinant, apart from rounding, and it has a lower bound.
+        if fits.where(F.col("log_det") < F.col("least") - SETTLED).isEmpty():
+            break
+    apart = grouped.join(fits, "grp").withColumn("d", _distance())
     scale = apart.groupBy("grp").agg((CHI_SQUARED_MEDIAN / F.greatest(F.percentile_approx("d", 0.5), F.lit(0.1))).alias("scale"))
     judged = grouped.join(fits.join(scale, "grp"), "grp", "left").select(
         "row_id", (_distance() * F.least("scale", F.lit(1.0))).alias("distance")
@@ -141,6 +139,22 @@ def reject_outliers(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _fitted(rows: DataFrame) -> DataFrame:
+    """The mean and whitening of each group's rows."""
+    names = list(LEAST_SPREAD)
+    return _whitening(
+        rows.groupBy("grp").agg(
+            *[F.avg(x).alias(f"m_{x}") for x in names],
+            *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]],
+        )
+    )
+
+
 def _grouped(rows: DataFrame) -> DataFrame:
     """Name the group (``grp``) that each row is judged in."""
     sizes = rows.groupBy("lang", "source").count()
@@ -158,7 +172,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
 
 
 def _whitening(fits: DataFrame) -> DataFrame:
-    """Add w_a_b, the inverse of the Cholesky factor of each group's covariance."""
+    """Each group's mean, w_a_b (the inverse of its covariance's Cholesky factor) and log_det (of its covariance)."""
     names = list(LEAST_SPREAD)
     for i, a in enumerate(names):
         for b in names[:i]:
@@ -171,7 +185,8 @@ def _whitening(fits: DataFrame) -> DataFrame:
             inner = sum((F.col(f"l_{a}_{k}") * F.col(f"w_{k}_{b}") for k in names[names.index(b) : i]), F.lit(0.0))
             fits = fits.withColumn(f"w_{a}_{b}", -inner / F.col(f"l_{a}_{a}"))
         fits = fits.withColumn(f"w_{a}_{a}", 1 / F.col(f"l_{a}_{a}"))
-    return fits.select("grp", *[f"m_{x}" for x in names], *[f"w_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]])
+    log_det = sum(2 * F.log(f"l_{x}_{x}") for x in names).alias("log_det")
+    return fits.select("grp", log_det, *[f"m_{x}" for x in names], *[f"w_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]])
 
 
 def _distance() -> Column:

@@ -78,6 +78,14 @@ def test_junk_is_an_outlier_in_a_hot_source(spark):
     assert got[2000].base_failed and got[2001].base_failed
 
 
+def test_junk_is_an_outlier_where_it_is_two_fifths(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(3000)]
+    docs = [(i, (" " if i < 360 else " | ").join(rng.choices(words, k=rng.randint(80, 400))), "en", "x") for i in range(600)]
+    got = outliers.reject_outliers(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in got.where("kept").collect()} == set(range(360))
+
+
 RULES = [urls.Rule("allow", "org", "/"), urls.Rule("block", "a.org", "/x/"), urls.Rule("block", "com", "/de/")]
 
 
