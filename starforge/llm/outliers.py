@@ -3,12 +3,15 @@
 The centre and spread of each group's transformed statistics are estimated by minimum
 covariance determinant: starting from medians, mean and covariance are taken again and
 again over the half of the rows closest to the last estimate until they settle, so that
-junk can't hide by shifting them unless it is about half of the group. A document too far from its group's centre, by Mahalanobis distance, is rejected.
+junk can't hide by shifting them unless it is about half of the group. Last, all rows
+near that centre are taken in. A document too far from its group's centre, by Mahalanobis
+distance, is rejected.
 Everything runs on built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +27,41 @@ MIN_GROUP = 200
 SUBSET = 0.5
 # Estimates have settled when no group's log determinant falls by more than this.
 SETTLED = 0.001
-CUTOFF = 200.0
-# The median of a chi-squared variable with as many degrees of freedom as there are statistics.
-CHI_SQUARED_MEDIAN = 4.351
+# The share of normally distributed rows that the default cutoff rejects.
+FALSE_REJECTS = 0.001
+# The share of them that the last estimates are taken over.
+INNER = 0.975
 # The least standard deviation of each transformed statistic, so that groups whose rows
-# nearly all agree in one don't reject small deviations.
-LEAST_SPREAD = {"x0": 0.3, "x1": 0.05, "x2": 0.1, "x3": 0.05, "x4": 0.05}
+# nearly all agree in one don't reject small deviations. Most texts repeat nothing, which
+# says little about those that do: the last two are about the usual size of these
+# statistics in prose with a repeated line.
+LEAST_SPREAD = {"x0": 0.3, "x1": 0.05, "x2": 0.1, "x3": 0.2, "x4": 0.07}
+
+
+def _chi_squared(value: float, degrees: int) -> float:
+    """The chance that a chi-squared variable of an odd number of degrees is at most ``value``."""
+    chance, term = math.erf(math.sqrt(value / 2)), math.sqrt(2 * value / math.pi) * math.exp(-value / 2)
+    for k in range(3, degrees + 1, 2):
+        chance -= term
+        term *= value / k
+    return chance
+
+
+def squared_distance(share: float) -> float:
+    """The squared distance that ``share`` of normally distributed rows stay within."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _chi_squared(middle, len(LEAST_SPREAD)) < share else (low, middle)
+    return high
+
+
+def _stretch(share: float) -> float:
+    """How much larger the covariance of all normally distributed rows is than that of the closest ``share``."""
+    return share / _chi_squared(squared_distance(share), len(LEAST_SPREAD) + 2)
+
+
+CUTOFF = squared_distance(1 - FALSE_REJECTS)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -127,11 +159,10 @@ def reject_outliers(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
         # A step never raises the determinant, apart from rounding, and it has a lower bound.
         if fits.where(F.col("log_det") < F.col("least") - SETTLED).isEmpty():
             break
-    apart = grouped.join(fits, "grp").withColumn("d", _distance())
-    scale = apart.groupBy("grp").agg((CHI_SQUARED_MEDIAN / F.greatest(F.percentile_approx("d", 0.5), F.lit(0.1))).alias("scale"))
-    judged = grouped.join(fits.join(scale, "grp"), "grp", "left").select(
-        "row_id", (_distance() * F.least("scale", F.lit(1.0))).alias("distance")
-    )
+    for step, share in enumerate((SUBSET, INNER, INNER)):
+        within = _stretch(share) * squared_distance(INNER)
+        fits = _stored(_fitted(grouped.join(fits, "grp").where(_distance() <= within)), f"{folder}/inner-{step}")
+    judged = grouped.join(fits, "grp", "left").select("row_id", (_distance() / _stretch(INNER)).alias("distance"))
     return (
         rows.join(judged, "row_id", "left")
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))

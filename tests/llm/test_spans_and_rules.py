@@ -86,6 +86,20 @@ def test_junk_is_an_outlier_where_it_is_two_fifths(spark):
     assert {r.doc_id for r in got.where("kept").collect()} == set(range(360))
 
 
+def test_cutoff_rejects_odd_texts_but_not_a_repeated_line(spark):
+    assert abs(outliers.CUTOFF - 20.515) < 0.001
+    rng = random.Random(8)
+    draw = lambda low, high, n: [("".join(rng.choices("abcdefgh", k=rng.randint(low, high)))) for _ in range(n)]
+    docs = [" ".join(draw(2, 9, rng.randint(80, 400))) for _ in range(400)]
+    for _ in range(10):
+        line = " ".join(draw(2, 9, 12))
+        docs.append("\n".join([line, " ".join(draw(2, 9, 60)), line]))
+    docs += [" ".join(draw(8, 11, 200)) for _ in range(10)]
+    rows = [(i, text, "en", "x") for i, text in enumerate(docs)]
+    got = outliers.reject_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in got.where("kept").collect()} == set(range(410))
+
+
 RULES = [urls.Rule("allow", "org", "/"), urls.Rule("block", "a.org", "/x/"), urls.Rule("block", "com", "/de/")]
 
 
