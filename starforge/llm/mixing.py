@@ -4,7 +4,7 @@ Documents are summed by the set of sources they belong to. A minimum-cost flow t
 routes the words of each such pattern to the quotas of its sources. Repeating documents
 costs more with every repetition, so words are repeated only where a quota needs it.
 The flow sees one row per pattern, never a document. Last, each pattern's documents are
-picked in a seeded order until its share is used up.
+picked in a seeded order until none fits into what is left of its share.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from starforge.session import new_job_dir
 
 MAX_REPEATS = 3
 ORDER_BINS = 4096
-TOP_UPS = 4
 
 
 def source_targets(
@@ -149,7 +148,9 @@ def mix_documents(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[
     )
     _pick(rows, spark.createDataFrame(shares)).write.parquet(f"{folder}/picked")
     picked = spark.read.parquet(f"{folder}/picked")
-    extra = F.col("extra") | F.col("row_id").isin(_top_up(picked))
+    added, last = _fill(picked, folder)
+    picked = picked.join(added.withColumn("added", F.lit(True)), "row_id", "left")
+    extra = F.col("extra") | F.col("added").isNotNull() | F.col("row_id").isin(last)
     return Mix(
         picked.select("doc_id", "sources", "size", (F.col("size") * (F.col("uses") + extra.cast("long"))).alias("taken")),
         spark.createDataFrame(
@@ -184,28 +185,40 @@ def _pick(rows: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
-def _top_up(picked: DataFrame) -> list[int]:
-    """Bring each pattern closer to its rest, each time by the document whose size is closest to what is left.
+def _fill(picked: DataFrame, folder: str) -> tuple[DataFrame, list[int]]:
+    """The row_id of further documents, picked again and again until none fits into what is left of its pattern's rest.
 
-    Only the last document may go beyond the rest.
+    Then one more document of each pattern may go beyond the rest, if that comes closer to it;
+    these are returned apart.
     """
     spark = picked.sparkSession
-    taken = F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))
-    left = {r.pattern: r.left for r in picked.groupBy("pattern").agg((F.first("rest") - taken).alias("left")).collect()}
-    added: list[int] = []
-    for beyond in [1] * (TOP_UPS - 1) + [2]:
-        room = spark.createDataFrame(
-            pa.table({"pattern": pa.array(left, pa.string()), "left": pa.array(left.values(), pa.int64())})
-        )
-        best = (
-            picked.where(~F.col("extra") & (F.col("size") > 0) & ~F.col("row_id").isin(added))
-            .join(room, "pattern")
-            .where(F.col("size") <= beyond * F.col("left"))
-            .groupBy("pattern")
-            .agg(F.min(F.struct(F.abs(F.col("left") - F.col("size")), "place", "row_id", "size")).alias("best"))
-            .collect()
-        )
-        for r in best:
-            left[r.pattern] -= r.best["size"]
-            added.append(r.best.row_id)
-    return added
+    taken = F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0)).alias("taken")
+    left = {r.pattern: r.rest - r.taken for r in picked.groupBy("pattern").agg(F.first("rest").alias("rest"), taken).collect()}
+
+    def room() -> DataFrame:
+        columns = {"pattern": pa.array(left, pa.string()), "rest": pa.array(left.values(), pa.int64())}
+        return spark.createDataFrame(pa.table(columns)).withColumn("uses", F.lit(0))
+
+    unused = picked.where(~F.col("extra") & (F.col("size") > 0)).drop("uses", "rest", "extra")
+    waiting, paths = unused, []
+    while True:
+        paths.append(f"{folder}/picked-{len(paths) + 1}")
+        fitting = waiting.join(room(), "pattern").where("size <= rest").drop("uses", "rest")
+        _pick(fitting, room()).write.parquet(paths[-1])
+        more = spark.read.parquet(paths[-1])
+        sums = more.groupBy("pattern").agg(taken).collect()
+        if not sums:
+            break
+        for r in sums:
+            left[r.pattern] -= r.taken
+        waiting = more.where(~F.col("extra")).drop("uses", "rest", "extra")
+    added = spark.read.parquet(*paths).where("extra").select("row_id")
+    last = (
+        unused.join(room(), "pattern")
+        .where("size <= 2 * rest")
+        .join(added, "row_id", "left_anti")
+        .groupBy("pattern")
+        .agg(F.min(F.struct(F.abs(F.col("rest") - F.col("size")), "place", "row_id")).alias("best"))
+        .collect()
+    )
+    return added, [r.best.row_id for r in last]

@@ -69,6 +69,14 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert none.documents.count() == none.targets.count() == 0
 
 
+def test_huge_documents_do_not_block_the_others(spark):
+    rows = [(i, ["a"], 400) for i in range(2500)] + [(3000 + i, ["a"], 1_000_000) for i in range(5)]
+    rows += [(4000 + i, ["b"], 1000) for i in range(3000)]
+    mix = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, sources array<string>, size long"), lambda _: [1, 17])
+    taken = mix.documents.where("sources[0] = 'a'").agg(F.sum("taken")).first()[0]
+    assert abs(taken - 500_000) <= 200
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000])
 def test_slots_are_a_permutation(total):
     assert sorted(shards.slots(np.arange(total), total, key=3)) == list(range(total))
