@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from starforge.llm import contamination, grading, mixing, neardup, queries, shards
 from starforge.session import new_job_dir
 
+SIMILAR_PERCENT = 80
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
@@ -37,9 +39,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group that shares four fifths of its five-word runs."""
     keyed = _keyed(docs)
-    kept = neardup.near_duplicates(_as_ids(keyed)).where("kept").select(F.col("doc_id").alias("_row_key"))
+    kept = neardup.near_duplicates(_as_ids(keyed), SIMILAR_PERCENT).where("kept").select(F.col("doc_id").alias("_row_key"))
     return keyed.join(kept.hint("shuffle_hash"), "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
 
 

@@ -11,8 +11,8 @@ A document's set is its distinct five-word shingles. The work runs in these step
    blocks that run as separate tasks' work.
 5. Take the connected components of the links.
 
-With 25 bands of 5 coordinates, a pair of similarity 0.85 misses every band with a
-probability below one in a million.
+The bands follow from the similarity asked for: a pair that just reaches it misses every
+band with a probability below one in a million.
 """
 
 from __future__ import annotations
@@ -32,12 +32,20 @@ from starforge.session import new_job_dir
 SHINGLE_WORDS = 5
 PERCENT = 85
 BINS = 128
-BANDS, ROWS = 25, 5
+MISSED = 1e-6
 BLOCK = 1024
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands of how many coordinates: the longest bands that miss a linked pair rarely enough."""
+    for rows in range(BINS, 1, -1):
+        if (1 - (percent / 100) ** rows) ** (BINS // rows) < MISSED:
+            return BINS // rows, rows
+    return BINS, 1
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` / 100 similarity.
 
@@ -50,11 +58,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     """
     spark = docs.sparkSession
     folder = new_job_dir(spark, "neardup")
+    bands, width = banding(percent)
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
         "row_key", F.xxhash64("doc_id", "text")
     )
     keyed.mapInArrow(
-        lambda batches: _sketches(batches, size),
+        lambda batches: _sketches(batches, size, bands * width),
         "doc_id long, row_key long, n_shingles long, set_a long, set_b long, sketch binary",
     ).write.parquet(f"{folder}/sketches")
     rows = spark.read.parquet(f"{folder}/sketches")
@@ -68,7 +77,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
         .write.parquet(f"{folder}/classes")
     )
     classes = spark.read.parquet(f"{folder}/classes")
-    members = _bucket_members(classes)
+    members = _bucket_members(classes, bands, width)
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
@@ -97,16 +106,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     )
 
 
-def _bucket_members(classes: DataFrame) -> DataFrame:
+def _bucket_members(classes: DataFrame, bands: int, rows: int) -> DataFrame:
     """Where representatives meet: bucket, block, class_id and row_key.
 
     Buckets with the same members count once. A bucket of more than BLOCK members is
     dealt over blocks so that any two members share one.
     """
-    width = 2 * ROWS
+    width = 2 * rows
     band = F.explode(
         F.transform(
-            F.sequence(F.lit(0), F.lit(BANDS - 1)),
+            F.sequence(F.lit(0), F.lit(bands - 1)),
             lambda i: F.xxhash64(i, F.substring(F.col("sketch"), i * width + 1, F.lit(width))),
         )
     )
@@ -167,14 +176,14 @@ def sketch(items: np.ndarray) -> np.ndarray:
     return best
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], size: int, coordinates: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         count, set_a, set_b, sketched = [], [], [], []
         for items in shingle_sets(batch.column("text"), size):
             count.append(len(items))
             set_a.append(mix(items ^ _SEEDS[0]).sum(dtype=np.uint64))
             set_b.append(mix(items ^ _SEEDS[1]).sum(dtype=np.uint64))
-            sketched.append(mix(sketch(items)[: BANDS * ROWS]).astype(np.uint16).tobytes() if len(items) else b"")
+            sketched.append(mix(sketch(items)[:coordinates]).astype(np.uint16).tobytes() if len(items) else b"")
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),

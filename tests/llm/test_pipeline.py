@@ -1,6 +1,16 @@
 """The corpus pipeline over small tables with odd rows."""
 
 import corpus_pipeline
+from starforge.llm.neardup import banding
+
+
+def test_copies_that_share_four_fifths_are_one_group(spark):
+    words = [f"w{i}" for i in range(100)]
+    # Two changed words leave 86 of 106 five-word runs in common, three leave 81 of 111.
+    texts = [" ".join("new" + w if i in changed else w for i, w in enumerate(words)) for changed in ((), (30, 60), (20, 50, 80))]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert corpus_pipeline.one_of_each_group(spark, docs, "").count() == 2
+    assert banding(85) == (25, 5) and banding(80) == (32, 4)
 
 
 def test_stages_keep_columns_and_write_every_document(spark, odd_dir):
