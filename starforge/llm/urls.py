@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from starforge.llm.words import BASE, mix, pieces
 
 ORDER = 5
-LOG_SLOTS = 20
 BACKOFF = 2.0
 MISJUDGED = 0.02
 
@@ -66,16 +65,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     parted = parted.withColumn("ruled", deciding_rule(F.col("host"), F.col("path"), rules))
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     known = parted.where("ruled is not null").select("url", (F.col("ruled.verdict") == "allow").alias("accepted"))
-    slots = (
+    table = (
         known.where(~held_out)
-        .mapInArrow(_counted, "slot int, accepted long, rejected long")
-        .groupBy("slot")
+        .mapInArrow(_counted, "key long, accepted long, rejected long")
+        .groupBy("key")
         .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
         .toArrow()
     )
-    counts = np.zeros((2, 1 << LOG_SLOTS), np.float32)
-    for row, name in zip(counts, ("rejected", "accepted"), strict=True):
-        row[slots["slot"].to_numpy()] = slots[name].to_numpy()
+    keys = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    counts = Counts(keys[order], np.stack([table[name].to_numpy()[order].astype(np.float32) for name in ("rejected", "accepted")]))
     shared = spark.sparkContext.broadcast(counts)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,40 +100,50 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the slots of every byte's context, and of the context with the byte.
+    """For each order, the 64-bit keys of every byte's context, and of the context with the byte.
 
     Bytes before the start of a URL read as 0.
     """
     at = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
     context = np.zeros(len(data), np.uint64)
     codes = data.astype(np.uint64) + np.uint64(1)
-    space = np.uint64((1 << LOG_SLOTS) - 1)
     for order in range(ORDER + 1):
         if order:
             earlier = np.concatenate([np.zeros(order, np.uint64), codes])[: len(data)]
             context = context * np.uint64(BASE) + np.where(at >= order, earlier, np.uint64(0))
         salted = mix(context + np.uint64(order << 32))
-        yield (salted & space).astype(np.int64), (mix(salted ^ codes) & space).astype(np.int64)
+        yield salted, mix(salted ^ codes)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each slot occurs in accepted and in rejected URLs."""
-    held = np.zeros((2, 1 << LOG_SLOTS), np.int64)
+    """How often each key occurs in accepted and in rejected URLs; a key can come in several rows."""
     for batch in batches:
         accepted = batch.column("accepted").to_numpy(zero_copy_only=False).astype(bool)
         for first, data, bounds in pieces(batch.column("url")):
             own = np.repeat(accepted[first : first + len(bounds) - 1], np.diff(bounds))
             for pair in _grams(data, bounds):
-                for slot in pair:
-                    held[1] += np.bincount(slot[own], minlength=held.shape[1])
-                    held[0] += np.bincount(slot[~own], minlength=held.shape[1])
-    used = np.flatnonzero(held.any(0))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int32)), pa.array(held[1, used]), pa.array(held[0, used])], ["slot", "accepted", "rejected"]
-    )
+                for keys in pair:
+                    found, place, total = np.unique(keys, return_inverse=True, return_counts=True)
+                    taken = np.bincount(place[own], minlength=len(found))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found.view(np.int64)), pa.array(taken), pa.array(total - taken)], ["key", "accepted", "rejected"]
+                    )
+
+
+class Counts(NamedTuple):
+    """Sorted keys, and how often each occurs in rejected and in accepted URLs."""
+
+    keys: np.ndarray
+    found: np.ndarray
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros((2, len(keys)), np.float32)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.found[:, at], np.float32(0))
 
 
-def _score(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _score(data: np.ndarray, bounds: np.ndarray, counts: Counts) -> np.ndarray:
     """Each URL's mean log ratio of the two models.
 
     Each order's estimate leans on the next lower order as if it had been seen BACKOFF
@@ -142,6 +151,6 @@ def _score(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.ndarr
     """
     chance = np.full((2, len(data)), 1 / 256)
     for context, gram in _grams(data, bounds):
-        chance = (counts[:, gram] + BACKOFF * chance) / (np.maximum(counts[:, context], counts[:, gram]) + BACKOFF)
+        chance = (counts.of(gram) + BACKOFF * chance) / (counts.of(context) + BACKOFF)
     sums = np.concatenate([[0.0], np.cumsum(np.log(chance[1]) - np.log(chance[0]))])
     return np.diff(sums[bounds]) / np.maximum(np.diff(bounds), 1)

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from starforge.llm import outliers, pii, urls
 
 PATTERNS = {
@@ -123,6 +125,20 @@ def test_longest_rule_decides(spark):
     assert urls.judge_urls(pages.limit(0), RULES).collect() == []
 
 
+def test_every_run_of_characters_is_counted_apart():
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz/.", k=40)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"url": texts, "accepted": [i % 2 == 0 for i in range(1000)]})
+    runs = set()
+    for text in texts:
+        padded = "\0" * 5 + text
+        for k in range(5, len(padded)):
+            for order in range(6):
+                runs |= {(order, padded[k - order : k]), (order, padded[k - order : k], padded[k])}
+    counted = pa.Table.from_batches(urls._counted(iter([batch])))
+    assert len(set(counted.column(0).to_pylist())) == len(runs)
+
+
 def test_models_tell_rejected_urls(spark):
     rng = random.Random(4)
     host = lambda letters: "".join(rng.choices(letters, k=8))
