@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, grading, language, mixing, neardup, outliers, pii, shards, urls
+from starforge.llm import audit, contamination, embeddings, grading, language, mixing, neardup, outliers, periodic, pii, shards, urls
 from starforge.session import new_job_dir
 
 
@@ -118,3 +118,35 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def _places(spans: Column) -> Column:
     """Spans as kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its longest one, and digests of all runs and of the collapsed text."""
+    found = periodic.periodic_runs(docs)
+    order = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_max(order)
+    start, length, period = -longest["start"], longest["length"], -longest["period"]
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vectors of its label each vector is close to, and the group that such links form."""
+    return embeddings.similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source in every order, good and toxic documents apart."""
+    flags = audit.failed_filters(_table(spark, data_dir, "documents"), F.coalesce("source", F.lit("")))
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id")
+    known = labels.agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    return audit.audit_filters(flags.join(known, "doc_id", "left"), "ABCDE", "part", ["good", "toxic"])
