@@ -100,93 +100,75 @@ def cover_tree(points: np.ndarray, ids: np.ndarray, copies: np.ndarray, cosine:
     return Tree(points[order], ids[order], copies[order], np.array(nodes, _NODE))
 
 
-def linked_pairs(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Descend two trees together, or one with itself (``a is b``).
+def links_to(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Descend two trees together, or one with itself.
 
-    Returns the ids of all vectors with a link, how many vectors each links to (copies counted,
-    without its own), and a vector that it is connected with, the same one for all connected ones.
+    Returns how many vectors of ``b`` each vector of ``a`` is linked with, copies and, in the same
+    tree, itself counted, and for each ball of ``b`` and then of ``a`` the first ball that links
+    connect it with, so that one of ``a`` with any link is led to ``b``. Only balls without further
+    ones below them are connected.
     """
     linked = np.sqrt(2 - 2 * cosine)
-    same = a is b
-    sides = (a,) if same else (a, b)
-    shift = 0 if same else len(a.nodes)
-    group = np.arange(shift + len(b.nodes))
-    # Links over stretches of vectors are kept as differences: added where one starts, taken off where it stops.
-    steps = [np.zeros(len(t.points) + 1, np.int64) for t in sides]
-    weight = [np.concatenate([[0], np.cumsum(t.copies)]) for t in sides]
-
-    def link(x: np.ndarray, y: np.ndarray) -> None:
-        """Link all vectors of the balls ``x`` of the first tree with all of ``y`` of the second."""
-        for t, s, own, other, theirs in ((a, 0, x, y, b), (b, -1, y, x, a)):
-            found = theirs.nodes[other]
-            more = weight[-1 - s][found["stop"]] - weight[-1 - s][found["start"]]
-            np.add.at(steps[s], t.nodes["start"][own], more)
-            np.add.at(steps[s], t.nodes["stop"][own], -more)
-        join(x, y)
-
-    def add_each(step: np.ndarray, start: int, more: np.ndarray) -> None:
-        step[start : start + len(more)] += more.astype(np.int64)
-        step[start + 1 : start + 1 + len(more)] -= more.astype(np.int64)
+    copies = np.concatenate([[0], np.cumsum(b.copies)])
+    weight = copies[b.nodes["stop"]] - copies[b.nodes["start"]]
+    shift = 0 if a is b else len(b.nodes)
+    group = np.arange(shift + len(a.nodes))
+    found = np.zeros(len(a.points), np.int64)
+    # What all vectors of a ball have in common: added where the ball starts, taken off where it stops.
+    steps = np.zeros(len(a.points) + 1, np.int64)
 
     def join(x: np.ndarray, y: np.ndarray) -> None:
-        """Put the balls ``x`` of the first tree into one group with those ``y`` of the second."""
         nonlocal group
-        y = y + shift
+        x = x + shift
         while (apart := group[x] != group[y]).any():
             x, y = x[apart], y[apart]
-            low, high = np.minimum(group[x], group[y]), np.maximum(group[x], group[y])
-            np.minimum.at(group, high, low)
+            np.minimum.at(group, np.maximum(group[x], group[y]), np.minimum(group[x], group[y]))
             while (group[group] != group).any():
                 group = group[group]
 
-    todo = [(0, 0)]
+    todo = [(0, np.array([0]))]
     while todo:
-        i, j = todo.pop()
-        p, q = a.nodes[i], b.nodes[j]
-        if p["last"] == q["last"] == 0:
-            if same and i == j:
-                continue
-            for at in range(p["start"], p["stop"], TILE):
-                rows = slice(at, min(at + TILE, p["stop"]))
-                near = a.points[rows] @ b.points[q["start"] : q["stop"]].T >= cosine
-                if near.any():
-                    add_each(steps[0], rows.start, near @ b.copies[q["start"] : q["stop"]].astype(float))
-                    add_each(steps[-1], q["start"], a.copies[rows].astype(float) @ near)
-                    join(np.array([i]), np.array([j]))
+        i, others = todo.pop()
+        ball, rivals = a.nodes[i], b.nodes[others]
+        ends = rivals["last"] == 0
+        if ball["last"] == 0 and ends.all():
+            # Neither can be split further, and the bounds leave the answer open.
+            theirs = _ranges(rivals["start"], rivals["stop"])
+            first = np.concatenate([[0], np.cumsum(rivals["stop"] - rivals["start"])[:-1]])
+            for at in range(ball["start"], ball["stop"], TILE):
+                rows = slice(at, min(at + TILE, ball["stop"]))
+                near = a.points[rows] @ b.points[theirs].T >= cosine
+                found[rows] += (near @ b.copies[theirs].astype(float)).astype(np.int64)
+                met = others[np.logical_or.reduceat(near.any(0), first)]
+                join(np.full(len(met), i), met)
             continue
-        xs = np.arange(p["first"], p["last"]) if p["last"] else np.array([i])
-        ys = np.arange(q["first"], q["last"]) if q["last"] else np.array([j])
+        xs = np.arange(ball["first"], ball["last"]) if ball["last"] else np.array([i])
+        ys = np.concatenate([others[ends], _ranges(rivals["first"][~ends], rivals["last"][~ends])])
+        theirs = b.nodes[ys]
+        centres = b.points[theirs["start"]].T
         for at in range(0, len(xs), TILE):
             x = xs[at : at + TILE]
-            own, other = a.nodes[x], b.nodes[ys]
-            likeness = a.points[own["start"]] @ b.points[other["start"]].T
-            apart = np.sqrt(np.maximum(2 - 2 * likeness, 0))
-            reach = own["radius"][:, None] + other["radius"]
-            near = apart <= reach + linked + SLACK
-            if same and i == j:
-                near &= (x[:, None] < ys) | (x[:, None] == ys) & (other["last"] > 0)
-            ends = (own["last"] == 0)[:, None] & (other["last"] == 0)
-            single = ends & (own["stop"] - own["start"] == 1)[:, None] & (other["stop"] - other["start"] == 1)
-            whole = near & np.where(single, likeness >= cosine, ends & (apart + reach <= linked - SLACK))
-            u, v = np.nonzero(whole)
-            link(x[u], ys[v])
-            u, v = np.nonzero(near & ~whole & ~single)
-            todo += zip(x[u].tolist(), ys[v].tolist(), strict=True)
-
-    ids, counts, roots = [], [], []
-    for t, step, before in zip(sides, steps, (0, shift), strict=False):
-        ends = np.flatnonzero(t.nodes["last"] == 0)
-        ends = ends[np.argsort(t.nodes["start"][ends])]
-        size = t.nodes["stop"][ends] - t.nodes["start"][ends]
-        found = np.cumsum(step[:-1])
-        if same:
-            found += np.repeat(np.add.reduceat(t.copies, t.nodes["start"][ends]), size) - t.copies
-        own = group[np.repeat(ends, size) + before]
-        first = np.concatenate([s.ids[s.nodes["start"]] for s in sides])[own]
-        ids.append(t.ids[found > 0])
-        counts.append(found[found > 0])
-        roots.append(first[found > 0])
-    return np.concatenate(ids), np.concatenate(counts), np.concatenate(roots)
+            own = a.nodes[x]
+            likeness = a.points[own["start"]] @ centres
+            u, v = np.nonzero(likeness >= 1 - (own["radius"][:, None] + (theirs["radius"] + linked + SLACK)) ** 2 / 2)
+            likeness, p, q = likeness[u, v], own[u], theirs[v]
+            single = (p["stop"] - p["start"] == 1) & (q["stop"] - q["start"] == 1)
+            within = np.sqrt(np.maximum(2 - 2 * likeness, 0)) + p["radius"] + q["radius"] <= linked - SLACK
+            whole = np.where(single, likeness >= cosine, within & (p["last"] == 0) & (q["last"] == 0))
+            more = np.bincount(u[whole], weight[ys[v[whole]]], len(x)).astype(np.int64)
+            steps[own["start"]] += more
+            np.subtract.at(steps, own["stop"], more)
+            join(x[u[whole]], ys[v[whole]])
+            u, v = u[~whole & ~single], v[~whole & ~single]
+            cuts = np.flatnonzero(np.diff(u, prepend=-1))
+            todo += [(x[u[k]], ys[part]) for k, part in zip(cuts, np.split(v, cuts[1:]), strict=False)]
+    return found + np.cumsum(steps[:-1]), group
+
+
+def _ranges(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its stop, one range after the other."""
+    size = (stop - start).astype(np.int64)
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLOCK) -> DataFrame:
@@ -251,7 +233,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLO
         .withColumn("root", F.coalesce("component", "class_id"))
     )
     least = rooted.groupBy("root").agg(F.min("vec_id").alias("component_id"))
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    n_links = F.col("links") - 1
     found = rooted.join(least, "root").select("key", n_links.alias("n_links"), "component_id")
     return (
         rows.select("vec_id", "key")
@@ -298,7 +280,14 @@ def _unpacked(packed: bytes) -> Tree:
 
 
 def _descended(table: pa.Table, cosine: float) -> pa.Table:
-    """Links between two trees, or within one where a pair has only one row."""
+    """Links between two trees, or within one where a pair has only one row, and a vector each one is connected with."""
     trees = [_unpacked(packed.as_py()) for packed in table["tree"]]
-    ids, links, roots = linked_pairs(trees[0], trees[-1], cosine)
-    return pa.table({"class_id": ids, "links": links, "root": roots})
+    found = []
+    for own, other in (trees, trees[::-1]) if len(trees) == 2 else (trees * 2,):
+        links, group = links_to(own, other, cosine)
+        ends = np.flatnonzero(own.nodes["last"] == 0)
+        ends = ends[np.argsort(own.nodes["start"][ends])]
+        centre = np.concatenate([t.ids[t.nodes["start"]] for t in ([own] if own is other else [other, own])])
+        root = np.repeat(centre[group[-len(own.nodes) :][ends]], own.nodes["stop"][ends] - own.nodes["start"][ends])
+        found.append(pa.table({"class_id": own.ids, "links": links, "root": root}).filter(pa.array(links > 0)))
+    return pa.concat_tables(found)
