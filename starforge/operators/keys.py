@@ -57,11 +57,27 @@ def reuse_in_scope(df: DataFrame) -> DataFrame:
 
 
 def counted_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """Order-preserving bucket of an integer key. There are about as many buckets as
-    ``df`` has ``rows_per_bucket`` rows, however far apart the keys lie."""
-    low, high, rows = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // (rows // rows_per_bucket + 1)))
-    return F.floor((F.col(order_col) - F.lit(low or 0)) / F.lit(width))
+    """Order-preserving bucket of an integer key, of about ``rows_per_bucket`` rows each.
+
+    The buckets are bounded by approximate quantiles of the key, so it doesn't matter how the keys
+    are spread: a stray one far from the others shares its bucket with its neighbours."""
+    buckets = df.agg(F.count(order_col)).first()[0] // rows_per_bucket + 1
+    if buckets == 1:
+        return F.lit(0)
+    shares = [k / buckets for k in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(order_col, shares, max(10_000, 20 * buckets))).first()[0]
+    return _bounds_below(F.col(order_col), sorted(set(bounds)))
+
+
+def _bounds_below(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` lie below ``value``, found by halving."""
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    known = F.lit(bounds)
+
+    def further(below: Column, step: Column) -> Column:
+        return F.when(F.get(known, below + step - 1) < value, below + step).otherwise(below)
+
+    return F.aggregate(F.lit(steps), F.lit(0), further)
 
 
 def distinct_keys(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:

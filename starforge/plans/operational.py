@@ -81,7 +81,7 @@ def load_summary(stored: dict[str, DataFrame]) -> list[tuple[str, int, int, int]
 
 
 def export_tables(tables: dict[str, DataFrame], csv_dir: str) -> dict[str, str]:
-    """Write each operational table as a headed CSV dataset in serial-key order,
+    """Write each operational table as one headed CSV file in serial-key order,
     serial key dropped. Returns the path of each."""
     paths = {}
     for name, df in tables.items():

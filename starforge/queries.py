@@ -413,8 +413,8 @@ def _roundtrip_equal(table: DataFrame, back: DataFrame, spec) -> bool:
 
 
 def csv_export(spark, data_dir):
-    """Write the eight operational tables as headed CSV datasets and check
-    that each reads back to the same rows in the same order."""
+    """Write each operational table as one headed CSV file and check
+    that it reads back to the same rows in the same order."""
     from starforge.plans.operational import export_tables
     from starforge.sources.csv import read_csv
 
@@ -503,7 +503,7 @@ def generate_dependents(spark, data_dir):
 
 def synthetic_hospital_data(spark, data_dir):
     """Generate all eight tables at the given tables' sizes, write them as
-    landing CSV datasets, and count rows and orphans."""
+    landing CSV files, and count rows and orphans."""
     from starforge.plans import synthetic
     from starforge.plans.operational import export_tables
 

@@ -35,6 +35,15 @@ def test_sparse_ids_need_few_buckets(spark):
     assert all(r.k == r.src // (1 << 30) + 1 for r in out)
 
 
+def test_stray_and_clustered_ids_fill_buckets_evenly(spark):
+    df = spark.range(10_000).select(F.when(F.col("id") == 9999, 10**15).otherwise(F.pow("id", F.lit(3)).cast("long")).alias("src"))
+    bucket = counted_bucket(df, "src", rows_per_bucket=1000)
+    sizes = [r["count"] for r in df.groupBy(bucket.alias("b")).count().collect()]
+    assert len(sizes) == 11 and max(sizes) < 2 * 10_000 / 11
+    out = assign_keys(df, "k", order_by=["src"], bucket=bucket).orderBy("src").collect()
+    assert [r.k for r in out] == list(range(1, 10_001))
+
+
 def test_distinct_keys_of_a_heavy_fanout(spark):
     # One source row (5) fans out to 5000 rows; the others to one to three.
     rows = [(src, p) for src in range(100) for p in range(5000 if src == 5 else 1 + src % 3)]
