@@ -22,13 +22,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.operators.keys import reuse_key_inputs
 from starforge.plans import warehouse as W
-from starforge.plans.schema import SNAPSHOT_TABLES, WAREHOUSE, WAREHOUSE_TABLES
+from starforge.plans.schema import OPERATIONAL, SNAPSHOT_TABLES, WAREHOUSE, WAREHOUSE_TABLES
 from starforge.plans.staging import Staging, build_staging, seed_allow_list
 from starforge.sources.tables import Warehouse, run_id_for
 
@@ -62,6 +64,25 @@ class RefreshResult:
         return [(t, self.table(t).count()) for t in WAREHOUSE_TABLES]
 
 
+# Staged tables whose rows may wait, with the source, the table they load and their key there.
+WAITING_TABLES = {
+    "appointment": ("appointments", "dim_appointment", "appointment_src"),
+    "billing": ("billing", "fact_billing", "billing_src"),
+    "feedback": ("appointmentfeedback", "fact_satisfaction", "feedback_src"),
+}
+
+
+def waiting_rows_loaded(wh: Warehouse, waited: str, loaded: str) -> DataFrame:
+    """For every row that run ``waited`` left waiting, how many rows it gave in run ``loaded``."""
+    found = []
+    for name, (source, table, key) in WAITING_TABLES.items():
+        rows = wh.read_run(f"waiting_{name}", waited, T.StructType([T.StructField("src_ord", T.LongType())]))
+        given = wh.read_run(table, loaded, WAREHOUSE[table]).groupBy(F.col(key).alias("src_ord")).agg(F.count("*").alias("n"))
+        loads = F.coalesce("n", F.lit(0)).alias("loaded_rows")
+        found.append(rows.join(given, "src_ord", "left").select(F.lit(source).alias("source_table"), F.col("src_ord").alias("src_id"), loads))
+    return reduce(DataFrame.unionByName, found)
+
+
 def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {t: wh.read(t, WAREHOUSE[t], snapshot=t in SNAPSHOT_TABLES) for t in WAREHOUSE_TABLES}
 
@@ -73,6 +94,7 @@ def refresh_warehouse(
     as_of: dt.datetime,
     stop_after: str | None = None,
     report_staging: bool = False,
+    keep_waiting: bool = False,
 ) -> RefreshResult:
     """Run (or resume) one refresh at ``as_of`` from ``source`` into ``wh``.
 
@@ -80,7 +102,9 @@ def refresh_warehouse(
     used to start the allow-list of an empty warehouse) to DataFrames.
     ``stop_after`` ends the run right after writing that table, unpublished,
     as a stopped run would. ``report_staging`` counts staging rows before the
-    final reset.
+    final reset. With ``keep_waiting``, appointments, bills and feedback whose patient
+    or doctor isn't known yet are stored and join the next such run after its
+    cleansing, instead of being dropped for good.
     """
     run_id = run_id_for(as_of)
     if wh.is_published(run_id):
@@ -117,6 +141,11 @@ def refresh_warehouse(
         return RefreshResult(run_id, wh)
 
     stg = build_staging(source, allowed, as_of)
+    if keep_waiting:
+        for name in WAITING_TABLES:
+            staged = getattr(stg, name)
+            setattr(stg, name, staged.unionByName(wh.read(f"waiting_{name}", staged.schema, snapshot=True)))
+    stg = stg.stored(wh, run_id, as_of)
 
     step("dim_specialty", lambda: W.new_specialties(stored["dim_specialty"], stg.doctor, wh.last_key("dim_specialty")))
     if after("dim_specialty"):
@@ -173,12 +202,52 @@ def refresh_warehouse(
     if after("fact_satisfaction"):
         return RefreshResult(run_id, wh)
 
+    if keep_waiting:
+        waiting = {f"waiting_{name}": W.unmatched_rows(getattr(stg, name), dim_patient, doctors) for name in WAITING_TABLES}
+        wh.write_together(waiting, run_id, as_of)
     wh.publish(run_id, as_of)
     result = RefreshResult(run_id, wh, staging=stg)
-    result.staging_report = stg.reset(count=report_staging)
+    result.staging_report = stg.reset(wh, run_id, count=report_staging)
     return result
 
 
+def unread_ranges(source: dict[str, DataFrame], wh: Warehouse, run_id: str) -> dict[str, tuple[int, int]]:
+    """For each source table with a serial key, the last key read by published runs and the last
+    one that this run is to read. An unfinished run keeps the range it started with."""
+    since, begun = wh.read_marks(), wh.read_by(run_id)
+    ranges = {}
+    for table, df in source.items():
+        if table in OPERATIONAL:
+            low = since.get(table, 0)
+            high = begun[table] if begun else df.agg(F.max(OPERATIONAL[table].serial)).first()[0]
+            ranges[table] = (low, max(low, high or 0))
+    return ranges
+
+
+def refresh_incremental(spark: SparkSession, source: dict[str, DataFrame], wh: Warehouse, as_of: dt.datetime) -> RefreshResult:
+    """Run (or resume) a refresh from the source rows that no earlier incremental one has read.
+
+    The commit log holds the largest serial key read of each source table. Only rows above it are
+    read, and the filter reaches the scan. Rows that arrive while the run works are left to the next
+    one, and rows whose patient or doctor isn't known yet wait until one brings them. Without new rows nothing is written and the run is not published. Serial keys have to
+    be positive and become visible in increasing order. Rows that a plain refresh loaded are not
+    marked, so feed a warehouse by one of the two.
+    """
+    run_id = run_id_for(as_of)
+    if wh.is_published(run_id):
+        return RefreshResult(run_id, wh)
+    ranges = unread_ranges(source, wh, run_id)
+    if all(low == high for low, high in ranges.values()) and wh.published_runs():
+        return RefreshResult(run_id, wh)
+    if not wh.read_by(run_id):
+        wh.mark_read(run_id, {table: high for table, (_, high) in ranges.items()}, as_of)
+    fresh = dict(source)
+    for table, (low, high) in ranges.items():
+        serial = F.col(OPERATIONAL[table].serial)
+        fresh[table] = source[table].where((serial > low) & (serial <= high))
+    return refresh_warehouse(spark, fresh, wh, as_of, keep_waiting=True)
+
+
 def read_sources(spark: SparkSession, sf_dir: str, tables=None, where: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Operational tables stored as ``<dir>/<table>.parquet``; ``where`` filters
     a table by a SQL predicate (pushed into the scan)."""

@@ -2,14 +2,16 @@
 
 Staging is a full, unfiltered extract renamed to staging names, stamped with the
 run clock (``last_modified``) and carrying the source serial key as ``src_ord``
-(arrival order). It stays lazy: Catalyst fuses each extract with its cleansing
-filter into the Parquet scan, pushing the filters and pruning columns.
+(arrival order). Catalyst fuses each extract with its cleansing filter into the
+Parquet scan. A refresh stores the result for as long as it works: its later steps
+read the staged rows, a stopped run leaves them to look into, and a finished one
+deletes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from starforge.functions.columns import as_of_date, as_of_timestamp, months_befo
 from starforge.operators.cleanse import keep_first
 from starforge.operators.load import insert_ignore
 from starforge.plans.schema import SEED_SPECIALTIES
-from starforge.session import empty_table
+from starforge.sources.tables import Warehouse
 
 
 def _stamp(as_of: dt.datetime):
@@ -192,25 +194,26 @@ class Staging:
     insurance: DataFrame
     feedback: DataFrame
 
-    NAMES = ("stg_doctor", "stg_patient", "stg_billing", "stg_appointment", "stg_insurance", "stg_feedback")
-
     def tables(self) -> dict[str, DataFrame]:
-        return dict(
-            zip(
-                self.NAMES,
-                (self.doctor, self.patient, self.billing, self.appointment, self.insurance, self.feedback),
-            )
-        )
-
-    def reset(self, count: bool = False) -> list[tuple[str, int, int]]:
-        """Empty every staging table, keeping its schema. With ``count``, report
+        return {f"stg_{f.name}": getattr(self, f.name) for f in fields(self)}
+
+    def stored(self, wh: Warehouse, run_id: str, as_of: dt.datetime) -> Staging:
+        """The same tables, written to the run's partitions. A resumed run finds those it wrote
+        before it stopped, so a source that has changed since doesn't mix with them."""
+        tables = self.tables()
+        if not wh.written_tables(run_id).issuperset(tables):
+            wh.write_together(tables, run_id, as_of)
+        return Staging(*[wh.read_run(name, run_id, df.schema) for name, df in tables.items()])
+
+    def reset(self, wh: Warehouse, run_id: str, count: bool = False) -> list[tuple[str, int, int]]:
+        """Delete the run's staged rows; the tables stay, without rows. With ``count``, report
         each table's rows before and after (two small jobs per table)."""
         report = []
         for name, df in self.tables().items():
             before = df.count() if count else -1
-            empty = empty_table(df.sparkSession, df.schema)
-            setattr(self, name.removeprefix("stg_"), empty)
-            report.append((name, before, empty.count() if count else 0))
+            wh.drop_run(name, run_id)
+            setattr(self, name.removeprefix("stg_"), wh.read_run(name, run_id, df.schema))
+            report.append((name, before, self.tables()[name].count() if count else 0))
         return report
 
 

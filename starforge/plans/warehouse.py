@@ -64,6 +64,17 @@ def doctors_by_name(doctors: DataFrame, name: str) -> DataFrame:
     return doctors.select("doctor_id", F.col("src_ord").alias("doctor_src"), F.col("fullname").alias(name))
 
 
+def unmatched_rows(staged: DataFrame, dim_patient: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Staged rows whose patient or current doctor is not in the dimensions (a NULL is in none).
+    Patients match by name and birth date, or by name alone where the rows have no birth date."""
+    person = [c for c in ("patient_fullname", "patient_birthdate") if c in staged.columns]
+    patients = patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate")
+    known_patients = patients.select(*person).distinct().withColumn("_patient", F.lit(True))
+    known_doctors = doctors_by_name(doctors, "doctor_fullname").select("doctor_fullname").distinct().withColumn("_doctor", F.lit(True))
+    marked = staged.join(known_patients, person, "left").join(known_doctors, "doctor_fullname", "left")
+    return marked.where("_patient is null or _doctor is null").select(*staged.columns)
+
+
 def new_insurance(stg_insurance: DataFrame, dim_patient: DataFrame, start: int) -> DataFrame:
     """Policies with the key of each patient of the same name and birth date."""
     matched = stg_insurance.join(
@@ -115,22 +126,23 @@ def appointment_matches(stg_billing: DataFrame, dim_appointment: DataFrame, dim_
     """Per cleansed bill: how many stored appointments share its patient name and
     birth date, current doctor name and date, and the one with the lowest source id.
 
-    Appointments are pre-aggregated by that key before the left join, so every
-    bill yields exactly one row.
+    The distinct keys of the bills are looked up first, so only appointments that some
+    bill of the batch matches are grouped, however many are stored. Each key is
+    aggregated before the left join, so every bill yields exactly one row.
     """
+    key = ["patient_fullname", "patient_birthdate", "doctor_fullname", "appointment_date"]
     appts = (
-        dim_appointment.select("appointment_id", "appointment_src", "patient_id", "doctor_id", "appointment_date")
+        stg_billing.select(*key)
+        .dropna()
+        .distinct()
+        .join(patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"), key[:2])
+        .join(doctors_by_name(doctors, "doctor_fullname"), "doctor_fullname")
+        .select(*key, "patient_id", "doctor_id")
         .join(
-            dim_patient.select(
-                "patient_id",
-                F.col("fullname").alias("patient_fullname"),
-                F.col("birthdate").alias("patient_birthdate"),
-            ),
-            "patient_id",
+            dim_appointment.select("appointment_id", "appointment_src", "patient_id", "doctor_id", "appointment_date"),
+            ["patient_id", "doctor_id", "appointment_date"],
         )
-        .join(doctors.select("doctor_id", F.col("fullname").alias("doctor_fullname")), "doctor_id")
     )
-    key = ["patient_fullname", "patient_birthdate", "doctor_fullname", "appointment_date"]
     by_key = appts.groupBy(*key).agg(
         F.count(F.lit(1)).alias("match_count"),
         F.min(F.struct("appointment_src", "patient_id", "doctor_id", "appointment_id")).alias("_first"),

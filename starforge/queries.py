@@ -18,7 +18,7 @@ from starforge.plans import clinical, money, patients, quality, reports
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.refresh import RefreshResult, read_sources, refresh_warehouse
-from starforge.plans.schema import OPERATIONAL, WAREHOUSE
+from starforge.plans.schema import OPERATIONAL, WAREHOUSE, WAREHOUSE_TABLES
 from starforge.session import DEFAULT_AS_OF, empty_table, new_job_dir
 from starforge.sources.tables import Warehouse
 
@@ -294,6 +294,23 @@ def warehouse_refresh_rerun(spark, data_dir):
     return _counts_frame(spark, rows, "table_name string, rows_after_first bigint, rows_after_second bigint")
 
 
+def refresh_undo(spark, data_dir):
+    """Refresh twice by mistake, undo the second run, and compare every table with what the first run left."""
+
+    def contents(r: RefreshResult) -> dict[str, tuple]:
+        rows = {t: r.table(t) for t in WAREHOUSE_TABLES}
+        return {t: df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for t, df in rows.items()}
+
+    wh = Warehouse(spark, new_job_dir(spark, "warehouse"))
+    first = contents(refresh_warehouse(spark, read_sources(spark, data_dir), wh, AS_OF))
+    twice = refresh_warehouse(spark, read_sources(spark, data_dir), wh, NEXT_DAY)
+    before = dict(twice.row_counts())
+    wh.undo(twice.run_id, NEXT_DAY)
+    after = contents(twice)
+    rows = [(t, before[t], after[t][0], after[t] == first[t]) for t in WAREHOUSE_TABLES]
+    return _counts_frame(spark, rows, "table_name string, rows_before bigint, rows_after bigint, restored boolean")
+
+
 def dim_doctor_rerun(spark, data_dir):
     """Merge the same deduplicated doctors twice, a day apart, into one history.
     Each run's snapshot is written and read back before the next merge."""

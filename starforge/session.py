@@ -7,7 +7,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,12 +50,10 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet folder, or no rows when nothing was ever written there. Other faults are raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stored_once(df: DataFrame, name: str) -> DataFrame:

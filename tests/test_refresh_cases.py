@@ -2,17 +2,25 @@
 restarts and the exact mean."""
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import mean_of_sums
 from starforge.plans import reports
-from starforge.plans.refresh import refresh_warehouse
-from starforge.plans.schema import OPERATIONAL
+from starforge.plans.refresh import (
+    read_sources,
+    refresh_incremental,
+    refresh_warehouse,
+    unread_ranges,
+    waiting_rows_loaded,
+)
+from starforge.plans.schema import OPERATIONAL, WAREHOUSE
 from starforge.queries import row_counts_view
-from starforge.sources.tables import Warehouse
+from starforge.sources.tables import Warehouse, run_id_for
 
 AS_OF = dt.datetime(2025, 3, 15, 12)
 LATER = dt.datetime(2025, 3, 16, 12)
@@ -154,3 +162,75 @@ def test_top_patients_window_is_inclusive(spark):
 def test_row_counts_view_lists_every_table(spark):
     r = refresh_warehouse(spark, _one_of_each(spark), _wh(spark), AS_OF)
     assert row_counts_view(r).where(F.col("row_count") >= 0).count() == 9
+
+
+def _upto(source, last):
+    return {t: df.where(F.col(OPERATIONAL[t].serial) <= last) if t in OPERATIONAL else df for t, df in source.items()}
+
+
+def test_incremental_refresh_reads_only_new_rows(spark, sf_small):
+    source, wh = read_sources(spark, sf_small), _wh(spark)
+    first = refresh_incremental(spark, _upto(source, 100), wh, AS_OF)
+    marks = wh.read_marks()
+    assert marks["billing"] == 100 and set(marks) == set(source) - {"allowed_specialties"}
+    before = _counts(first)
+    assert _counts(refresh_incremental(spark, _upto(source, 100), wh, LATER)) == before
+    assert wh.published_runs() == [first.run_id]
+
+    second = refresh_incremental(spark, source, wh, LATER)
+    plain = _wh(spark)
+    refresh_warehouse(spark, _upto(source, 100), plain, AS_OF)
+    rest = {t: df.where(F.col(OPERATIONAL[t].serial) > 100) if t in OPERATIONAL else df for t, df in source.items()}
+    want = refresh_warehouse(spark, rest, plain, LATER)
+    waited = {r.src_id for r in waiting_rows_loaded(wh, first.run_id, second.run_id).where("source_table = 'billing'").collect()}
+    keys = lambda r: sorted(f.billing_src for f in r.table("fact_billing").collect() if f.billing_src not in waited)
+    assert keys(second) == keys(want)
+    assert _counts(second)["dim_patient"] == _counts(want)["dim_patient"]
+
+
+def test_stopped_incremental_refresh_keeps_its_range(spark, sf_small):
+    source, wh = read_sources(spark, sf_small), _wh(spark)
+    ranges = unread_ranges(_upto(source, 50), wh, "run")
+    wh.mark_read(run_id_for(AS_OF), {t: high for t, (_, high) in ranges.items()}, AS_OF)
+    refresh_incremental(spark, source, wh, AS_OF)
+    assert wh.read_marks()["patients"] == 50
+
+
+def test_rows_wait_for_their_patient_and_load_once(spark):
+    source, wh = _one_of_each(spark), _wh(spark)
+    late = source | {"patients": source["patients"].limit(0)}
+    runs = [refresh_incremental(spark, late, wh, AS_OF)]
+    assert _counts(runs[0])["fact_billing"] == 0
+    more = spark.createDataFrame([(2, "Dr B", "Neurology", "3", "b@x")], OPERATIONAL["doctors"].schema())
+    runs.append(refresh_incremental(spark, source, wh, LATER))
+    runs.append(refresh_incremental(spark, source | {"doctors": source["doctors"].union(more)}, wh, LATER + dt.timedelta(days=1)))
+    loaded = [sorted(tuple(r) for r in waiting_rows_loaded(wh, a.run_id, b.run_id).collect()) for a, b in zip(runs, runs[1:])]
+    assert loaded == [[("appointmentfeedback", 1, 1), ("appointments", 1, 1), ("billing", 1, 1)], []]
+    assert _counts(runs[2])["fact_billing"] == 1
+
+
+def test_staging_is_kept_by_a_stopped_run_only(spark):
+    source, wh = _one_of_each(spark), _wh(spark)
+    run = refresh_warehouse(spark, source, wh, AS_OF, stop_after="dim_doctor").run_id
+    folder = f"{wh.table_path('stg_billing')}/run={run}"
+    assert spark.read.parquet(folder).count() == 1
+    # The source has changed meanwhile; the resumed run goes on with what it staged.
+    result = refresh_warehouse(spark, source | {"billing": source["billing"].limit(0)}, wh, AS_OF, report_staging=True)
+    assert _counts(result)["fact_billing"] == 1 and not os.path.exists(folder)
+    assert ("stg_billing", 1, 0) in result.staging_report
+
+
+def test_an_undone_run_leaves_no_trace(spark):
+    source, wh = _one_of_each(spark), _wh(spark)
+    first = refresh_warehouse(spark, source, wh, AS_OF)
+    before = {t: first.table(t).collect() for t in WAREHOUSE}
+    changed = source | {"doctors": spark.createDataFrame([(2, "Dr A", "Neurology", "9", "a@x")], OPERATIONAL["doctors"].schema())}
+    second = refresh_warehouse(spark, changed, wh, LATER)
+    assert second.table("dim_doctor").count() == 2
+    with pytest.raises(ValueError):
+        wh.undo(first.run_id, LATER)
+    wh.undo(second.run_id, LATER)
+    for store in (wh, Warehouse(spark, wh.root)):
+        assert {t: store.read(t, WAREHOUSE[t], snapshot=t == "dim_doctor").collect() for t in WAREHOUSE} == before
+    again = refresh_warehouse(spark, changed, wh, LATER)
+    assert again.table("dim_doctor").count() == 2 and again.table("fact_billing").count() == 3
