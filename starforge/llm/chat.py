@@ -12,13 +12,14 @@ import hashlib
 import itertools
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.shards import encoder
+from starforge.llm.shards import encode_text, encoder
 
 START, END = "<|im_start|>", "<|im_end|>"
 START_ID, END_ID = 50257, 50258
@@ -35,6 +36,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1|", text)
 
 
+def escape_role(role: str) -> str:
+    """Escape control strings, and keep the role on one line."""
+    return escape(role).replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def unescape_role(line: str) -> str:
+    return unescape(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], line))
+
+
 def format_conversations(turns: DataFrame, ranks_file: str) -> DataFrame:
     """Tokens of every turn, in order within each conversation.
 
@@ -42,20 +52,20 @@ def format_conversations(turns: DataFrame, ranks_file: str) -> DataFrame:
     turn's first token in its conversation), tokens, and the range of tokens under the loss
     mask, which is empty for other roles. All turns of a conversation lie together, in one
     partition. They are read as a stream, so a long conversation needs no more memory.
-    Nulls in role and text count as empty, line breaks in a role as spaces. Turns with equal
+    Nulls in role and text count as empty. Line breaks and backslashes in a role are escaped. Turns with equal
     numbers, repeated rows too, follow each other by role and text. A null conv_id is a
     conversation of its own.
     """
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode_ordinary
+        encode = partial(encode_text, encoder(ranks_file))
         newline = encode("\n")
         last, total = None, 0
         for batch in batches:
             columns = {name: batch.column(name).to_pylist() for name in batch.schema.names}
             tokens, masks = [], []
             for role, text in zip(columns["role"], columns["text"], strict=True):
-                head = [START_ID, *encode(escape(role.replace("\n", " "))), *newline]
+                head = [START_ID, *encode(escape_role(role)), *newline]
                 body = encode(escape(text))
                 tokens.append([*head, *body, END_ID, *newline])
                 masks.append((len(head), len(head) + len(body) if role == "assistant" else len(head)))
@@ -110,7 +120,7 @@ def read_back(formatted: DataFrame, ranks_file: str) -> DataFrame:
                 end = tokens.index(END_ID)
                 inner, after = decode(tokens[1:end]), decode(tokens[end + 1 :])
                 role, _, text = inner.partition("\n")
-                turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+                turns.update(f"{unescape_role(role)}\n{unescape(text)}\n".encode())
                 masked = unescape(decode(tokens[row["loss_from"] : row["loss_to"]]))
                 loss.update(masked.encode())
                 count += 1

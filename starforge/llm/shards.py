@@ -10,6 +10,7 @@ slots, so a reader that stopped at any slot seeks there and reads on.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -24,7 +25,11 @@ from pyspark.sql import functions as F
 
 from starforge.llm.words import mix
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# The splitter can't take back a step in a very long run of white space. Before a word, where it has
+# to leave the last character to the word, the text is therefore cut there first.
+_WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+_LONG_GAP = re.compile(f"(?<![{_WHITE}])[{_WHITE}]{{10000,}}+(?=.)", re.DOTALL)
 ROUNDS = 6
 
 
@@ -50,6 +55,15 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("shards", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text of any length and any content, without special tokens."""
+    tokens, start = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        tokens += encoding.encode_ordinary(text[start : gap.end() - 1])
+        start = gap.end() - 1
+    return tokens + encoding.encode_ordinary(text[start:])
+
+
 def slots(index: np.ndarray, total: int, key: int) -> np.ndarray:
     """A keyed permutation of the numbers 0 to ``total`` - 1, evaluated at ``index``."""
     half = np.uint64(max(1, (max(1, total - 1).bit_length() + 1) // 2))
@@ -150,9 +164,9 @@ def read_sequences(folder: str, layout: Layout, slot: int = 0) -> Iterator[np.nd
 
 
 def _encoded(batch: pa.RecordBatch, layout: Layout) -> Iterator[list[int]]:
-    encode = encoder(layout.ranks_file).encode_ordinary
+    encoding = encoder(layout.ranks_file)
     for text in batch.column("text"):
-        yield encode(text.as_py() or "")
+        yield encode_text(encoding, text.as_py() or "")
 
 
 def _packed(

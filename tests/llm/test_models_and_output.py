@@ -2,9 +2,11 @@
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from starforge.llm import chat, grading, language, mixing, queries, shards
@@ -114,3 +116,39 @@ def test_chats_read_back_with_control_strings(spark):
     want = spark.range(1).select(digest(forged).alias("loss"), digest(f"user\n{forged}\nassistant\n{forged}\n").alias("turns")).first()
     assert (got[1].loss_sha256, got[1].turns_sha256, got[1].loss_chars) == (want.loss, want.turns, len(forged))
     assert got[2].n_turns == 2 and got[None].loss_chars == 2
+
+
+GAPS = ["\n" * 1_500_000 + "word", "a" + " " * 1_500_000, " \t\r\n 　" * 250_000 + " word\n" + " " * 20_000 + "\n.", "x" * 1_200_000]
+
+
+def test_very_long_white_space_encodes():
+    layout = queries.token_layout()
+    encoding = shards.encoder(layout.ranks_file)
+    for text in GAPS:
+        assert encoding.decode(shards.encode_text(encoding, text)) == text
+    plain = tiktoken.Encoding(
+        "plain",
+        pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
+        mergeable_ranks=encoding._mergeable_ranks,
+        special_tokens={},
+    )
+    rng = random.Random(2)
+    for _ in range(3000):
+        text = "".join(rng.choices([" ", "  ", "\n", "\t", "　", "a", "é.", "1", "'s", "\x1c"], k=rng.randint(0, 30)))
+        assert shards.encode_text(encoding, text) == plain.encode_ordinary(text)
+    text = "\x1c" + " " * 12_000 + "\x1c word " + "\n" * 12_000 + " word"
+    assert shards.encode_text(encoding, text) == plain.encode_ordinary(text)
+
+
+def test_chats_and_shards_hold_very_long_white_space(spark):
+    layout = queries.token_layout()
+    turns = [(k, 0, "assistant", text) for k, text in enumerate(GAPS)] + [(9, 0, "a\\n\nb <|", "x")]
+    turns = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in chat.read_back(chat.format_conversations(turns, layout.ranks_file), layout.ranks_file).collect()}
+    assert [got[k].loss_sha256 for k in range(len(GAPS))] == [sha256(text.encode()).hexdigest() for text in GAPS]
+    assert got[9].turns_sha256 == sha256("a\\n\nb <|\nx\n".encode()).hexdigest()
+    source = new_job_dir(spark, "texts")
+    turns.select(F.col("conv_id").alias("doc_id"), "text").write.parquet(source)
+    folder = new_job_dir(spark, "shards")
+    index = shards.write_shards(spark.read.parquet(source), folder, layout)
+    assert {i for r in index.collect() for i in r.doc_ids} == {0, 1, 2, 3, 9}
