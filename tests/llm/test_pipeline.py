@@ -1,6 +1,9 @@
 """The corpus pipeline over small tables with odd rows."""
 
+import os
+
 import corpus_pipeline
+from pyspark.sql import functions as F
 from starforge.llm.neardup import banding
 
 
@@ -13,6 +16,29 @@ def test_copies_that_share_four_fifths_are_one_group(spark):
     assert banding(85) == (25, 5) and banding(80) == (32, 4)
 
 
+def test_copies_lie_in_different_sequences(spark):
+    # Source a is small and weighs as much as it can take, so its documents are repeated.
+    rows = [(i, f"w{i} " * 9, "a" if i % 9 == 0 else "b") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns({"tails": F.lit(1), "_row_key": F.lit("x"), "key": F.lit(2), "taken": F.lit(3)})
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    path = f"{corpus_pipeline.new_job_dir(spark, 'mixed')}"
+    mixed.write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert stored.count() > stored.distinct().count()
+    assert stored.where("tails = 1 and _row_key = 'x' and key = 2 and taken = 3").count() == stored.count()
+    for r in corpus_pipeline.token_shards(spark, stored, "").select("doc_ids").collect():
+        assert len(set(r.doc_ids)) == len(r.doc_ids)
+
+
+def test_only_the_last_output_stays(spark, odd_dir):
+    folder = corpus_pipeline.new_job_dir(spark, "x").removeprefix("file:").rpartition("/")[0]
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    corpus_pipeline.run(spark, odd_dir)
+    left = sorted(name.partition("-")[0] for name in set(os.listdir(folder)) - before)
+    assert left == ["corpus", "shards"]
+
+
 def test_stages_keep_columns_and_write_every_document(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").cache()
     columns = docs.columns
