@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -13,6 +16,7 @@ from pyspark.sql import types as T
 DEFAULT_AS_OF = dt.datetime(2026, 6, 15, 12, 0, 0)
 
 _fallback_dirs: dict[int, str] = {}
+_scratch: ContextVar[list[str] | None] = ContextVar("starforge_scratch_folders", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,7 +43,23 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one job's outputs under the shared folder."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    if (made := _scratch.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete all job folders named within this block when it ends. Store elsewhere what is to last."""
+    token = _scratch.set([])
+    try:
+        yield
+    finally:
+        made = _scratch.get()
+        _scratch.reset(token)
+        for folder in made:
+            drop_job_dir(spark, folder)
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
