@@ -5,6 +5,9 @@ Markov models of characters, one for accepted and one for rejected URLs. Other U
 judged by the difference of the models' log-likelihoods per character, against a
 threshold calibrated on ruled URLs held out from the counts: halfway between the level
 that nearly all accepted ones reach and the one that nearly all rejected ones stay below.
+
+The models are tables of counts, which grow with the input and stay in Spark. URLs are scored
+in batches, and each batch is sent the counts of the runs of characters that occur in it.
 """
 
 from __future__ import annotations
@@ -19,10 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.words import BASE, mix, pieces
+from starforge.session import stored_once
 
 ORDER = 5
 BACKOFF = 2.0
 MISJUDGED = 0.02
+# URLs scored together. Larger batches share more runs of characters.
+BATCH = 1 << 14
 
 
 class Rule(NamedTuple):
@@ -58,45 +64,58 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """host, path, rule, score and verdict (allow or block) of each row of ``pages`` (page_id, url).
 
     ``rule`` is null where the models decide. ``score`` is their log-likelihood difference per
-    byte; 0 for a null or empty URL, and for all URLs if the rules decide none.
+    byte; 0 for a null or empty URL, and for all URLs if the rules decide none. Other columns are
+    ignored, and repeated rows are judged one by one.
     """
-    spark = pages.sparkSession
-    parted = pages.select("page_id", "url").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    parted = parted.withColumn("ruled", deciding_rule(F.col("host"), F.col("path"), rules))
-    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    known = parted.where("ruled is not null").select("url", (F.col("ruled.verdict") == "allow").alias("accepted"))
-    table = (
-        known.where(~held_out)
+    rows = pages.select("page_id", "url").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    ruled = deciding_rule(F.col("host"), F.col("path"), rules)
+    batch = F.pmod(F.xxhash64("page_id", "url"), F.lit(pages.count() // BATCH + 1))
+    rows = rows.withColumns({"ruled": ruled, "held_out": F.pmod(F.xxhash64("url"), F.lit(5)) == 0, "batch": batch})
+    counts = (
+        rows.where("ruled is not null and not held_out")
+        .select("url", (F.col("ruled.verdict") == "allow").alias("accepted"))
         .mapInArrow(_counted, "key long, accepted long, rejected long")
         .groupBy("key")
         .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
-        .toArrow()
     )
-    keys = table["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    counts = Counts(keys[order], np.stack([table[name].to_numpy()[order].astype(np.float32) for name in ("rejected", "accepted")]))
-    shared = spark.sparkContext.broadcast(counts)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score = np.concatenate([np.zeros(0), *(_score(data, bounds, shared.value) for _, data, bounds in pieces(batch.column("url")))])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])
+    asked = rows.select("batch", "url").mapInArrow(_asked, "batch long, key long").distinct()
+    known = asked.join(counts, "key")
+    own = rows.select("batch", "page_id", "url", "host", "path", "ruled.rule", F.col("ruled.verdict").alias("told"), "held_out")
+    schema = ", ".join(f"{name} {kind}" for name, kind in own.dtypes if name != "batch") + ", score double"
+    scored = stored_once(own.groupBy("batch").cogroup(known.groupBy("batch")).applyInArrow(_scored, schema), "urls")
 
-    tested = known.where(held_out).select("url", "accepted").mapInArrow(scored, "url string, accepted boolean, score double")
     levels = {
-        r.accepted: r.level
-        for r in tested.groupBy("accepted")
+        r.told: r.level
+        for r in scored.where("held_out and told is not null")
+        .groupBy("told")
         .agg(F.percentile_approx("score", F.array(F.lit(MISJUDGED), F.lit(1 - MISJUDGED))).alias("level"))
         .collect()
     }
-    threshold = (levels[True][0] + levels[False][1]) / 2 if len(levels) == 2 else 0.0
-    rows = parted.select("page_id", "url", "host", "path", F.col("ruled.rule").alias("rule"), F.col("ruled.verdict").alias("told"))
-    kinds = {name: kind for name, kind in rows.dtypes}
-    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items()) + ", score double"
+    threshold = (levels["allow"][0] + levels["block"][1]) / 2 if len(levels) == 2 else 0.0
     judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    return rows.mapInArrow(scored, schema).select(
-        "page_id", "host", "path", "rule", "score", F.coalesce("told", judged).alias("verdict")
-    )
+    return scored.select("page_id", "host", "path", "rule", "score", F.coalesce("told", judged).alias("verdict"))
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that the URLs of each batch contain; a key can come several times."""
+    for rows in batches:
+        group = rows.column("batch").to_numpy()
+        order = np.argsort(group, kind="stable")
+        group, urls = group[order], rows.column("url").take(pa.array(order))
+        cuts = np.flatnonzero(np.diff(group, prepend=-1))
+        for a, b in zip(cuts, [*cuts[1:], len(group)], strict=True):
+            for _, data, bounds in pieces(urls[a:b]):
+                keys = np.unique(np.concatenate([keys for pair in _grams(data, bounds) for keys in pair]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), group[a])), pa.array(keys.view(np.int64))], ["batch", "key"])
+
+
+def _scored(urls: pa.Table, counts: pa.Table) -> pa.Table:
+    """The rows of one batch with their scores, from the counts of all keys in it."""
+    keys = counts["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    found = Counts(keys[order], np.stack([counts[name].to_numpy()[order].astype(np.float32) for name in ("rejected", "accepted")]))
+    score = [np.zeros(0), *(_score(data, bounds, found) for _, data, bounds in pieces(urls["url"]))]
+    return urls.drop_columns(["batch"]).append_column("score", pa.array(np.concatenate(score)))
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

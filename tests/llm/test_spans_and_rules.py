@@ -1,9 +1,12 @@
 """Personal data, text statistics and URL rules against plain Python."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from starforge.llm import outliers, pii, urls
 
@@ -147,3 +150,41 @@ def test_models_tell_rejected_urls(spark):
     got = {r.page_id: r.verdict for r in urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), RULES).collect()}
     assert sum(got[i] == "allow" for i in range(600, 700)) >= 90
     assert sum(got[i] == "block" for i in range(700, 800)) >= 90
+
+
+def plain_scores(taught: list[tuple[str, bool]], judged: list[str]) -> list[float]:
+    """The two models with dictionaries: counts of every byte after up to five bytes before it."""
+
+    def grams(url: str):
+        data = url.encode()
+        for i, byte in enumerate(data):
+            yield [(order, tuple(data[i - k] if i >= k else None for k in range(1, order + 1)), byte) for order in range(6)]
+
+    seen = {side: Counter() for side in (False, True)}
+    for url, accepted in taught:
+        for found in grams(url):
+            seen[accepted].update(found)
+            seen[accepted].update(key[:2] for key in found)
+    scores = []
+    for url in judged:
+        total = 0.0
+        for found in grams(url):
+            chance = {False: 1 / 256, True: 1 / 256}
+            for key in found:
+                chance = {s: (seen[s][key] + 2 * c) / (seen[s][key[:2]] + 2) for s, c in chance.items()}
+            total += math.log(chance[True] / chance[False])
+        scores.append(total / max(1, len(url.encode())))
+    return scores
+
+
+def test_scores_equal_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(urls, "BATCH", 60)
+    rng = random.Random(4)
+    found = [f"https://{rng.choice('abc')}.{rng.choice(['org', 'com', 'net'])}/{rng.choice(['x', 'de', 'é'])}/{rng.randint(1, 40)}" for _ in range(400)]
+    pages = spark.createDataFrame(enumerate([*found, None, ""]), "page_id long, url string")
+    got = {r.page_id: r for r in urls.judge_urls(pages, RULES).collect()}
+    held = {r.page_id for r in pages.where("pmod(xxhash64(url), 5) = 0").collect()}
+    verdict = {f"{r.host}{r.path}": r.verdict == "allow" for r in RULES}
+    taught = [(u, verdict[got[i].rule]) for i, u in enumerate(found) if got[i].rule and i not in held]
+    assert len(taught) > 100 and any(r.rule is None for r in got.values())
+    assert [got[i].score for i in range(402)] == pytest.approx([*plain_scores(taught, found), 0, 0], abs=1e-5)
