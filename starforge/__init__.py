@@ -9,7 +9,7 @@ Layers:
   run-partitioned warehouse store with its commit log.
 * ``starforge.operators``  - schema-agnostic DataFrame operators: dense surrogate
   keys, incremental loads, cleansing, first-row deduplication, type 2 history,
-  dimension extension, synthetic data, heavy hitters.
+  dimension extension, synthetic data, connected components.
 * ``starforge.plans``      - the hospital pipeline built from those operators:
   staging, warehouse refresh, reports, data-quality views, operational loads.
 * ``starforge.streaming``  - Structured Streaming versions of the report, the

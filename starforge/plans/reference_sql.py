@@ -15,7 +15,7 @@ MODEL = "refresh_model"
 
 
 # Statements whose first column is a new key: any distinct values are right there.
-OPEN_KEYS = frozenset({"dim_appointment", "dim_insurance", "fact_billing", "fact_satisfaction"})
+OPEN_KEYS = frozenset({"dim_appointment", "dim_insurance", "dim_patient", "fact_billing", "fact_satisfaction"})
 
 
 def names() -> list[str]:

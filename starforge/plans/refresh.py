@@ -4,7 +4,7 @@ Order of work (each step reads the dimensions as updated by earlier steps):
 seed the allow-list; stage and cleanse six sources; deduplicate doctors; extend
 the specialty dimension; merge doctors into type 2 history; append patients,
 insurance, dates and appointments; backfill bill appointment keys; append
-billing and satisfaction facts; publish; clear staging.
+billing and satisfaction facts, with the sums that reports read; publish; clear staging.
 
 Each output is written to the run's own partition of its table and read back,
 which both cuts the lineage for the next step and lets a stopped run resume:
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators.keys import reuse_key_inputs
+from starforge.plans import reports
 from starforge.plans import warehouse as W
 from starforge.plans.schema import OPERATIONAL, SNAPSHOT_TABLES, WAREHOUSE, WAREHOUSE_TABLES
 from starforge.plans.staging import Staging, build_staging, seed_allow_list
@@ -186,14 +187,16 @@ def refresh_warehouse(
         return RefreshResult(run_id, wh)
 
     billed = W.appointment_matches(stg.billing, dim_appointment, dim_patient, doctors)
-    step(
+    bills_new = step(
         "fact_billing",
         lambda: W.new_billing_facts(billed, dim_patient, doctors, dim_datetime, wh.last_key("fact_billing")),
     )
     if after("fact_billing"):
         return RefreshResult(run_id, wh)
 
-    step(
+    step("sum_billing", lambda: reports.billing_sums(bills_new))
+
+    feedback_new = step(
         "fact_satisfaction",
         lambda: W.new_satisfaction_facts(
             stg.feedback, dim_patient, doctors, dim_datetime, dim_appointment, wh.last_key("fact_satisfaction")
@@ -201,6 +204,7 @@ def refresh_warehouse(
     )
     if after("fact_satisfaction"):
         return RefreshResult(run_id, wh)
+    step("sum_rating", lambda: reports.rating_sums(feedback_new))
 
     if keep_waiting:
         waiting = {f"waiting_{name}": W.unmatched_rows(getattr(stg, name), dim_patient, doctors) for name in WAITING_TABLES}

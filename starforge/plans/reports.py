@@ -49,17 +49,31 @@ def upcoming_appointments(appointments: DataFrame, doctors: DataFrame, as_of: dt
     )
 
 
-def billing_by_doctor(fact_billing: DataFrame, dim_doctor: DataFrame, dim_datetime: DataFrame,
+def billing_sums(fact_billing: DataFrame) -> DataFrame:
+    """Billed amount and number of bills per doctor version and billing date. Sums of several
+    refreshes add up, so each one stores those of its own facts and no report reads them again."""
+    return fact_billing.groupBy("doctor_id", "datetime_id", "billing_date").agg(
+        F.sum("amount").cast("decimal(20,2)").alias("amount"), F.count(F.lit(1)).alias("bills")
+    )
+
+
+def rating_sums(fact_satisfaction: DataFrame) -> DataFrame:
+    """Sum and number of ratings per doctor version; they add up like ``billing_sums``."""
+    return fact_satisfaction.groupBy("doctor_id").agg(
+        F.sum(F.col("rating").cast("decimal(20,0)")).cast("decimal(30,0)").alias("rating_total"), F.count("rating").alias("ratings")
+    )
+
+
+def billing_by_doctor(sum_billing: DataFrame, dim_doctor: DataFrame, dim_datetime: DataFrame,
                       as_of: dt.datetime) -> DataFrame:
     """Total billed per doctor name over the calendar year of ``as_of``; versions
     of a doctor merge by name. NULL totals sort first.
 
-    The filter on the billing date lets the scan skip other years. Bills are summed per
-    doctor version first (partial aggregate before the shuffle), so the doctor join sees
-    one row per version, not one per bill."""
+    Reads ``billing_sums``. The filter on the billing date lets the scan skip other years. Sums
+    are added up per doctor version before the doctor join."""
     year_dates = dim_datetime.where(F.col("year") == as_of.year).select("datetime_id")
     per_version = (
-        fact_billing.where(F.col("billing_date").between(dt.date(as_of.year, 1, 1), dt.date(as_of.year, 12, 31)))
+        sum_billing.where(F.col("billing_date").between(dt.date(as_of.year, 1, 1), dt.date(as_of.year, 12, 31)))
         .select("doctor_id", "datetime_id", "amount")
         .join(year_dates, "datetime_id")
         .groupBy("doctor_id")
@@ -73,53 +87,46 @@ def billing_by_doctor(fact_billing: DataFrame, dim_doctor: DataFrame, dim_dateti
     )
 
 
-def rating_by_specialty(fact_satisfaction: DataFrame, dim_doctor: DataFrame, dim_specialty: DataFrame) -> DataFrame:
+def rating_by_specialty(sum_rating: DataFrame, dim_doctor: DataFrame, dim_specialty: DataFrame) -> DataFrame:
     """Exact mean rating per specialty of each fact's doctor version, rounded
     once to two decimals; NULL specialties drop out, NULL means sort first.
-
-    Ratings are reduced to (sum, count) per doctor version before the joins."""
-    per_version = fact_satisfaction.groupBy("doctor_id").agg(
-        F.sum(F.col("rating").cast("decimal(20,0)")).alias("_total"), F.count("rating").alias("_n")
-    )
+    Reads ``rating_sums``."""
     return (
-        per_version.join(dim_doctor.select("doctor_id", "specialty"), "doctor_id")
+        sum_rating.join(dim_doctor.select("doctor_id", "specialty"), "doctor_id")
         .join(dim_specialty.select("specialty"), "specialty")
         .groupBy("specialty")
-        .agg(mean_of_sums(F.sum("_total"), F.sum("_n")).alias("avg_rating"))
+        .agg(mean_of_sums(F.sum("rating_total"), F.sum("ratings")).alias("avg_rating"))
         .orderBy(F.desc_nulls_first("avg_rating"), "specialty")
     )
 
 
 def approx_top_patients(appointments: DataFrame, as_of: dt.datetime, months: int = 3, k: int = 5,
-                        counters: int = 2000) -> DataFrame:
-    """Approximate ``top_patients``: each estimate is at most N/(counters+1)
-    below the true count (N = rows counted), never above it. With the default
-    2000 counters that is under 0.0005 N, so any name counted more than 0.001 N
-    above the fifth largest count is returned, and none counted more than
-    0.001 N below it is."""
-    from starforge.operators.heavy_hitters import approx_top
-
-    since = three_months_before(as_of, months)
-    recent = appointments.where(F.col("appointmentdate") >= since).select("patientfullname")
-    top = approx_top(recent, "patientfullname", k, counters)
-    return top.select(F.col("value").alias("patient_name"), F.col("estimate").alias("total_appointments"))
+                        counters: int = 10_000) -> DataFrame:
+    """Approximate ``top_patients`` from a sketch of ``counters`` names, whatever their number.
+
+    Estimates are off by at most about 3.5 / ``counters`` of the rows counted: with the default
+    under 0.0005 of them, so any name counted more than 0.001 of all rows above the fifth
+    largest count is returned, and none counted more than that below it is."""
+    recent = appointments.where(F.col("appointmentdate") >= three_months_before(as_of, months))
+    top = recent.agg(F.call_function("approx_top_k", "patientfullname", F.lit(k), F.lit(counters)).alias("top")).select(F.inline("top"))
+    return top.select(F.col("item").alias("patient_name"), F.col("count").alias("total_appointments")).orderBy(
+        F.desc("total_appointments"), F.asc_nulls_first("patient_name")
+    )
 
 
-def monthly_billing_by_specialty(fact_billing: DataFrame, dim_doctor: DataFrame,
+def monthly_billing_by_specialty(sum_billing: DataFrame, dim_doctor: DataFrame,
                                  dim_datetime: DataFrame) -> DataFrame:
     """Billed total and bill count per calendar month and specialty of each
     fact's doctor version, for trend reports. Facts without a billing date key
     drop out; a NULL specialty is its own group, so the totals reconcile with
     ``billing_by_doctor``. Ordered by month, then specialty (NULL first).
 
-    Facts are first summed per (doctor version, date) with a map-side partial
-    aggregate, so the joins see one row per doctor and day, not one per bill;
+    Reads ``billing_sums``, and adds them up per doctor version and date with a map-side partial
+    aggregate, so the joins see one row per doctor and day however many runs there were;
     the date dimension (one row per calendar day) is small enough for Spark's
     size-based broadcast.
     """
-    per_day = fact_billing.groupBy("doctor_id", "datetime_id").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("bills")
-    )
+    per_day = sum_billing.groupBy("doctor_id", "datetime_id").agg(F.sum("amount").alias("amount"), F.sum("bills").alias("bills"))
     return (
         per_day.join(dim_datetime.select("datetime_id", "year", "month"), "datetime_id")
         .join(dim_doctor.select("doctor_id", "specialty"), "doctor_id")

@@ -192,6 +192,12 @@ WAREHOUSE = {
     ),
 }
 
+# Sums of each run's facts, from which the reports add up their totals.
+WAREHOUSE |= {
+    "sum_billing": _schema("doctor_id bigint, datetime_id bigint, billing_date date, amount decimal(20,2), bills bigint"),
+    "sum_rating": _schema("doctor_id bigint, rating_total decimal(30,0), ratings bigint"),
+}
+
 # Facts of consultations, loaded after a refresh by a job of their own.
 CLINICAL_FACTS = {
     "fact_medical_record": _schema(

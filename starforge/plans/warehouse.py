@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.dimensions import extend_date_dimension, extend_dimension, scd2_merge
-from starforge.operators.keys import assign_keys, distinct_keys
+from starforge.operators.keys import distinct_keys
 
 
 def new_specialties(dim_specialty: DataFrame, stg_doctor: DataFrame, start: int) -> DataFrame:
@@ -47,7 +47,7 @@ def current_doctors(dim_doctor: DataFrame) -> DataFrame:
 def new_patients(stg_patient: DataFrame, start: int) -> DataFrame:
     """Every staged patient with a name and birth date, with no existence check."""
     rows = stg_patient.where(F.col("fullname").isNotNull() & F.col("birthdate").isNotNull())
-    keyed = assign_keys(rows, "patient_id", order_by=["src_ord"], start=start)
+    keyed = distinct_keys(rows, "patient_id", start)
     return keyed.select("patient_id", "src_ord", "fullname", "birthdate", "gender", "phone", "email", "address")
 
 

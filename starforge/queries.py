@@ -172,15 +172,15 @@ def row_counts_view(r: RefreshResult) -> DataFrame:
 
 
 def billing_by_doctor_view(r: RefreshResult, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return reports.billing_by_doctor(r.table("fact_billing"), r.table("dim_doctor"), r.table("dim_datetime"), as_of)
+    return reports.billing_by_doctor(r.table("sum_billing"), r.table("dim_doctor"), r.table("dim_datetime"), as_of)
 
 
 def monthly_billing_by_specialty_view(r: RefreshResult) -> DataFrame:
-    return reports.monthly_billing_by_specialty(r.table("fact_billing"), r.table("dim_doctor"), r.table("dim_datetime"))
+    return reports.monthly_billing_by_specialty(r.table("sum_billing"), r.table("dim_doctor"), r.table("dim_datetime"))
 
 
 def rating_by_specialty_view(r: RefreshResult) -> DataFrame:
-    return reports.rating_by_specialty(r.table("fact_satisfaction"), r.table("dim_doctor"), r.table("dim_specialty"))
+    return reports.rating_by_specialty(r.table("sum_rating"), r.table("dim_doctor"), r.table("dim_specialty"))
 
 
 def orphan_view(r: RefreshResult, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from starforge.operators.heavy_hitters import frequent_values
 from starforge.plans import synthetic
 from starforge.session import new_job_dir
 from pyspark.sql import functions as F
@@ -40,20 +39,3 @@ def test_value_domains(spark):
         "appointmentid", 7, AS_OF)
     r = bills.agg(F.min("amount"), F.max("amount"), F.max("billingdate")).first()
     assert r[0] >= 100 and r[1] <= 500 and r[2] <= AS_OF.date()
-
-
-def test_frequent_values_error_bound_on_skewed_data(spark):
-    # One hot value holds a third of the rows; the rest spread over many values.
-    n = 30000
-    df = spark.range(n).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 97 == 1, F.lit(None))
-        .otherwise(F.concat(F.lit("v"), (F.col("id") % 5000).cast("string"))).alias("x")
-    ).repartition(6)
-    counters = 50
-    exact = {r.x: r["count"] for r in df.groupBy("x").count().collect()}
-    est = {r.value: r.estimate for r in frequent_values(df, "x", counters).collect()}
-    bound = n / (counters + 1)
-    for v, c in exact.items():
-        e = est.get(v, 0)
-        assert c - bound <= e <= c
-    assert "hot" in est and None in exact

@@ -112,7 +112,7 @@ def test_rating_mean_rounds_once(spark):
     fact = spark.createDataFrame([(1, 2)] * 100 + [(1, 1)] * 19901, "doctor_id bigint, rating int")
     dim = spark.createDataFrame([(1, "Cardiology")], "doctor_id bigint, specialty string")
     spec = spark.createDataFrame([(1, "Cardiology")], "specialty_id bigint, specialty string")
-    out = reports.rating_by_specialty(fact, dim, spec).collect()
+    out = reports.rating_by_specialty(reports.rating_sums(fact), dim, spec).collect()
     assert out[0].avg_rating == Decimal("1.00")
 
 
@@ -138,7 +138,7 @@ def test_year_report_puts_null_total_first(spark):
         "doctor_id bigint, datetime_id bigint, amount decimal(10,2), billing_date date")
     doctors = spark.createDataFrame([(1, "A"), (2, "B")], "doctor_id bigint, fullname string")
     dates = spark.createDataFrame([(1, 2025), (2, 2024)], "datetime_id bigint, year int")
-    out = [tuple(r) for r in reports.billing_by_doctor(fact, doctors, dates, AS_OF).collect()]
+    out = [tuple(r) for r in reports.billing_by_doctor(reports.billing_sums(fact), doctors, dates, AS_OF).collect()]
     assert out == [("B", None), ("A", Decimal("5.00"))]
 
 

@@ -7,6 +7,8 @@ import io
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starforge.plans import reports
 from starforge.plans.schema import WAREHOUSE
 
@@ -37,7 +39,7 @@ def test_monthly_billing_matches_brute_force(spark):
         cell = want[(day[d].year, day[d].month, specialty[doc])]
         cell[0] += Decimal(amount)
         cell[1] += 1
-    got = reports.monthly_billing_by_specialty(fact_billing, dim_doctor, dim_datetime).collect()
+    got = reports.monthly_billing_by_specialty(reports.billing_sums(fact_billing), dim_doctor, dim_datetime).collect()
     assert [(r.year, r.month, r.specialty) for r in got] == [(2026, 1, None), (2026, 1, "A"), (2026, 2, "A"),
                                                              (2026, 2, "B")]
     assert {(r.year, r.month, r.specialty): [r.total_billing, r.bill_count] for r in got} == dict(want)
@@ -47,8 +49,21 @@ def test_monthly_billing_sums_per_doctor_and_day_before_joining(spark):
     fact_billing, dim_doctor, dim_datetime, *_ = _frames(spark)
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        reports.monthly_billing_by_specialty(fact_billing, dim_doctor, dim_datetime).explain("formatted")
+        reports.monthly_billing_by_specialty(reports.billing_sums(fact_billing), dim_doctor, dim_datetime).explain("formatted")
     tree = out.getvalue().split("\n\n")[0]
     lines = tree.splitlines()
     deepest_join = max(i for i, line in enumerate(lines) if "Join" in line)
     assert any("HashAggregate" in line for line in lines[deepest_join:])
+
+
+def test_approximate_counts_stay_within_their_bound(spark):
+    # One name holds a third of the visits and nobody's name a tenth; the rest spread over many names.
+    n = 30_000
+    name = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 10 == 1, None).otherwise(F.concat(F.lit("v"), (F.col("id") % 5000)))
+    visits = spark.range(n).select(name.alias("patientfullname"), F.lit(dt.date(2026, 6, 1)).alias("appointmentdate")).repartition(6)
+    exact = {r.patientfullname: r["count"] for r in visits.groupBy("patientfullname").count().collect()}
+    for counters in (100, 10_000):
+        top = reports.approx_top_patients(visits, dt.datetime(2026, 6, 15), counters=counters).collect()
+        assert [r.patient_name for r in top[:2]] == ["hot", None]
+        assert all(abs(r.total_appointments - exact[r.patient_name]) <= 3.5 * n / counters for r in top)
+    assert reports.approx_top_patients(visits.limit(0), dt.datetime(2026, 6, 15)).collect() == []
