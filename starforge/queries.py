@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import max_key
-from starforge.plans import clinical, money, patients, quality, reports
+from starforge.plans import care, clinical, money, patients, quality, reports
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
 from starforge.plans.refresh import RefreshResult, read_sources, refresh_warehouse
@@ -414,6 +414,16 @@ def no_show_risk(spark, data_dir):
     return patients.no_show_risk(_table(spark, data_dir, "appointments"), SCORED_SINCE)
 
 
+def care_episodes(spark, data_dir):
+    """Each patient's courses of treatment: how long, how much care, and what was billed."""
+    return care.care_episodes({t: _table(spark, data_dir, t) for _, t, _ in care.CARE})
+
+
+def referral_paths(spark, data_dir):
+    """Which doctors share patients, and where referrals lead."""
+    return care.referral_paths(_table(spark, data_dir, "appointments"), _table(spark, data_dir, "medicalrecords"))
+
+
 # -- files and appends --------------------------------------------------------
 
 def _roundtrip_equal(table: DataFrame, back: DataFrame, spec) -> bool:
