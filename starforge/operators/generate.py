@@ -82,13 +82,18 @@ def generate(spark: SparkSession, n: int, columns: dict[str, ColumnMaker], seed:
 def generate_linked(spark: SparkSession, n: int, parent: DataFrame, parent_order: str, copy: dict[str, str],
                     columns: dict[str, ColumnMaker], seed: int, draw_name: str = "parent",
                     id_col: str = "row_no", parent_src: str = "parent_src") -> DataFrame:
-    """``n`` rows that each draw one ``parent`` row uniformly with replacement
-    and copy its columns (``copy`` maps child name to parent column)."""
+    """``n`` rows with seeded columns that each draw one ``parent`` row (see ``draw_parent``)."""
+    children = generate(spark, n, columns, seed, id_col)
+    return draw_parent(children, parent, parent_order, copy, seed, draw_name, id_col, parent_src)
+
+
+def draw_parent(children: DataFrame, parent: DataFrame, parent_order: str, copy: dict[str, str], seed: int,
+                draw_name: str = "parent", id_col: str = "row_no", parent_src: str = "parent_src") -> DataFrame:
+    """Let each row draw one ``parent`` row uniformly with replacement and copy
+    its columns (``copy`` maps child name to parent column)."""
     ordinal = assign_keys(parent, "_ordinal", order_by=[parent_order], start=0).select(
         F.col("_ordinal"), F.col(parent_order).alias(parent_src), *[F.col(v).alias(k) for k, v in copy.items()]
     )
-    size = parent.count()
-    children = generate(spark, n, columns, seed, id_col)
-    d = Draw(seed, F.col(id_col))
-    children = children.withColumn("_ordinal", d.int(draw_name, size) + 1)
+    drawn = Draw(seed, F.col(id_col)).int(draw_name, parent.count()) + 1
+    children = children.withColumn("_ordinal", drawn)
     return children.join(ordinal, "_ordinal").drop("_ordinal")

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.generate import Draw, generate, generate_linked
+from starforge.operators.generate import Draw, draw_parent, generate, generate_linked
 from starforge.plans.schema import OPERATIONAL, SEED_SPECIALTIES
 
 # Category values of the generated tables: statuses as the clinic system has them, the rest invented.
@@ -137,13 +137,11 @@ def generate_visits(spark: SparkSession, n: int, doctors: DataFrame, doctor_key:
         {"event_date": lambda d: d.date(f"{kind}:date", start, end)}, seed,
         draw_name=f"{kind}:doctor", parent_src="doctor_src",
     )
-    pat = generate_linked(
-        spark, n, patients, patient_key,
-        {"patientfullname": "fullname", "patientbirthdate": "birthdate"}, {}, seed,
+    both = draw_parent(
+        with_doctor, patients, patient_key, {"patientfullname": "fullname", "patientbirthdate": "birthdate"}, seed,
         draw_name=f"{kind}:patient", parent_src="patient_src",
     )
     d = Draw(seed, F.col("row_no"))
-    both = with_doctor.join(pat, "row_no")
     if kind == "appointment":
         extra = [d.pick("appointment:reason", REASONS).alias("reason"),
                  d.pick("appointment:status", APPOINTMENT_STATUSES).alias("status")]
