@@ -4,17 +4,19 @@ The centre and spread of each group's transformed statistics are estimated by mi
 covariance determinant: starting from medians, mean and covariance are taken again and
 again over the half of the rows closest to the last estimate until they settle, so that
 junk can't hide by shifting them unless it is about half of the group. Last, all rows
-near that centre are taken in. A document too far from its group's centre, by Mahalanobis
-distance, is rejected.
+near that centre are taken in. The same is done for each language as a whole and for all
+texts, and every estimate is drawn towards the wider one, the more so the fewer rows it
+rests on. A document too far from its group's centre, by Mahalanobis distance, is rejected.
 Everything runs on built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.session import new_job_dir
@@ -23,10 +25,14 @@ WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_GROUP = 200
+# The wider group counts like this many rows beside a group's own: as many as there are
+# means and covariances to estimate.
+WIDER_ROWS = 20
 SUBSET = 0.5
+# The closest half is taken in whole steps of distance, this many for each doubling.
+STEPS = 16
 # Estimates have settled when no group's log determinant falls by more than this.
-SETTLED = 0.001
+SETTLED = 0.01
 # The share of normally distributed rows that the default cutoff rejects.
 FALSE_REJECTS = 0.001
 # The share of them that the last estimates are taken over.
@@ -62,6 +68,9 @@ def _stretch(share: float) -> float:
 
 
 CUTOFF = squared_distance(1 - FALSE_REJECTS)
+STATISTICS = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_words")
+_PAIRS = [(a, b) for a in LEAST_SPREAD for b in LEAST_SPREAD if b <= a]
+_MOMENTS = [f"m_{x}" for x in LEAST_SPREAD] + [f"c_{a}_{b}" for a, b in _PAIRS]
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -113,11 +122,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _transformed() -> dict[str, Column]:
-    share = {name: F.col(name) / F.col("n_words") for name in ("n_repeat_words", "n_dup_lines")}
+    """The statistics to compare; null for texts without words."""
+    n_words, word_chars = (F.nullif(F.col(name), F.lit(0)) for name in ("n_words", "word_chars"))
+    share = {name: F.col(name) / n_words for name in ("n_repeat_words", "n_dup_lines")}
     return {
-        "x0": F.log(F.col("n_words")),
-        "x1": F.log(F.col("word_chars") / F.col("n_words")),
-        "x2": F.log1p(100 * F.col("n_symbols") / F.col("word_chars")),
+        "x0": F.log(n_words),
+        "x1": F.log(word_chars / n_words),
+        "x2": F.log1p(100 * F.col("n_symbols") / word_chars),
         "x3": F.asin(F.sqrt(share["n_repeat_words"])),
         "x4": F.asin(F.sqrt(F.least(F.lit(1.0), share["n_dup_lines"]))),
     }
@@ -128,45 +139,58 @@ def reject_outliers(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 
     Returns doc_id, the statistics, base_failed (under MIN_WORDS words, or more than
     MAX_REPEATED_PERCENT of them repeated), distance (squared, null where base_failed) and
-    kept. A group with under MIN_GROUP usable rows is judged with its language's other small
-    groups, and then with all other small ones. Fewer than MIN_GROUP rows even there are
-    all kept. Null languages and sources form groups like any other value.
+    kept. Groups of every size are judged alike: one with few rows is held mostly against
+    its language, and a language with few rows mostly against all texts. Null languages and
+    sources form groups like any other value.
     """
     spark = docs.sparkSession
     folder = new_job_dir(spark, "outliers")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    text_statistics(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source")).drop("text").withColumn(
-        "base_failed", failed
-    ).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/statistics")
-    rows = spark.read.parquet(f"{folder}/statistics")
-    _grouped(rows.where("not base_failed").withColumns(_transformed())).write.parquet(f"{folder}/grouped")
-    grouped = spark.read.parquet(f"{folder}/grouped")
-
+    every, lang = F.lit("all"), F.concat(F.lit("lang "), F.to_json(F.struct("lang")))
+    own = F.concat(F.lit("source "), F.to_json(F.struct("lang", "source")))
+    rows = _stored(
+        text_statistics(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source"))
+        .withColumn("base_failed", failed)
+        .withColumns({"grp": own, "wider": lang})
+        .drop("text", "lang", "source"),
+        f"{folder}/statistics",
+    )
     names = list(LEAST_SPREAD)
-    middle = grouped.groupBy("grp").agg(F.count("*").alias("n"), *[F.percentile_approx(x, 0.5).alias(f"m_{x}") for x in names])
-    middle = middle.where(F.col("n") >= MIN_GROUP)
+    chain = [(F.col("grp"), F.col("wider")), (F.col("wider"), every), (every, F.lit(None).cast("string"))]
+    groups = F.array(*[F.struct(group.alias("grp"), wider.alias("wider")) for group, wider in chain])
+    usable = rows.where("not base_failed").withColumns(_transformed())
+    grouped = _stored(usable.select(F.explode(groups).alias("g"), *names).select("g.*", *names), f"{folder}/grouped")
+
+    middle = grouped.groupBy("grp").agg(*[F.percentile_approx(x, 0.5).alias(f"m_{x}") for x in names])
     spread = [F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{x}")), 0.5).alias(f"s_{x}") for x in names]
-    start = grouped.join(middle, "grp").groupBy("grp", *[f"m_{x}" for x in names]).agg(*spread)
-    covariance = {
-        f"c_{a}_{b}": (F.pow(1.4826 * F.col(f"s_{a}"), 2) if a == b else F.lit(0.0)) for i, a in enumerate(names) for b in names[: i + 1]
-    }
-    fits = _stored(_whitening(start.withColumns(covariance)).withColumn("least", F.lit(float("inf"))), f"{folder}/fits-0")
+    start = grouped.join(middle, "grp").groupBy("grp", "wider", *[f"m_{x}" for x in names]).agg(*spread)
+    variance = {f"c_{a}_{b}": F.pow(1.4826 * F.col(f"s_{a}"), 2) if a == b else F.lit(0.0) for a, b in _PAIRS}
+    start = start.withColumns(variance).withColumn("n", F.lit(0))
+    moving = _stored(_whitening(start).withColumn("least", F.lit(float("inf"))), f"{folder}/fits-0")
+    settled = []
     for step in count(1):
-        apart = grouped.join(fits, "grp").withColumn("d", _distance())
-        near = apart.groupBy("grp").agg(F.percentile_approx("d", SUBSET).alias("most"))
-        last = fits.select("grp", F.least("least", "log_det").alias("least"))
-        fits = _stored(_fitted(apart.join(near, "grp").where("d <= most")).join(last, "grp"), f"{folder}/fits-{step}")
-        # A step never raises the determinant, apart from rounding, and it has a lower bound.
-        if fits.where(F.col("log_det") < F.col("least") - SETTLED).isEmpty():
+        last = moving.select("grp", F.least("least", "log_det").alias("least"))
+        fits = _stored(_whitening(_closest_half(grouped, moving)).join(last, "grp"), f"{folder}/fits-{step}")
+        # A step hardly ever raises the determinant, which has a lower bound.
+        falls = F.col("log_det") < F.col("least") - SETTLED
+        settled.append(fits.where(~falls).drop("least"))
+        moving = fits.where(falls)
+        if moving.isEmpty():
             break
+    found = reduce(DataFrame.unionByName, settled).select("grp", "wider", "n", *_MOMENTS)
+    fits = _drawn(_stored(found, f"{folder}/settled"), f"{folder}/drawn")
     for step, share in enumerate((SUBSET, INNER, INNER)):
-        within = _stretch(share) * squared_distance(INNER)
-        fits = _stored(_fitted(grouped.join(fits, "grp").where(_distance() <= within)), f"{folder}/inner-{step}")
-    judged = grouped.join(fits, "grp", "left").select("row_id", (_distance() / _stretch(INNER)).alias("distance"))
+        within = _distance() <= _stretch(share) * squared_distance(INNER)
+        sums = _with_distance_to(grouped, fits).groupBy("grp", "wider").agg(*_sums(within))
+        fits = _drawn(_stored(_moments(sums), f"{folder}/inner-{step}"), f"{folder}/inner-drawn-{step}")
+    own_fits = fits.drop("wider", "n")
+    distance = F.when(~F.col("base_failed"), _distance() / _stretch(INNER))
     return (
-        rows.join(judged, "row_id", "left")
-        .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
-        .drop("row_id", "lang", "source")
+        rows.withColumns(_transformed())
+        .join(own_fits, "grp", "left")
+        .withColumn("distance", distance)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
+        .select("doc_id", *STATISTICS, "base_failed", "distance", "kept")
     )
 
 
@@ -175,31 +199,56 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _fitted(rows: DataFrame) -> DataFrame:
-    """The mean and whitening of each group's rows."""
+def _with_distance_to(grouped: DataFrame, fits: DataFrame) -> DataFrame:
+    return grouped.join(fits.drop("wider", "n"), "grp")
+
+
+def _sums(taken: Column) -> list[Column]:
+    """The count, sums and sums of products of the rows ``taken``."""
     names = list(LEAST_SPREAD)
-    return _whitening(
-        rows.groupBy("grp").agg(
-            *[F.avg(x).alias(f"m_{x}") for x in names],
-            *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]],
-        )
-    )
+    one = F.when(taken, F.lit(1.0)).otherwise(0.0)
+    return [
+        F.sum(one).alias("n"),
+        *[F.sum(one * F.col(x)).alias(f"m_{x}") for x in names],
+        *[F.sum(one * F.col(a) * F.col(b)).alias(f"c_{a}_{b}") for a, b in _PAIRS],
+    ]
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
-    """Name the group (``grp``) that each row is judged in."""
-    sizes = rows.groupBy("lang", "source").count()
-    small = F.when(F.col("count") < MIN_GROUP, F.col("count")).otherwise(0)
-    langs = sizes.groupBy("lang").agg(F.sum(small).alias("rest"))
-    own = F.to_json(F.struct("s.lang", "s.source"))
-    name = (
-        F.when(F.col("count") >= MIN_GROUP, F.concat(F.lit("source "), own))
-        .when(F.col("rest") >= MIN_GROUP, F.concat(F.lit("lang "), F.to_json(F.struct("s.lang"))))
-        .otherwise("all")
-    )
-    named = sizes.alias("s").join(langs.alias("l"), F.expr("s.lang <=> l.lang")).select("s.lang", "s.source", name.alias("grp"))
-    kept = [F.col(f"r.{c}") for c in ("row_id", *LEAST_SPREAD)]
-    return rows.alias("r").join(named.alias("n"), F.expr("r.lang <=> n.lang and r.source <=> n.source")).select(*kept, "grp")
+def _moments(sums: DataFrame) -> DataFrame:
+    """Means and covariances from sums; all 0 for a group without rows."""
+    n = F.greatest("n", F.lit(1.0))
+    means = {f"m_{x}": F.col(f"m_{x}") / n for x in LEAST_SPREAD}
+    return sums.withColumns(means | {f"c_{a}_{b}": F.col(f"c_{a}_{b}") / n - means[f"m_{a}"] * means[f"m_{b}"] for a, b in _PAIRS})
+
+
+def _closest_half(grouped: DataFrame, fits: DataFrame) -> DataFrame:
+    """Means and covariances of the half of each group's rows that is closest to its last estimate.
+
+    Rows are first summed up by group and step of distance, so that a group of any size
+    sends few rows on.
+    """
+    step = F.floor(STEPS * F.log2(F.greatest(_distance(), F.lit(1e-9))))
+    summed = _with_distance_to(grouped, fits).groupBy("grp", "wider", step.alias("step")).agg(*_sums(F.lit(True)))
+    by_group = Window.partitionBy("grp")
+    closer = F.sum("n").over(by_group.orderBy("step")) - F.col("n")
+    near = summed.withColumns({"closer": closer, "whole": F.sum("n").over(by_group)}).where(F.col("closer") < SUBSET * F.col("whole"))
+    return _moments(near.groupBy("grp", "wider").agg(*[F.sum(c).alias(c) for c in ("n", *_MOMENTS)]))
+
+
+def _drawn(fits: DataFrame, path: str) -> DataFrame:
+    """Draw each language's estimate towards that of all texts, then each source's towards its language's.
+
+    The result is stored at ``path``.
+    """
+    level = fits.where("wider is null").select("grp", "wider", "n", *_MOMENTS)
+    levels = [level]
+    for within in (F.col("wider") == "all", F.col("wider") != "all"):
+        wider = level.select(F.col("grp").alias("wider"), *[F.col(c).alias(f"wider_{c}") for c in _MOMENTS])
+        share = F.col("n") / (F.col("n") + WIDER_ROWS)
+        drawn = {c: share * F.col(c) + (1 - share) * F.col(f"wider_{c}") for c in _MOMENTS}
+        level = fits.where(within).join(wider, "wider").withColumns(drawn).select("grp", "wider", "n", *_MOMENTS)
+        levels.append(level)
+    return _whitening(_stored(reduce(DataFrame.unionByName, levels), path))
 
 
 def _whitening(fits: DataFrame) -> DataFrame:
@@ -217,7 +266,7 @@ def _whitening(fits: DataFrame) -> DataFrame:
             fits = fits.withColumn(f"w_{a}_{b}", -inner / F.col(f"l_{a}_{a}"))
         fits = fits.withColumn(f"w_{a}_{a}", 1 / F.col(f"l_{a}_{a}"))
     log_det = sum(2 * F.log(f"l_{x}_{x}") for x in names).alias("log_det")
-    return fits.select("grp", log_det, *[f"m_{x}" for x in names], *[f"w_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]])
+    return fits.select("grp", "wider", "n", log_det, *_MOMENTS, *[f"w_{a}_{b}" for a, b in _PAIRS])
 
 
 def _distance() -> Column:
