@@ -1,9 +1,11 @@
 """Personal data in texts, found by weak supervision.
 
 Strict patterns give the base spans, which always stay. Where a pattern ran over the end of
-one item into the next and failed its check, the well-formed items inside are candidates.
-Every base span and candidate gets votes from simple labelers: its form, a gazetteer, its
-context and its check digits. Expectation-maximisation estimates from all votes how
+one item into the next and failed its check, the well-formed items inside are candidates. So
+is whatever might be a phone number without country code or a mail address in words ("ann
+[at] example [dot] com"), most of which are dates, amounts and other numbers. Every base span
+and candidate gets votes from simple labelers: its form, a gazetteer, its context, its check
+digits and the strict patterns. Expectation-maximisation estimates from all votes how
 reliable each labeler is, and so how likely each pattern of votes is personal data. Those
 estimates train a final classifier on the span and its surroundings, which decides the
 candidates.
@@ -12,7 +14,9 @@ candidates.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +28,7 @@ from pyspark.sql.types import Row
 from starforge.session import new_job_dir
 
 KINDS = ("email", "ip", "card", "phone")
-LABELERS = 4
+LABELERS = 5
 MAX_TRAINED = 20_000
 LOG_FEATURES = 12
 NO, YES, ABSTAIN = 0, 1, 2
@@ -44,6 +48,19 @@ _FORM = {
     "email": re.compile(r"[A-Za-z0-9][\w.%+-]*@[\w.-]+\.[A-Za-z]{2,}"),
     "ip": re.compile(r"(?:0|[1-9][0-9]{0,2})(?:\.(?:0|[1-9][0-9]{0,2})){3}"),
 } | {kind: _INNER[kind] for kind in ("card", "phone")}
+# Wide patterns: groups of digits with single separators, and mail addresses in words.
+_NUMBER = re.compile(r"[(0-9](?<![\w.,:+/$-].)(?<![0-9]\x20.)[0-9]{1,12}+\)?(?:[\x20./-]{1,2}[0-9]{2,8}+){0,4}(?![\w/:%]|[.,\x20-][0-9])")
+_AT, _DOT = r"(?:\x20?[\[(]at[\])]\x20?)", r"(?:\x20?[\[(]dot[\])]\x20?|\x20dot\x20)"
+_SPELLED = re.compile(
+    rf"(?i)[a-z0-9](?<![a-z0-9._%+-].)[a-z0-9._%+-]{{0,63}}+(?:{_AT}[a-z0-9-]{{1,63}}+(?:(?:\.|{_DOT})[a-z0-9-]{{1,63}}+)+"
+    rf"|\x20at\x20[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{1,63}}+)+)"
+)
+_WIDE_FORM = {
+    "email": re.compile(r"(?i)[a-z].*[a-z]{2,}"),
+    "phone": re.compile(r"(?!(?:19|20)[0-9]{2}[./-])(?:\([0-9]{2,5}\)|[0-9]{3,5})[\x20./-]{1,2}[0-9]{3,4}[\x20.-]?[0-9]{2,4}(?:[\x20.-]?[0-9]{2,4})?"),
+}
+# Area codes in brackets, with a leading 0, or of three digits that start with 2 to 9; 978 and 979 begin book numbers.
+_AREA = re.compile(r"\(|0[1-9]|(?!97[89])[2-9][0-9]{2}[^0-9]")
 # Common endings of mail domains, country calling codes, first digits of card issuers, and
 # the first parts of addresses that name no single machine on the internet.
 _DOMAINS = frozenset("com org net edu gov io info de fr es it uk nl eu ch at".split())
@@ -51,7 +68,7 @@ _CALLING = re.compile(r"\+(?:1|7|2[07]|3[0-4]|36|39|4[013-9]|5[1-8]|6[0-6]|8[124
 _ISSUERS = "3456"
 _RESERVED = re.compile(r"(?:0|10|127|255)\.|192\.168\.|169\.254\.|2(?:2[4-9]|3[0-9])\.")
 _CUE = re.compile(r"(?i)mail|phone|tel|call|fax|mobile|contact|address|host|login|card|visa|pay|kontakt|courriel|correo")
-_OTHER_CUE = re.compile(r"(?i)version|release|licen[sc]e|isbn|page|figure|section|chapter")
+_OTHER_CUE = re.compile(r"(?i)order|invoice|date|version|release|licen[sc]e|isbn|page|figure|section|chapter")
 
 
 class Span(NamedTuple):
@@ -103,14 +120,27 @@ def find_spans(text: str) -> list[Span]:
                 spans.append(Span(kind, *m.span(), True))
             else:
                 spans += [Span(kind, *x.span(), False) for x in _INNER[kind].finditer(text, *m.span())]
-    return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
+    spans.sort(key=lambda s: (s.start, KINDS.index(s.kind), s.end))
+    return sorted(spans + _wide_spans(text, spans), key=lambda s: (s.start, KINDS.index(s.kind), s.end))
+
+
+def _wide_spans(text: str, strict: list[Span]) -> list[Span]:
+    """What the wide patterns find outside of the ``strict`` spans, which are sorted by start."""
+    starts, ends = [s.start for s in strict], list(accumulate((s.end for s in strict), max))
+    found = [Span("phone", *m.span(), False) for m in _NUMBER.finditer(text) if 7 <= len(_digits(m[0])) <= 15]
+    if "at" in text.lower():
+        found += [Span("email", *m.span(), False) for m in _SPELLED.finditer(text)]
+    before = [bisect_left(starts, s.end) for s in found]
+    return [s for s, k in zip(found, before, strict=True) if k == 0 or ends[k - 1] <= s.start]
 
 
 def votes(text: str, span: Span) -> list[int]:
-    """What each labeler says about a span: its form, the gazetteer, the context, its digits."""
+    """What each labeler says about a span: its form, the gazetteer, the context, its digits, the strict patterns."""
     found = text[span.start : span.end]
-    known = {
-        "email": lambda: found.rpartition(".")[2].lower() in _DOMAINS,
+    wide = "@" not in found if span.kind == "email" else span.kind == "phone" and found[0] != "+"
+    domestic = wide and span.kind == "phone"
+    known = bool(_AREA.match(found)) if domestic else {
+        "email": lambda: re.split(r"[^A-Za-z0-9]", found)[-1].lower() in _DOMAINS,
         "ip": lambda: not _RESERVED.match(found),
         "card": lambda: found[0] in _ISSUERS,
         "phone": lambda: bool(_CALLING.match(found)),
@@ -120,8 +150,9 @@ def votes(text: str, span: Span) -> list[int]:
         context = NO
     else:
         context = YES if _CUE.search(before) else ABSTAIN
-    checked = ABSTAIN if span.kind == "email" else int(_CHECKS[span.kind](found))
-    return [int(bool(_FORM[span.kind].fullmatch(found))), int(known), context, checked]
+    checked = ABSTAIN if span.kind == "email" else int(len(_digits(found)) <= 11 if domestic else _CHECKS[span.kind](found))
+    form = (_WIDE_FORM if wide else _FORM)[span.kind]
+    return [int(bool(form.fullmatch(found))), int(known), context, checked, YES if span.base else NO if wide else ABSTAIN]
 
 
 def span_features(text: str, span: Span, voted: list[int]) -> list[int]:

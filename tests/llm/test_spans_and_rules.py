@@ -53,6 +53,25 @@ def test_touching_items_are_told_apart(spark):
     assert pii.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_votes_find_what_no_strict_pattern_does(spark):
+    # Made-up people and numbers.
+    rng = random.Random(5)
+    digits = lambda n: "".join(rng.choices("23456789", k=n))
+    strict = ["call +1 (826) 555-{}", "phone +44 826 555 {}", "mail ann{}@mail.example.com", "contact bob{}@example.org today"]
+    hidden = ["tel. (974) 555-{}", "phone 0974 555 {}", "mail ann{} [at] mail.example.com", "contact: bob{} at example dot org"]
+    other = ["order 2024-01-15 {}", "isbn 978 316 148 {}", "between 1987 1988 and {}", "page 120-130 {}", "in 2021-11-{} it was"]
+    docs = [(kind * 1000 + i, forms[i % len(forms)].format(digits(4))) for kind, forms in enumerate((strict, hidden, other)) for i in range(200)]
+    spans = {r.doc_id: r.spans for r in pii.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert not any(s.base for i in range(1000, 1200) for s in spans[i])
+    assert sum(len(spans[i]) == 1 for i in range(1000, 1200)) >= 190
+    assert sum(len(spans[i]) > 0 for i in range(2000, 2200)) <= 10
+
+
+def test_long_runs_take_linear_time():
+    for part in ("1", "1 ", "(1", "a", "a at ", "a dot ", "12-", "a@", "1."):
+        pii.find_spans(part * 200_000)
+
+
 def test_statistics_equal_plain_python(spark):
     rng = random.Random(1)
     texts = [None, "", " \n ", "a", "a a a a", "#|<x>\n\n#|<x>\n ", "a b c\na b c\né b c"]
@@ -91,6 +110,21 @@ def test_junk_is_an_outlier_where_it_is_two_fifths(spark):
     assert {r.doc_id for r in got.where("kept").collect()} == set(range(360))
 
 
+def test_small_sources_are_judged_like_large_ones(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(3000)]
+    sources = ["large"] * 400 + ["small"] * 50 + [f"single {i}" for i in range(40)]
+    junk = {*range(400, 408), *range(450, 455)}
+    docs = [
+        (i, (" | " if i in junk else " ").join(rng.choices(words, k=rng.randint(80, 400))), "en" if i % 7 else None, source)
+        for i, source in enumerate(sources)
+    ]
+    schema = "doc_id long, text string, lang string, source string"
+    judged = lambda rows: {r.doc_id for r in outliers.reject_outliers(spark.createDataFrame(rows, schema)).where("kept").collect()}
+    assert judged(docs) == set(range(490)) - junk
+    assert judged(docs[:1]) == {0} and judged(docs[:0]) == set()
+
+
 def test_cutoff_rejects_odd_texts_but_not_a_repeated_line(spark):
     assert abs(outliers.CUTOFF - 20.515) < 0.001
     rng = random.Random(8)
