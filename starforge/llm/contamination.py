@@ -11,8 +11,8 @@ is enough to look for. The steps:
 4. Join on the shingle, apply the bounds that the place and the length set, and compare
    all words of the window.
 
-Neither the benchmark nor the documents are sent to every task; only a bitmap of fixed
-size is.
+Neither the benchmark nor the documents are sent to every task; only a bitmap of at most
+16 MiB is.
 """
 
 from __future__ import annotations

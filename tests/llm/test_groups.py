@@ -5,7 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starforge.llm import bits
 from starforge.llm.contamination import contaminated_documents
 from starforge.llm.neardup import BINS, near_duplicates, sketch
 from starforge.llm.words import mix
@@ -102,3 +104,12 @@ def test_contamination_equals_brute_force(spark, items):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string")
     got = contaminated_documents(docs, spark.createDataFrame(items, "item_id string, text string"))
     assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.item_ids, r.contaminated) for r in got.collect()} == want
+
+
+def test_bitmap_grows_with_its_keys(spark):
+    held = spark.range(2_000_000).select(F.xxhash64("id").alias("key"))
+    bitmap = bits.key_bitmap(held, "key").value
+    keys = np.array(held.limit(1000).toPandas()["key"])
+    assert bits.may_contain(bitmap, keys).all()
+    absent = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 100_000)
+    assert bits.may_contain(bitmap, absent).mean() < 0.07
