@@ -75,7 +75,7 @@ def refresh_clinical(source: dict[str, DataFrame], wh: Warehouse, as_of: dt.date
         return stored.unionByName(wh.read_run(table, run_id, schemas[table]))
 
     patients = wh.read("dim_patient", WAREHOUSE["dim_patient"])
-    doctors = W.current_doctors(wh.read("dim_doctor", WAREHOUSE["dim_doctor"], snapshot=True))
+    doctors = W.current_doctors(wh.read("dim_doctor", WAREHOUSE["dim_doctor"]))
     event_dates = [(records, "date"), (prescriptions, "recorddate")]
     dates = extended("dim_datetime", "datetime_id", lambda old, start: extend_date_dimension(old, event_dates, start=start))
     facts = extended(

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from starforge.operators.keys import reuse_key_inputs
 from starforge.plans import reports
 from starforge.plans import warehouse as W
-from starforge.plans.schema import OPERATIONAL, SNAPSHOT_TABLES, WAREHOUSE, WAREHOUSE_TABLES
+from starforge.plans.schema import OPERATIONAL, WAREHOUSE, WAREHOUSE_TABLES
 from starforge.plans.staging import Staging, build_staging, seed_allow_list
 from starforge.sources.tables import Warehouse, run_id_for
 
@@ -55,10 +55,10 @@ class RefreshResult:
     staging: Staging | None = None
 
     def table(self, name: str) -> DataFrame:
-        return self.warehouse.read(name, WAREHOUSE[name], snapshot=name in SNAPSHOT_TABLES)
+        return self.warehouse.read(name, WAREHOUSE[name])
 
     def run_rows(self, name: str) -> DataFrame:
-        """Rows this run wrote to a table (the whole snapshot for dim_doctor)."""
+        """Rows this run wrote to a table (for dim_doctor, the whole history after it)."""
         return self.warehouse.read_run(name, self.run_id, WAREHOUSE[name])
 
     def row_counts(self) -> list[tuple[str, int]]:
@@ -85,7 +85,7 @@ def waiting_rows_loaded(wh: Warehouse, waited: str, loaded: str) -> DataFrame:
 
 
 def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {t: wh.read(t, WAREHOUSE[t], snapshot=t in SNAPSHOT_TABLES) for t in WAREHOUSE_TABLES}
+    return {t: wh.read(t, WAREHOUSE[t]) for t in WAREHOUSE_TABLES}
 
 
 def refresh_warehouse(
@@ -154,7 +154,9 @@ def refresh_warehouse(
 
     dim_doctor = step(
         "dim_doctor",
-        lambda: W.merge_doctors(stored["dim_doctor"], stg.doctor, as_of, wh.last_key("dim_doctor"), run_id),
+        lambda: W.changed_history(
+            wh.history("dim_doctor"), wh.last_run("dim_doctor"), stg.doctor, as_of, wh.last_key("dim_doctor"), run_id
+        ),
     )
     if after("dim_doctor"):
         return RefreshResult(run_id, wh)

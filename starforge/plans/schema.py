@@ -211,8 +211,8 @@ CLINICAL_FACTS = {
     ),
 }
 
-# Tables that each run rewrites whole rather than appends to.
-SNAPSHOT_TABLES = frozenset({"dim_doctor"})
+# Type 2 histories, which each run changes in place rather than appends to: the name and the id of their rows.
+HISTORY_TABLES = {"dim_doctor": ("fullname", "doctor_id")}
 
 # Order in which a refresh writes the warehouse.
 WAREHOUSE_TABLES = (

@@ -1,7 +1,7 @@
 """Dimension and fact loads of the clinic warehouse.
 
 Each function takes staging and dimension DataFrames and returns the rows to
-append (or, for the doctor history, the whole new dimension). Lookups are exact
+append (or, for the doctor history, the new state of what changes). Lookups are exact
 equi-joins on natural keys: a NULL matches nothing, several matches give several
 rows, and nothing is deduplicated. Doctor lookups use current versions only.
 """
@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.dimensions import extend_date_dimension, extend_dimension, scd2_merge
-from starforge.operators.keys import distinct_keys
+from starforge.operators.keys import distinct_keys, reuse_in_scope
+from starforge.sources.history import History
+
+TRACKED = ["specialty", "phone", "email"]
 
 
 def new_specialties(dim_specialty: DataFrame, stg_doctor: DataFrame, start: int) -> DataFrame:
@@ -30,7 +33,7 @@ def merge_doctors(dim_doctor: DataFrame, stg_doctor: DataFrame, as_of: dt.dateti
         dim_doctor,
         batch,
         key="fullname",
-        tracked=["specialty", "phone", "email"],
+        tracked=TRACKED,
         nullable="specialty",
         as_of=as_of,
         id_col="doctor_id",
@@ -40,6 +43,30 @@ def merge_doctors(dim_doctor: DataFrame, stg_doctor: DataFrame, as_of: dt.dateti
     )
 
 
+def rows_of_changed_names(dim_doctor: DataFrame, stg_doctor: DataFrame) -> DataFrame:
+    """Staged rows of the names whose history they change.
+
+    A name stays as it is if it has one current version and all its staged rows equal that in
+    every tracked column (NULL equals nothing)."""
+    values = F.struct(*TRACKED)
+    current = current_doctors(dim_doctor).groupBy("fullname").agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
+    same = F.col("_least") == F.col("_most")
+    for c in TRACKED:
+        same &= F.col(c) == F.col(f"_least.{c}")
+    changed = stg_doctor.join(current, "fullname", "left").where(~F.coalesce(same, F.lit(False)))
+    return stg_doctor.join(changed.select("fullname").distinct(), "fullname", "left_semi")
+
+
+def changed_history(history: History, before: str | None, stg_doctor: DataFrame, as_of: dt.datetime, start: int,
+                    run_id: str) -> DataFrame:
+    """The new state of those parts of the doctor history that staged rows change since run ``before``."""
+    if before is None:
+        return merge_doctors(history.read(None), stg_doctor, as_of, start, run_id)
+    known = history.read(before, history.parts_of(stg_doctor))
+    changed = reuse_in_scope(rows_of_changed_names(known, stg_doctor))
+    return merge_doctors(history.read(before, history.parts_of(changed)), changed, as_of, start, run_id)
+
+
 def current_doctors(dim_doctor: DataFrame) -> DataFrame:
     return dim_doctor.where(F.col("iscurrent"))
 

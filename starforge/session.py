@@ -76,6 +76,13 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders right under ``path``; none where nothing was ever written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()] if files.exists(folder) else []
+
+
 def stored_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that everything
     derived from it shares one evaluation and survives a lost executor."""

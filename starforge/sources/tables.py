@@ -13,8 +13,9 @@ partitions, its reading marks and its snapshots no longer count. Both are single
 log, so neither is ever half done.
 
 Append tables are the union of their published partitions. Snapshot tables
-(rewritten whole by each run, such as type 2 history) are read from the run that
-was published last, also when its clock is earlier than another's.
+(rewritten whole by each run) are read from the run that was published last, also
+when its clock is earlier than another's. So is type 2 history, of which a run writes
+only the parts that it changes (see ``starforge.sources.history``).
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.plans.schema import HISTORY_TABLES, WAREHOUSE
 from starforge.session import drop_job_dir, empty_table, read_if_present
+from starforge.sources.history import History
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -134,25 +137,43 @@ class Warehouse:
     def _read_runs(self, table: str, schema: T.StructType, runs: list[str]) -> DataFrame:
         if not runs:
             return empty_table(self.spark, schema)
+        if table in HISTORY_TABLES:
+            return self.history(table).read(runs[-1])
         full = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
         df = self.spark.read.schema(full).parquet(self.table_path(table))
         return df.where(F.col("run").isin(runs)).drop("run")
 
+    def _runs_with(self, table: str) -> list[str]:
+        """The published runs that wrote a table, in the order of their publication."""
+        published = self._publications()
+        return [run for run in sorted(published, key=published.get) if table in self.written_tables(run)]
+
+    def history(self, table: str) -> History:
+        return History(self.spark, self.table_path(table), WAREHOUSE[table], *HISTORY_TABLES[table])
+
+    def last_run(self, table: str) -> str | None:
+        """The run published last of those that wrote a table."""
+        return next(reversed(self._runs_with(table)), None)
+
     def read(self, table: str, schema: T.StructType, snapshot: bool = False) -> DataFrame:
         """The published state of a table."""
-        published = self._publications()
-        runs = [run for run in sorted(published, key=published.get) if table in self.written_tables(run)]
+        runs = self._runs_with(table)
         if snapshot:
             runs = runs[-1:]
         return self._read_runs(table, schema, runs)
 
     def read_run(self, table: str, run_id: str, schema: T.StructType) -> DataFrame:
-        """One run's partition of a table, committed or not."""
+        """One run's partition of a table, committed or not; of a history, its state after that run."""
         return self._read_runs(table, schema, [run_id])
 
     def write(self, table: str, run_id: str, df: DataFrame, as_of: dt.datetime, key: str | None = None) -> None:
         """Overwrite this run's partition of ``table`` and record the write, with the
-        largest value of the surrogate ``key``, which is observed as the rows are written."""
+        largest value of the surrogate ``key``, which is observed as the rows are written.
+        Of a history, ``df`` holds the changed parts."""
+        if table in HISTORY_TABLES:
+            last = self.history(table).write(run_id, self.last_run(table), df)
+            self._record(run_id, {table: last}, "written", as_of)
+            return
         seen = Observation()
         if key:
             df = df.observe(seen, F.max(key).alias("last_key"))

@@ -2,64 +2,53 @@
 
 Each micro-batch is staged and cleansed; a row whose (name, specialty) pair
 arrived in an earlier batch, or earlier in the same batch, is dropped (NULL
-specialties never are). The rest merge, in arrival order, into the history of
-their names, and the batch writes those names' versions anew, and its new pairs.
-Other names stay as they are: the history of a name is what the last batch with
-that name wrote. A replayed batch overwrites its own output.
+specialties never are). The rest merge, in arrival order, into the history, which
+is stored in parts by name: a batch reads the parts of its own names and rewrites those
+that it changes. Every pair that ever arrived has a version in the history, so that also
+tells which pairs were seen. A replayed batch overwrites its own output.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.operators.keys import reuse_in_scope, reuse_key_inputs
 from starforge.plans import staging as S
 from starforge.plans import warehouse as W
-from starforge.plans.schema import WAREHOUSE
-from starforge.sources.types import ddl_schema
-from starforge.streaming.sink import last_key, read_batches, write_batch, write_keyed_batch
+from starforge.plans.schema import HISTORY_TABLES, WAREHOUSE
+from starforge.sources.history import History
 
-SEEN_SCHEMA = ddl_schema("fullname string, specialty string")
 
+def _history(spark: SparkSession, out_path: str) -> History:
+    return History(spark, f"{out_path}/history", WAREHOUSE["dim_doctor"], *HISTORY_TABLES["dim_doctor"])
 
-def _latest(versions: DataFrame) -> DataFrame:
-    """Each name's versions as the last batch with that name left them."""
-    last = versions.groupBy("fullname").agg(F.max("batch").alias("batch"))
-    return versions.join(last, ["fullname", "batch"], "left_semi").drop("batch")
 
-
-def merge_batch(doctors: DataFrame, allowed: DataFrame, versions: DataFrame, seen: DataFrame,
-                as_of: dt.datetime, start: int, run: str) -> tuple[DataFrame, DataFrame]:
-    """(next history of the names in this batch, pairs first seen in it)."""
-    fresh = S.dedup_doctors(S.cleanse_doctors(S.stage_doctors(doctors, as_of), allowed))
-    fresh = reuse_in_scope(fresh.join(seen, ["fullname", "specialty"], "left_anti"))
-    history = _latest(versions.join(fresh.select("fullname").distinct(), "fullname", "left_semi"))
-    merged = W.merge_doctors(history.select(WAREHOUSE["dim_doctor"].names), fresh, as_of, start, run)
-    pairs = fresh.where(F.col("specialty").isNotNull()).select("fullname", "specialty")
-    return merged, pairs
+def merge_batch(doctors: DataFrame, allowed: DataFrame, history: History, before: str | None, as_of: dt.datetime,
+                run: str) -> DataFrame:
+    """The new state of the parts that this batch changes."""
+    staged = reuse_in_scope(S.dedup_doctors(S.cleanse_doctors(S.stage_doctors(doctors, as_of), allowed)))
+    seen = history.read(before, history.parts_of(staged)).select("fullname", "specialty").distinct()
+    fresh = reuse_in_scope(staged.join(seen, ["fullname", "specialty"], "left_anti"))
+    return W.changed_history(history, before, fresh, as_of, history.last_key(before), run)
 
 
 def start_doctor_history(doctors: DataFrame, allowed: DataFrame, as_of: dt.datetime, out_path: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the merge; versions go to ``<out>/history``, seen pairs to ``<out>/seen``."""
+    """Start the merge into the history stored at ``<out>/history``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions = read_batches(spark, f"{out_path}/history", WAREHOUSE["dim_doctor"], before=batch_id)
-        seen = read_batches(spark, f"{out_path}/seen", SEEN_SCHEMA, before=batch_id)
-        start = last_key(spark, f"{out_path}/history", batch_id)
+        history, before = _history(batch.sparkSession, out_path), str(batch_id - 1) if batch_id else None
         with reuse_key_inputs():
-            merged, pairs = merge_batch(batch, allowed, versions, seen, as_of, start, "stream")
-            write_batch(pairs, f"{out_path}/seen", batch_id)
-            write_keyed_batch(merged, f"{out_path}/history", batch_id, "doctor_id", start)
+            history.write(str(batch_id), before, merge_batch(batch, allowed, history, before, as_of, "stream"))
 
     writer = doctors.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_history(spark, out_path: str) -> DataFrame:
-    return _latest(read_batches(spark, f"{out_path}/history", WAREHOUSE["dim_doctor"]))
+def read_history(spark: SparkSession, out_path: str) -> DataFrame:
+    """The history after the last finished batch."""
+    history = _history(spark, out_path)
+    return history.read(history.last_run())

@@ -231,6 +231,6 @@ def test_an_undone_run_leaves_no_trace(spark):
         wh.undo(first.run_id, LATER)
     wh.undo(second.run_id, LATER)
     for store in (wh, Warehouse(spark, wh.root)):
-        assert {t: store.read(t, WAREHOUSE[t], snapshot=t == "dim_doctor").collect() for t in WAREHOUSE} == before
+        assert {t: store.read(t, WAREHOUSE[t]).collect() for t in WAREHOUSE} == before
     again = refresh_warehouse(spark, changed, wh, LATER)
     assert again.table("dim_doctor").count() == 2 and again.table("fact_billing").count() == 3
