@@ -7,9 +7,12 @@ A document's set is its distinct five-word shingles. The work runs in these step
 2. Keep one representative of each distinct set, so exact copies cost nothing more.
 3. Band the sketches. Representatives that share a band meet in a bucket.
 4. In each bucket, intersect the full sets exactly and keep a spanning forest of the
-   links. The pairs of a bucket are never written out, and a large bucket is cut into
-   blocks that run as separate tasks' work.
-5. Take the connected components of the links.
+   links. The pairs of a bucket are never written out. A large bucket is cut into blocks,
+   and only members of the same block are compared at first.
+5. Compare the best-linked member of each large bucket with all others in it. This connects
+   most families of near copies, at a cost in proportion to their size.
+6. In large buckets, compare across blocks what is still unconnected, so no link is lost.
+7. Take the connected components of the links.
 
 The bands follow from the similarity asked for: a pair that just reaches it misses every
 band with a probability below one in a million.
@@ -17,7 +20,7 @@ band with a probability below one in a million.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ PERCENT = 85
 BINS = 128
 MISSED = 1e-6
 BLOCK = 1024
+MEETING = ("bucket", "block", "class_id", "row_key", "place")
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -81,17 +85,30 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    wanted = key_bitmap(members, "row_key")
-    texts = keyed.select("row_key", "text").mapInArrow(
-        lambda batches: _only_wanted(batches, wanted.value), "row_key long, text string"
-    )
-    edges = (
-        members.join(texts, "row_key")
-        .repartition("bucket", "block")
-        .sortWithinPartitions("bucket", "block")
-        .select("bucket", "block", "class_id", "text")
-        .mapInArrow(lambda batches: _links(batches, percent, size), "a long, b long")
-    )
+    def links(meetings: DataFrame, name: str, find: Callable[[list[np.ndarray], int], list[tuple[int, int]]]) -> DataFrame:
+        """Links between the full sets that meet in a bucket and block, as ``find`` gives them."""
+        meetings.write.parquet(f"{folder}/{name}-members")
+        meetings = spark.read.parquet(f"{folder}/{name}-members")
+        wanted = key_bitmap(meetings, "row_key")
+        texts = keyed.select("row_key", "text").mapInArrow(
+            lambda batches: _only_wanted(batches, wanted.value), "row_key long, text string"
+        )
+        (
+            meetings.join(texts, "row_key")
+            .repartition("bucket", "block")
+            .sortWithinPartitions("bucket", "block", "place")
+            .select("bucket", "block", "class_id", "text")
+            .mapInArrow(lambda batches: _links(batches, percent, size, find), "bucket long, a long, b long")
+            .write.parquet(f"{folder}/{name}")
+        )
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = links(members.select(*MEETING), "near", spanning_links)
+    large = members.where("parts > 1")
+    if not large.isEmpty():
+        edges = edges.unionByName(links(best_linked_and_all(large, edges), "star", links_of_first))
+        so_far = connected_components(edges, f"{folder}/so-far")
+        edges = edges.unionByName(links(unconnected(large, so_far), "across", spanning_links))
     groups = connected_components(edges, folder).withColumnRenamed("node", "class_id")
 
     rooted = classes.join(groups, "class_id", "left").withColumn("root", F.coalesce("component", "class_id"))
@@ -107,10 +124,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
 
 
 def _bucket_members(classes: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Where representatives meet: bucket, block, class_id and row_key.
+    """Where representatives meet: bucket, block, class_id and row_key, and the number of blocks as parts.
 
     Buckets with the same members count once. A bucket of more than BLOCK members is
-    dealt over blocks so that any two members share one.
+    dealt over several blocks.
     """
     width = 2 * rows
     band = F.explode(
@@ -132,14 +149,53 @@ def _bucket_members(classes: DataFrame, bands: int, rows: int) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
     )
-    own = F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int")
-    block = F.explode(
-        F.transform(
-            F.sequence(F.lit(0), F.col("parts") - 1),
-            lambda other: F.least(own, other) * F.col("parts") + F.greatest(own, other),
+    block = F.pmod(F.xxhash64("class_id"), F.col("parts")).alias("block")
+    return banded.join(buckets, "bucket").select("bucket", block, "class_id", "row_key", "parts", F.lit(1).alias("place"))
+
+
+def best_linked_and_all(large: DataFrame, edges: DataFrame) -> DataFrame:
+    """The blocks of large buckets, each with the best-linked member of its bucket in front."""
+    known = edges.groupBy("bucket", F.col("a").alias("class_id")).agg(F.count("*").alias("n"))
+    best = (
+        large.join(known, ["bucket", "class_id"], "left")
+        .groupBy("bucket")
+        .agg(F.max(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "class_id", "row_key", "parts")).alias("best"))
+        .select("bucket", "best.*")
+        .select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("block"), "class_id", "row_key")
+    )
+    return large.select(*MEETING).unionByName(best.withColumn("place", F.lit(0)).select(*MEETING))
+
+
+def unconnected(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of large buckets, dealt over blocks so that any two of different groups share one.
+
+    ``groups`` maps nodes to the components known so far. The members of each bucket's
+    largest group don't meet each other again, and a bucket with a single group is left out.
+    """
+    component = F.coalesce("component", "class_id").alias("component")
+    grouped = large.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select("bucket", "class_id", "row_key", component)
+    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    buckets = (
+        sizes.groupBy("bucket")
+        .agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"))
+        .where("n > most.n")
+        .select(
+            "bucket",
+            F.col("most.component").alias("main"),
+            F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("other_parts"),
+            F.ceil(F.col("most.n") / BLOCK).alias("main_parts"),
         )
     )
-    return banded.join(buckets, "bucket").select("bucket", block.alias("block"), "class_id", "row_key")
+    # Parts of the largest group come after those of all others.
+    main, parts = F.col("component") == F.col("main"), F.col("other_parts") + F.col("main_parts")
+    spread = F.xxhash64("class_id")
+    own = F.when(main, F.col("other_parts") + F.pmod(spread, F.col("main_parts"))).otherwise(F.pmod(spread, F.col("other_parts")))
+    met = F.sequence(F.lit(0).cast("long"), F.when(main, F.col("other_parts")).otherwise(parts) - 1)
+    block = F.explode(
+        F.transform(F.filter(met, lambda k: k != F.col("own")), lambda k: F.least("own", k) * F.col("parts") + F.greatest("own", k))
+    )
+    dealt = grouped.join(buckets, "bucket").withColumns({"own": own, "parts": parts})
+    return dealt.select("bucket", block.alias("block"), "class_id", "row_key", F.lit(1).alias("place"))
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -202,13 +258,15 @@ def _only_wanted(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Itera
         yield batch.filter(pa.array(may_contain(bitmap, batch.column("row_key").to_numpy())))
 
 
-def _links(batches: Iterator[pa.RecordBatch], percent: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Links of each block of sorted rows, as the edges of a spanning forest."""
+def _links(
+    batches: Iterator[pa.RecordBatch], percent: int, size: int, find: Callable[[list[np.ndarray], int], list[tuple[int, int]]]
+) -> Iterator[pa.RecordBatch]:
+    """Links of each block of sorted rows, as ``find`` gives them."""
 
-    def linked(block: list[pa.RecordBatch]) -> list[tuple[int, int]]:
+    def linked(block: list[pa.RecordBatch]) -> list[tuple[int, int, int]]:
         rows = pa.Table.from_batches(block).combine_chunks()
-        ids = rows["class_id"].to_numpy()
-        return [(ids[i], ids[j]) for i, j in spanning_links(list(shingle_sets(rows["text"], size)), percent)]
+        bucket, ids = rows["bucket"][0].as_py(), rows["class_id"].to_numpy()
+        return [(bucket, ids[i], ids[j]) for i, j in find(list(shingle_sets(rows["text"], size)), percent)]
 
     open_rows: list[pa.RecordBatch] = []
     last = None
@@ -232,9 +290,19 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int, size: int) -> Iterat
         yield _edge_batch(linked(open_rows))
 
 
-def _edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
-    pairs = np.array(edges, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+def _edge_batch(edges: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    columns = np.array(edges, np.int64).reshape(-1, 3).T
+    return pa.RecordBatch.from_arrays([pa.array(c.copy()) for c in columns], ["bucket", "a", "b"])
+
+
+def links_of_first(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """The first position with each one linked to it."""
+    first, edges = sets[0], []
+    for k, other in enumerate(sets[1:], start=1):
+        common = len(np.intersect1d(first, other, assume_unique=True))
+        if 100 * common >= percent * (len(first) + len(other) - common):
+            edges.append((0, k))
+    return edges
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

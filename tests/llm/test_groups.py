@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm import bits
+from starforge.llm import bits, neardup
 from starforge.llm.contamination import contaminated_documents
 from starforge.llm.neardup import BINS, near_duplicates, sketch
 from starforge.llm.words import mix
@@ -53,6 +53,38 @@ def test_near_duplicates_equal_brute_force(spark):
     }
 
 
+def test_large_buckets_keep_every_link(spark, monkeypatch):
+    """Blocks of four: copies that are close to their original only, and a second family beside them."""
+    monkeypatch.setattr(neardup, "BLOCK", 4)
+    rng = random.Random(3)
+    texts = []
+    for name in "xy":
+        base = [f"{name}{rng.randrange(10**6)}" for _ in range(400)]
+        texts.append(" ".join(base))
+        for _ in range(24):
+            copy = list(base)
+            for k in rng.sample(range(0, 400, 8), 5):
+                copy[k] = f"new{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    sets = [shingle_set(t) for t in texts]
+    linked = [[100 * len(a & b) >= 85 * len(a | b) for b in sets[:25]] for a in sets[:25]]
+    assert all(linked[0]) and sum(map(sum, linked)) < 25 * 25 / 4
+    order = rng.sample(range(50), 50)
+    rows = near_duplicates(spark.createDataFrame([(order[i], t, "x", 7) for i, t in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {order[i]: min(order[:25] if i < 25 else order[25:]) for i in range(50)}
+
+
+def test_connected_families_meet_few_rows_again(spark):
+    """20,000 members in one group and three outside it: rows in proportion, and each outsider meets all."""
+    large = spark.range(20_003).select(F.lit(1).alias("bucket"), F.col("id").alias("class_id"), F.col("id").alias("row_key"))
+    groups = spark.range(1, 20_000).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
+    again = neardup.unconnected(large, groups).cache()
+    assert again.count() == 20_000 + 3 * 20
+    outside = again.where("class_id >= 20000").groupBy("block").count().collect()
+    assert [r["count"] for r in outside] == [3] * 20 and again.select("block").distinct().count() == 20
+    assert neardup.unconnected(large.where("class_id < 20000"), groups).count() == 0
+
+
 def test_near_duplicates_odd_rows(spark):
     rows = [(None, "a b c d e f", "x", 1), (4, "a b c d e f", "x", 1), (4, "a b c d e f", "x", 1), (4, "z", "x", 1), (None, None, "x", 1)]
     got = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
