@@ -54,3 +54,22 @@ def char_length_over(col: Column | str, limit: int) -> Column:
     spaces are removed (the rule of ``varchar(n)``)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.char_length(F.rtrim(c)) > F.lit(limit)
+
+
+def _sized(column: str) -> Column:
+    text = F.col(column).cast("string")
+    return F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
+
+
+def _digest(*parts: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
+
+
+def key_digest(columns: list[str]) -> Column:
+    """16 bytes that stand for a key of strings, dates or whole numbers; NULL if any part is NULL."""
+    return _digest(*[_sized(c) for c in columns])
+
+
+def row_digest(columns: list[str]) -> Column:
+    """16 bytes that stand for the values of a row, in which NULL differs from the empty string."""
+    return _digest(*[F.coalesce(_sized(c), F.lit("-")) for c in columns])

@@ -13,6 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.columns import row_digest
 from starforge.operators.keys import max_key
 from starforge.plans import care, clinical, money, patients, quality, reports
 from starforge.plans import staging as S
@@ -430,13 +431,10 @@ def _roundtrip_equal(table: DataFrame, back: DataFrame, spec) -> bool:
     """True when ``back`` (with ``src_line``) holds the table's rows in serial order."""
     from starforge.operators.keys import assign_keys
 
-    ranked = assign_keys(table, "src_line", order_by=[spec.serial])
-    cols = [c.name for c in spec.file_columns]
-    joined = ranked.alias("t").join(back.alias("b"), "src_line", "full_outer")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}"))
-    return joined.where(~same).limit(1).count() == 0
+    values = row_digest([c.name for c in spec.file_columns])
+    ranked = assign_keys(table.select(spec.serial, values.alias("stored")), "src_line", order_by=[spec.serial])
+    joined = ranked.join(back.select("src_line", values.alias("read")), "src_line", "full_outer")
+    return joined.where(~F.col("stored").eqNullSafe(F.col("read"))).limit(1).count() == 0
 
 
 def csv_export(spark, data_dir):

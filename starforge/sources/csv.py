@@ -9,7 +9,8 @@ One file is read and written by many tasks. A quoted field may hold line breaks,
 where a record starts depends on all quotes before it. Each byte range of a file
 therefore counts its quotes first, and running totals over these counts tell every
 range whether it begins inside a field. Records are written to parts in parallel, and
-one task then joins the parts' bytes into the file.
+one task then joins the parts' bytes into the file. The parts are compressed, as they are
+read only once.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ FIELD_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 READ_OPTIONS = FIELD_OPTIONS | {"multiLine": "true", "mode": "FAILFAST"}
-WRITE_OPTIONS = FIELD_OPTIONS | {"header": "false", "lineSep": "\n"}
+PART_OPTIONS = FIELD_OPTIONS | {"header": "false", "lineSep": "\n", "compression": "gzip"}
 
 COPY_BYTES = 1 << 24
 _LINES = "file string, block long, line long, value string, quotes long, odd boolean, even_starts long, odd_starts long"
@@ -68,7 +69,8 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
         .mapInArrow(_counted_lines, _LINES)
     )
-    # One row per byte range, so these windows over whole files stay small.
+    # One row per byte range, so these windows over whole files stay small, and every task can hold
+    # the result: the lines themselves are not shuffled.
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     begun = F.when(F.col("inside"), F.col("odd_starts")).otherwise(F.col("even_starts"))
@@ -87,7 +89,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     goes_on = continues != (F.col("quotes") % 2 == 1)
     own = F.when(F.col("inside"), F.col("odd_starts")).otherwise(F.col("even_starts"))
     placed = (
-        lines.join(blocks, ["file", "block"])
+        lines.join(F.broadcast(blocks), ["file", "block"])
         .select("block", "line", "value", continues.alias("continues"), goes_on.alias("goes_on"), "header", "files", (F.col("earlier") + own).alias("record"))
         .where((F.col("record") > F.col("header")) & (F.col("continues") | ~F.col("value").isin("", "\r")))
         .withColumn("number", F.col("record") - F.col("files"))
@@ -139,7 +141,7 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, colum
     header = ",".join('"' + c.replace('"', '""') + '"' if set(c) & set(',"\r\n') else c for c in cols)
     parts = new_job_dir(spark, "csv-parts")
     out = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else df
-    out.select(*cols).write.options(**WRITE_OPTIONS).csv(parts)
+    out.select(*cols).write.options(**PART_OPTIONS).csv(parts)
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +164,7 @@ def _assemble(parts: str, path: str, header: bytes) -> int:
     with store.open_output_stream(draft) as out:
         out.write(header)
         for part in names:
-            with source.open_input_file(part) as data:
+            with source.open_input_stream(part, compression="gzip") as data:
                 while piece := data.read(COPY_BYTES):
                     out.write(piece)
         size = out.tell()

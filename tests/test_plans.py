@@ -4,8 +4,13 @@ first-row deduplication does not sort whole keys."""
 
 import contextlib
 import io
+import tempfile
+
+import pytest
 
 from starforge import queries as Q
+from starforge.plans.schema import OPERATIONAL
+from starforge.sources.csv import read_csv, write_csv
 
 
 def _plan(df) -> str:
@@ -52,3 +57,19 @@ def test_first_row_per_name_uses_an_aggregate_not_a_window(spark, sf_small):
     tree = plan.split("\n\n")[0]
     assert "Window" not in tree
     assert "LeftSemi" in tree
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Plans as for tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_csv_lines_are_not_shuffled_to_number_their_records(spark, no_small_tables):
+    spec = OPERATIONAL["doctors"]
+    path = tempfile.mkdtemp(prefix="csv-") + "/doctors.csv"
+    write_csv(spark.createDataFrame([(1, "a", None, "1", "e")], spec.schema()), path, ["doctorid"], [c.name for c in spec.file_columns])
+    plan = _plan(read_csv(spark, path, spec))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
