@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starforge.operators.keys import assign_keys, max_key
+from starforge.functions.columns import key_digest
+from starforge.operators.keys import assign_keys, max_key, reuse_in_scope
 
 
 def unseen_rows(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
@@ -13,8 +14,17 @@ def unseen_rows(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFram
     Keys compare with ``=``: a NULL in any key column matches nothing, so such
     rows always pass. Repeats inside the batch all pass (the comparison is with
     the target as it was before the load).
+
+    Only digests of the keys are compared. Within ``reuse_key_inputs`` the unseen ones are found
+    first, so that whole rows need no shuffle where these are few.
     """
-    return batch.join(target.select(*key), on=key, how="left_anti")
+    marked = batch.withColumn("_key", key_digest(key))
+    known = target.select(key_digest(key).alias("_key"))
+    unseen = marked.select("_key").where("_key is not null").distinct().join(known, "_key", "left_anti")
+    held = reuse_in_scope(unseen)
+    if held.is_cached:
+        held.count()
+    return marked.where("_key is null").unionByName(marked.join(held, "_key", "left_semi")).drop("_key")
 
 
 def insert_missing(

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from starforge import queries as Q
+from starforge.operators.load import unseen_rows
 from starforge.plans.schema import OPERATIONAL
 from starforge.sources.csv import read_csv, write_csv
 
@@ -73,3 +74,10 @@ def test_csv_lines_are_not_shuffled_to_number_their_records(spark, no_small_tabl
     write_csv(spark.createDataFrame([(1, "a", None, "1", "e")], spec.schema()), path, ["doctorid"], [c.name for c in spec.file_columns])
     plan = _plan(read_csv(spark, path, spec))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_loads_compare_digests_of_keys(spark, no_small_tables):
+    spec = OPERATIONAL["billing"]
+    bills = spark.createDataFrame([], spec.schema())
+    plan = _plan(unseen_rows(bills, bills, list(spec.load_key)))
+    assert "hashpartitioning(_key" in plan and "hashpartitioning(patientfullname" not in plan
