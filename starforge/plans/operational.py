@@ -39,9 +39,15 @@ def append_rows(rows: DataFrame, path: str, spec: TableSpec, keep: tuple[str, ..
 
 
 def load_table(spark: SparkSession, stored_path: str, batch: DataFrame, spec: TableSpec,
-               order_col: str) -> DataFrame:
-    """Insert-only load of one batch; returns the table as stored afterwards."""
+               order_col: str, numbered: bool = False) -> DataFrame:
+    """Insert-only load of one batch; returns the table as stored afterwards.
+
+    ``numbered`` says that ``order_col`` counts the rows of the batch 1, 2, ... Into an empty table
+    all of them land, so these numbers are the serial keys."""
     stored = read_stored(spark, stored_path, spec)
+    if numbered and stored.isEmpty():
+        append_rows(batch.withColumn(spec.serial, F.col(order_col)), stored_path, spec)
+        return read_stored(spark, stored_path, spec)
     with reuse_key_inputs():
         append_rows(new_rows(stored, batch, spec, order_col), stored_path, spec)
     return read_stored(spark, stored_path, spec)
@@ -57,8 +63,8 @@ def load_operational(spark: SparkSession, csv_dir: str, store_dir: str,
         landing = new_job_dir(spark, f"landing-{name}")
         try:
             checked = read_csv(spark, f"{csv_dir}/{CSV_FILES[name]}", spec, line_col="_line")
-            checked.write.parquet(landing)
-            out[name] = load_table(spark, f"{store_dir}/{name}", spark.read.parquet(landing), spec, "_line")
+            checked.write.option("compression", "zstd").parquet(landing)
+            out[name] = load_table(spark, f"{store_dir}/{name}", spark.read.parquet(landing), spec, "_line", numbered=True)
         finally:
             drop_job_dir(spark, landing)
     return out

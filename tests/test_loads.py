@@ -35,6 +35,20 @@ def test_null_key_rows_land_every_time(spark):
     assert sorted(r.patientid for r in stored.collect()) == [1, 2]
 
 
+def test_numbered_rows_keep_their_numbers_and_later_ones_follow(spark):
+    spec = OPERATIONAL["doctors"]
+    path = tempfile.mkdtemp(prefix="ops-") + "/doctors"
+
+    def load(*names):
+        rows = [(n, None, "1", "e", i) for i, n in enumerate(names, 1)]
+        batch = spark.createDataFrame(rows, _with_line(spec))
+        return sorted((r.doctorid, r.fullname or "") for r in load_table(spark, path, batch, spec, "_line", numbered=True).collect())
+
+    first = [(1, "a"), (2, "b"), (3, "a")]
+    assert load("a", "b", "a") == first
+    assert load("b", "c", None, "a", "d") == [*first, (4, "c"), (5, ""), (6, "d")]
+
+
 def test_over_long_value_appends_nothing(spark):
     spec = OPERATIONAL["doctors"]
     path = tempfile.mkdtemp(prefix="ops-") + "/doctors"
