@@ -188,10 +188,12 @@ def refresh_warehouse(
     if after("dim_appointment"):
         return RefreshResult(run_id, wh)
 
-    billed = W.appointment_matches(stg.billing, dim_appointment, dim_patient, doctors)
     bills_new = step(
         "fact_billing",
-        lambda: W.new_billing_facts(billed, dim_patient, doctors, dim_datetime, wh.last_key("fact_billing")),
+        lambda: W.new_billing_facts(
+            W.appointment_matches(stg.billing, dim_appointment, dim_patient, doctors),
+            dim_patient, doctors, dim_datetime, wh.last_key("fact_billing"),
+        ),
     )
     if after("fact_billing"):
         return RefreshResult(run_id, wh)

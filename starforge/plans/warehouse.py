@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.dimensions import extend_date_dimension, extend_dimension, scd2_merge
@@ -154,35 +154,35 @@ def appointment_matches(stg_billing: DataFrame, dim_appointment: DataFrame, dim_
     birth date, current doctor name and date, and the one with the lowest source id.
 
     The distinct keys of the bills are looked up first, so only appointments that some
-    bill of the batch matches are grouped, however many are stored. Each key is
-    aggregated before the left join, so every bill yields exactly one row.
+    bill of the batch matches are moved on, however many are stored. Bills and their
+    appointments then meet in partitions by patient. The result keeps these partitions,
+    so ``new_billing_facts`` finds the patients without moving the bills again.
     """
     key = ["patient_fullname", "patient_birthdate", "doctor_fullname", "appointment_date"]
-    appts = (
-        stg_billing.select(*key)
+    patient = key[:2]
+    bills = reuse_in_scope(stg_billing.drop("appointment_id", "last_modified").repartition(*patient))
+    matched = (
+        bills.select(*key)
         .dropna()
         .distinct()
-        .join(patients_by_name_and_birth(dim_patient, "patient_fullname", "patient_birthdate"), key[:2])
+        .join(patients_by_name_and_birth(dim_patient, *patient), patient)
         .join(doctors_by_name(doctors, "doctor_fullname"), "doctor_fullname")
         .select(*key, "patient_id", "doctor_id")
         .join(
             dim_appointment.select("appointment_id", "appointment_src", "patient_id", "doctor_id", "appointment_date"),
             ["patient_id", "doctor_id", "appointment_date"],
         )
+        .select(*key, F.struct("appointment_src", "appointment_id").alias("_appointment"))
+        .repartition(*patient)
     )
-    by_key = appts.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("match_count"),
-        F.min(F.struct("appointment_src", "patient_id", "doctor_id", "appointment_id")).alias("_first"),
-    )
+    same_visit = Window.partitionBy(*key)
     return (
-        stg_billing.drop("appointment_id")
-        .join(by_key, key, "left")
-        .select(
-            *[c for c in stg_billing.columns if c != "appointment_id"],
-            F.coalesce(F.col("match_count"), F.lit(0)).alias("match_count"),
-            F.col("_first.appointment_id").alias("appointment_id"),
-            F.col("_first.appointment_src").alias("appointment_src"),
-        )
+        bills.withColumn("_bill", F.lit(True))
+        .unionByName(matched, allowMissingColumns=True)
+        .withColumn("match_count", F.count("_appointment").over(same_visit))
+        .withColumn("_first", F.min("_appointment").over(same_visit))
+        .where("_bill")
+        .select(*bills.columns, "match_count", "_first.appointment_id", "_first.appointment_src")
     )
 
 
@@ -228,15 +228,6 @@ def new_satisfaction_facts(stg_feedback: DataFrame, dim_patient: DataFrame, doct
             ["patient_fullname"],
         )
         .join(doctors_by_name(doctors, "doctor_fullname"), ["doctor_fullname"])
-        .join(
-            dim_datetime.select(
-                "datetime_id",
-                F.col("full_datetime").alias("feedback_date"),
-                F.col("full_datetime").alias("feedback_datetime"),
-            ),
-            ["feedback_date"],
-            "left",
-        )
         .join(
             dim_datetime.select(
                 F.col("datetime_id").alias("visit_datetime_id"), F.col("full_datetime").alias("appointment_date")
@@ -252,6 +243,15 @@ def new_satisfaction_facts(stg_feedback: DataFrame, dim_patient: DataFrame, doct
             ["patient_id", "doctor_id", "visit_datetime_id"],
             "left",
         )
+        .join(
+            dim_datetime.select(
+                "datetime_id",
+                F.col("full_datetime").alias("feedback_date"),
+                F.col("full_datetime").alias("feedback_datetime"),
+            ),
+            ["feedback_date"],
+            "left",
+        )
         .withColumnRenamed("src_ord", "feedback_src")
     )
     keyed = distinct_keys(matched, "satisfaction_id", start)

@@ -177,13 +177,13 @@ class Warehouse:
         seen = Observation()
         if key:
             df = df.observe(seen, F.max(key).alias("last_key"))
-        df.write.mode("overwrite").parquet(f"{self.table_path(table)}/run={run_id}")
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.table_path(table)}/run={run_id}")
         self._record(run_id, {table: (seen.get["last_key"] or 0) if key else 0}, "written", as_of)
 
     def write_together(self, tables: dict[str, DataFrame], run_id: str, as_of: dt.datetime) -> None:
         """Overwrite this run's partitions of several tables, and record them once all are written."""
         for table, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.table_path(table)}/run={run_id}")
+            df.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.table_path(table)}/run={run_id}")
         self._record(run_id, dict.fromkeys(tables, 0), "written", as_of)
 
     def drop_run(self, table: str, run_id: str) -> None:

@@ -4,14 +4,19 @@ first-row deduplication does not sort whole keys."""
 
 import contextlib
 import io
+import os
+import re
 import tempfile
 
 import pytest
 
 from starforge import queries as Q
 from starforge.operators.load import unseen_rows
-from starforge.plans.schema import OPERATIONAL
+from starforge.plans import staging as S
+from starforge.plans import warehouse as W
+from starforge.plans.schema import OPERATIONAL, WAREHOUSE
 from starforge.sources.csv import read_csv, write_csv
+from starforge.sources.tables import Warehouse
 
 
 def _plan(df) -> str:
@@ -81,3 +86,26 @@ def test_loads_compare_digests_of_keys(spark, no_small_tables):
     bills = spark.createDataFrame([], spec.schema())
     plan = _plan(unseen_rows(bills, bills, list(spec.load_key)))
     assert "hashpartitioning(_key" in plan and "hashpartitioning(patientfullname" not in plan
+
+
+def test_bills_are_shuffled_by_patient_only(spark, no_small_tables):
+    bills = S.stage_billing(spark.createDataFrame([(1, "p", None, "d", None, None, None, "Paid")], OPERATIONAL["billing"].schema()), Q.AS_OF)
+    stored = tempfile.mkdtemp(prefix="dimensions-")
+    dims = {}
+    for table in ("dim_appointment", "dim_patient", "dim_doctor", "dim_datetime"):
+        spark.createDataFrame([], WAREHOUSE[table]).write.parquet(f"{stored}/{table}")
+        dims[table] = spark.read.schema(WAREHOUSE[table]).parquet(f"{stored}/{table}")
+    billed = W.appointment_matches(bills, dims["dim_appointment"], dims["dim_patient"], dims["dim_doctor"])
+    facts = billed.join(W.patients_by_name_and_birth(dims["dim_patient"], "patient_fullname", "patient_birthdate"),
+                        ["patient_fullname", "patient_birthdate"])
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((patient_fullname.*?), \d+\)", _plan(facts))]
+    # The bills, their distinct keys, the appointments found, and the patients of both lookups.
+    assert keys == ["patient_fullname, patient_birthdate"] * 5
+
+
+def test_warehouse_files_are_compressed_with_zstd(spark):
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    wh = Warehouse(spark, root)
+    wh.write("dim_specialty", "1", spark.createDataFrame([(1, "Neurology")], WAREHOUSE["dim_specialty"]), Q.AS_OF)
+    files = [f for f in os.listdir(f"{root}/dim_specialty/run=1") if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
