@@ -19,7 +19,7 @@ from starforge.session import read_if_present
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/batch={batch_id}")
 
 
 def last_key(spark: SparkSession, path: str, batch_id: int) -> int:
