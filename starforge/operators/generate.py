@@ -81,17 +81,30 @@ def generate(spark: SparkSession, n: int, columns: dict[str, ColumnMaker], seed:
 
 def generate_linked(spark: SparkSession, n: int, parent: DataFrame, parent_order: str, copy: dict[str, str],
                     columns: dict[str, ColumnMaker], seed: int, draw_name: str = "parent",
-                    id_col: str = "row_no", parent_src: str = "parent_src") -> DataFrame:
-    """``n`` rows with seeded columns that each draw one ``parent`` row (see ``draw_parent``)."""
-    children = generate(spark, n, columns, seed, id_col)
-    return draw_parent(children, parent, parent_order, copy, seed, draw_name, id_col, parent_src)
+                    id_col: str = "row_no", parent_src: str = "parent_src", numbered: bool = False) -> DataFrame:
+    """``n`` rows with seeded columns that each draw one ``parent`` row (see ``draw_parent``).
+
+    The columns depend on the row number alone, so they are made after the draw, which then
+    moves numbers instead of whole rows."""
+    drawn = draw_parent(generate(spark, n, {}, seed, id_col), parent, parent_order, copy, seed, draw_name, id_col,
+                        parent_src, numbered)
+    d = Draw(seed, F.col(id_col))
+    return drawn.select(id_col, *[make(d).alias(name) for name, make in columns.items()], parent_src, *copy)
 
 
 def draw_parent(children: DataFrame, parent: DataFrame, parent_order: str, copy: dict[str, str], seed: int,
-                draw_name: str = "parent", id_col: str = "row_no", parent_src: str = "parent_src") -> DataFrame:
+                draw_name: str = "parent", id_col: str = "row_no", parent_src: str = "parent_src",
+                numbered: bool = False) -> DataFrame:
     """Let each row draw one ``parent`` row uniformly with replacement and copy
-    its columns (``copy`` maps child name to parent column)."""
-    ordinal = assign_keys(parent, "_ordinal", order_by=[parent_order], start=0).select(
+    its columns (``copy`` maps child name to parent column).
+
+    ``numbered`` says that ``parent_order`` counts the parents 1, 2, ... They are numbered in its
+    order otherwise."""
+    if numbered:
+        parents = parent.withColumn("_ordinal", F.col(parent_order))
+    else:
+        parents = assign_keys(parent, "_ordinal", order_by=[parent_order], start=0)
+    ordinal = parents.select(
         F.col("_ordinal"), F.col(parent_order).alias(parent_src), *[F.col(v).alias(k) for k, v in copy.items()]
     )
     drawn = Draw(seed, F.col(id_col)).int(draw_name, parent.count()) + 1

@@ -128,18 +128,19 @@ def _this_year(as_of: dt.datetime) -> tuple[dt.date, dt.date]:
 
 
 def generate_visits(spark: SparkSession, n: int, doctors: DataFrame, doctor_key: str, patients: DataFrame,
-                    patient_key: str, seed: int, as_of: dt.datetime, kind: str) -> DataFrame:
+                    patient_key: str, seed: int, as_of: dt.datetime, kind: str, numbered: bool = False) -> DataFrame:
     """Appointments (``kind`` = appointment) or medical records (record): each
-    row draws a doctor and a patient with replacement."""
+    row draws a doctor and a patient with replacement. Here and below, ``numbered`` says that
+    the parents' keys count them 1, 2, ..."""
     start, end = _this_year(as_of)
     with_doctor = generate_linked(
         spark, n, doctors, doctor_key, {"doctorfullname": "fullname"},
         {"event_date": lambda d: d.date(f"{kind}:date", start, end)}, seed,
-        draw_name=f"{kind}:doctor", parent_src="doctor_src",
+        draw_name=f"{kind}:doctor", parent_src="doctor_src", numbered=numbered,
     )
     both = draw_parent(
         with_doctor, patients, patient_key, {"patientfullname": "fullname", "patientbirthdate": "birthdate"}, seed,
-        draw_name=f"{kind}:patient", parent_src="patient_src",
+        draw_name=f"{kind}:patient", parent_src="patient_src", numbered=numbered,
     )
     d = Draw(seed, F.col("row_no"))
     if kind == "appointment":
@@ -155,7 +156,7 @@ def generate_visits(spark: SparkSession, n: int, doctors: DataFrame, doctor_key:
     )
 
 
-def generate_bills(spark, n, appointments, key, seed, as_of):
+def generate_bills(spark, n, appointments, key, seed, as_of, numbered=False):
     start, end = _this_year(as_of)
     return generate_linked(
         spark, n, appointments, key,
@@ -166,11 +167,11 @@ def generate_bills(spark, n, appointments, key, seed, as_of):
             "billingdate": lambda d: d.date("bill:date", start, end),
             "status": lambda d: d.pick("bill:status", BILL_STATUSES),
         },
-        seed, draw_name="bill:appointment",
+        seed, draw_name="bill:appointment", numbered=numbered,
     )
 
 
-def generate_feedback(spark, n, appointments, key, seed, as_of):
+def generate_feedback(spark, n, appointments, key, seed, as_of, numbered=False):
     start, end = _this_year(as_of)
     return generate_linked(
         spark, n, appointments, key,
@@ -181,11 +182,11 @@ def generate_feedback(spark, n, appointments, key, seed, as_of):
             "comments": lambda d: d.text("feedback:comments", WORDS, 200),
             "feedbackdate": lambda d: d.date("feedback:date", start, end),
         },
-        seed, draw_name="feedback:appointment",
+        seed, draw_name="feedback:appointment", numbered=numbered,
     )
 
 
-def generate_prescriptions(spark, n, records, key, seed):
+def generate_prescriptions(spark, n, records, key, seed, numbered=False):
     return generate_linked(
         spark, n, records, key,
         {"patientfullname": "patientfullname", "patientbirthdate": "patientbirthdate",
@@ -196,11 +197,11 @@ def generate_prescriptions(spark, n, records, key, seed):
             "frequency": lambda d: d.pick("rx:frequency", FREQUENCIES),
             "notes": lambda d: d.text("rx:notes", WORDS, 100),
         },
-        seed, draw_name="rx:record",
+        seed, draw_name="rx:record", numbered=numbered,
     )
 
 
-def generate_policies(spark, n, patients, key, seed, as_of):
+def generate_policies(spark, n, patients, key, seed, as_of, numbered=False):
     return generate_linked(
         spark, n, patients, key,
         {"patientfullname": "fullname", "patientbirthdate": "birthdate"},
@@ -212,7 +213,7 @@ def generate_policies(spark, n, patients, key, seed, as_of):
             ),
             "expirationdate": lambda d: d.date("policy:expiry", dt.date(2020, 1, 1), as_of.date()),
         },
-        seed, draw_name="policy:patient",
+        seed, draw_name="policy:patient", numbered=numbered,
     )
 
 
@@ -225,28 +226,29 @@ def as_operational(df: DataFrame, table: str) -> DataFrame:
 def generate_hospital(spark: SparkSession, counts: dict[str, int], seed: int, as_of: dt.datetime,
                       folder: str) -> dict[str, DataFrame]:
     """Write all eight operational tables with the given row counts to ``folder``, parents
-    first. Children draw from the stored parents, so no parent is generated twice."""
+    first. Children draw from the stored parents, so no parent is generated twice, and by their
+    serial keys, which count them already."""
     tables: dict[str, DataFrame] = {}
 
     def store(table: str, rows: DataFrame) -> None:
-        as_operational(rows, table).write.mode("overwrite").parquet(f"{folder}/{table}")
+        as_operational(rows, table).write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/{table}")
         tables[table] = spark.read.parquet(f"{folder}/{table}")
 
     def visits(table: str, kind: str, date: str) -> DataFrame:
         drawn = generate_visits(spark, counts[table], tables["doctors"], "doctorid", tables["patients"], "patientid",
-                                seed, as_of, kind)
+                                seed, as_of, kind, numbered=True)
         return drawn.withColumnRenamed("event_date", date)
 
     store("doctors", generate_doctors(spark, counts["doctors"], seed))
     store("patients", generate_patients(spark, counts["patients"], seed, as_of))
     store("appointments", visits("appointments", "appointment", "appointmentdate"))
     store("medicalrecords", visits("medicalrecords", "record", "date"))
-    appointments = tables["appointments"], "appointmentid", seed, as_of
+    appointments = tables["appointments"], "appointmentid", seed, as_of, True
     store("billing", generate_bills(spark, counts["billing"], *appointments))
     store("appointmentfeedback", generate_feedback(spark, counts["appointmentfeedback"], *appointments))
-    store("prescriptions", generate_prescriptions(spark, counts["prescriptions"], tables["medicalrecords"], "recordid", seed))
+    store("prescriptions", generate_prescriptions(spark, counts["prescriptions"], tables["medicalrecords"], "recordid", seed, True))
     store("insurancedetails",
-          generate_policies(spark, counts["insurancedetails"], tables["patients"], "patientid", seed, as_of))
+          generate_policies(spark, counts["insurancedetails"], tables["patients"], "patientid", seed, as_of, True))
     return tables
 
 

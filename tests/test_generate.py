@@ -26,6 +26,13 @@ def test_same_seed_same_rows_under_any_partitioning(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_numbered_parents_are_drawn_as_if_counted(spark):
+    visits = synthetic.generate_hospital(spark, COUNTS, 7, AS_OF, new_job_dir(spark, "made-up"))["appointments"]
+    drawn = [synthetic.generate_bills(spark, 900, visits, "appointmentid", 7, AS_OF, numbered) for numbered in (False, True)]
+    counted, numbered = (sorted(map(tuple, df.collect())) for df in drawn)
+    assert counted == numbered
+
+
 def test_value_domains(spark):
     p = synthetic.generate_patients(spark, 500, 7, AS_OF)
     r = p.agg(F.min("birthdate"), F.max("birthdate")).first()
