@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.operators.keys import reuse_key_inputs
+from starforge.operators.keys import reuse_in_scope, reuse_key_inputs
 from starforge.plans import reports
 from starforge.plans import warehouse as W
 from starforge.plans.schema import OPERATIONAL, WAREHOUSE, WAREHOUSE_TABLES
@@ -188,27 +188,29 @@ def refresh_warehouse(
     if after("dim_appointment"):
         return RefreshResult(run_id, wh)
 
-    bills_new = step(
-        "fact_billing",
-        lambda: W.new_billing_facts(
-            W.appointment_matches(stg.billing, dim_appointment, dim_patient, doctors),
-            dim_patient, doctors, dim_datetime, wh.last_key("fact_billing"),
-        ),
-    )
-    if after("fact_billing"):
-        return RefreshResult(run_id, wh)
+    with reuse_key_inputs():
+        visits = reuse_in_scope(W.by_visit(dim_appointment))
+        bills_new = step(
+            "fact_billing",
+            lambda: W.new_billing_facts(
+                W.appointment_matches(stg.billing, visits, dim_patient, doctors),
+                dim_patient, doctors, dim_datetime, wh.last_key("fact_billing"),
+            ),
+        )
+        if after("fact_billing"):
+            return RefreshResult(run_id, wh)
 
-    step("sum_billing", lambda: reports.billing_sums(bills_new))
+        step("sum_billing", lambda: reports.billing_sums(bills_new))
 
-    feedback_new = step(
-        "fact_satisfaction",
-        lambda: W.new_satisfaction_facts(
-            stg.feedback, dim_patient, doctors, dim_datetime, dim_appointment, wh.last_key("fact_satisfaction")
-        ),
-    )
-    if after("fact_satisfaction"):
-        return RefreshResult(run_id, wh)
-    step("sum_rating", lambda: reports.rating_sums(feedback_new))
+        feedback_new = step(
+            "fact_satisfaction",
+            lambda: W.new_satisfaction_facts(
+                stg.feedback, dim_patient, doctors, dim_datetime, visits, wh.last_key("fact_satisfaction")
+            ),
+        )
+        if after("fact_satisfaction"):
+            return RefreshResult(run_id, wh)
+        step("sum_rating", lambda: reports.rating_sums(feedback_new))
 
     if keep_waiting:
         waiting = {f"waiting_{name}": W.unmatched_rows(getattr(stg, name), dim_patient, doctors) for name in WAITING_TABLES}

@@ -148,6 +148,16 @@ def new_appointments(stg_appointment: DataFrame, dim_patient: DataFrame, doctors
     )
 
 
+VISIT = ["patient_id", "doctor_id", "appointment_date"]
+
+
+def by_visit(dim_appointment: DataFrame) -> DataFrame:
+    """What bills and feedback look up of appointments, partitioned by patient, doctor and date.
+
+    Persist it where several loads look into the same appointments: they are then moved once."""
+    return dim_appointment.select("appointment_id", "appointment_src", *VISIT).repartition(*VISIT)
+
+
 def appointment_matches(stg_billing: DataFrame, dim_appointment: DataFrame, dim_patient: DataFrame,
                         doctors: DataFrame) -> DataFrame:
     """Per cleansed bill: how many stored appointments share its patient name and
@@ -168,10 +178,7 @@ def appointment_matches(stg_billing: DataFrame, dim_appointment: DataFrame, dim_
         .join(patients_by_name_and_birth(dim_patient, *patient), patient)
         .join(doctors_by_name(doctors, "doctor_fullname"), "doctor_fullname")
         .select(*key, "patient_id", "doctor_id")
-        .join(
-            dim_appointment.select("appointment_id", "appointment_src", "patient_id", "doctor_id", "appointment_date"),
-            ["patient_id", "doctor_id", "appointment_date"],
-        )
+        .join(dim_appointment.select("appointment_id", "appointment_src", *VISIT), VISIT)
         .select(*key, F.struct("appointment_src", "appointment_id").alias("_appointment"))
         .repartition(*patient)
     )
@@ -228,21 +235,7 @@ def new_satisfaction_facts(stg_feedback: DataFrame, dim_patient: DataFrame, doct
             ["patient_fullname"],
         )
         .join(doctors_by_name(doctors, "doctor_fullname"), ["doctor_fullname"])
-        .join(
-            dim_datetime.select(
-                F.col("datetime_id").alias("visit_datetime_id"), F.col("full_datetime").alias("appointment_date")
-            ),
-            ["appointment_date"],
-            "left",
-        )
-        .join(
-            dim_appointment.select(
-                "appointment_id", "appointment_src", "patient_id", "doctor_id",
-                F.col("datetime_id").alias("visit_datetime_id"),
-            ),
-            ["patient_id", "doctor_id", "visit_datetime_id"],
-            "left",
-        )
+        .join(dim_appointment.select("appointment_id", "appointment_src", *VISIT), VISIT, "left")
         .join(
             dim_datetime.select(
                 "datetime_id",

@@ -13,6 +13,7 @@ import pytest
 from starforge import queries as Q
 from starforge.operators.load import unseen_rows
 from starforge.plans import staging as S
+from starforge.plans import synthetic
 from starforge.plans import warehouse as W
 from starforge.plans.schema import OPERATIONAL, WAREHOUSE
 from starforge.sources.csv import read_csv, write_csv
@@ -103,6 +104,36 @@ def test_bills_are_shuffled_by_patient_only(spark, no_small_tables):
     assert keys == ["patient_fullname, patient_birthdate"] * 5
 
 
+def _moved(df) -> list[str]:
+    """What the plan says of each shuffle, the columns that it moves included."""
+    return [part for part in _plan(df).split("\n\n") if re.match(r"\s*\(\d+\) Exchange", part)]
+
+
+def test_bills_and_feedback_share_one_shuffle_of_appointments(spark, no_small_tables):
+    stored = tempfile.mkdtemp(prefix="dimensions-")
+    dims = {}
+    for table in ("dim_appointment", "dim_patient", "dim_doctor", "dim_datetime"):
+        spark.createDataFrame([], WAREHOUSE[table]).write.parquet(f"{stored}/{table}")
+        dims[table] = spark.read.schema(WAREHOUSE[table]).parquet(f"{stored}/{table}")
+    feedback = S.stage_feedback(spark.createDataFrame([(1, "p", "d", None, 5, "c", None)], OPERATIONAL["appointmentfeedback"].schema()), Q.AS_OF)
+    visits = W.by_visit(dims["dim_appointment"]).persist()
+    visits.count()
+    facts = W.new_satisfaction_facts(feedback, dims["dim_patient"], dims["dim_doctor"], dims["dim_datetime"], visits, 0)
+    moved = [part for part in _moved(facts) if "hashpartitioning(patient_id" in part]
+    visits.unpersist()
+    # Feedback is moved to the appointments, which only the shuffle that filled the stored copy moves.
+    assert any("comments" in part for part in moved)
+    assert all("REPARTITION" in part for part in moved if "appointment_src" in part)
+
+
+def test_generated_text_is_not_shuffled(spark, no_small_tables):
+    appointments = spark.createDataFrame([(1, "d", "p", None, None, "r", "s")], OPERATIONAL["appointments"].schema())
+    feedback = synthetic.generate_feedback(spark, 5, appointments, "appointmentid", 7, Q.AS_OF, numbered=True)
+    moved = _moved(feedback)
+    # The numbers drawn and the appointments, which aren't numbered again.
+    assert len(moved) == 2 and not any("comments" in part for part in moved)
+
+
 def test_warehouse_files_are_compressed_with_zstd(spark):
     root = tempfile.mkdtemp(prefix="warehouse-")
     wh = Warehouse(spark, root)
