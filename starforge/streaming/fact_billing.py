@@ -29,7 +29,8 @@ def bill_facts(bills: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime,
 
 def start_fact_billing(bills: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime, sink_path: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the load; ``dims`` are static DataFrames of the stored dimensions."""
+    """Start the load; ``dims`` are static DataFrames of the stored dimensions. Appointments that are
+    persisted as ``by_visit`` gives them are shuffled once, not for every batch."""
     def load(batch: DataFrame, batch_id: int) -> None:
         start = last_key(batch.sparkSession, sink_path, batch_id)
         with reuse_key_inputs():
